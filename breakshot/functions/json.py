@@ -150,3 +150,55 @@ def pin(df, names):
     keep = [c for c in df.columns if c not in names]
     packed = F.array(F.struct(*[F.col(f"`{n}`") for n in names]))
     return df.select(*[F.col(f"`{c}`") for c in keep], F.inline(packed))
+
+
+def _render_scalar(v: Column, numbers_by_value: bool) -> Column:
+    t = variant_type(v)
+    as_double = F.to_json(F.try_variant_get(v, "$", "double").cast("variant"))
+    if numbers_by_value:
+        number = t.isin(*INTEGRAL_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
+    else:
+        number = t.startswith("DECIMAL")
+    return F.when(number, as_double).otherwise(F.to_json(v))
+
+
+def render(v: Column, depth: int = 3, numbers_by_value: bool = False, sort_keys: bool = True) -> Column:
+    """JSON text of a variant that keeps each number's written form.
+
+    Spark prints a parsed ``1.0`` as ``1``; here fractional numbers are
+    printed as doubles (``1.0``), integers as integers.  With
+    ``numbers_by_value`` every number prints as a double, so ``5`` and
+    ``5.0`` give the same text.  Objects are written with sorted keys and
+    arrays element by element down to ``depth`` levels; deeper values use
+    Spark's own rendering.
+    """
+    if depth <= 0:
+        return F.to_json(v)
+    kind = json_kind(v)
+    entries = F.map_entries(F.try_variant_get(v, "$", "map<string,variant>"))
+    if sort_keys:
+        entries = F.array_sort(
+            entries, lambda a, b: F.when(a["key"] < b["key"], -1).when(a["key"] > b["key"], 1).otherwise(0)
+        )
+    obj = F.concat(
+        F.lit("{"),
+        F.array_join(
+            F.transform(
+                entries,
+                lambda e: F.concat(
+                    F.to_json(e["key"].cast("variant")), F.lit(":"), render(e["value"], depth - 1, numbers_by_value, sort_keys)
+                ),
+            ),
+            ",",
+        ),
+        F.lit("}"),
+    )
+    arr = F.concat(
+        F.lit("["),
+        F.array_join(
+            F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda e: render(e, depth - 1, numbers_by_value, sort_keys)),
+            ",",
+        ),
+        F.lit("]"),
+    )
+    return F.when(kind == "object", obj).when(kind == "array", arr).otherwise(_render_scalar(v, numbers_by_value))

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from breakshot.functions import json as J
@@ -129,7 +130,7 @@ def verdicts(judged: DataFrame) -> DataFrame:
     return judged.select("kafka_partition", "kafka_offset", "status", "stage", "reason", "clean_value")
 
 
-def dead_letter_envelopes(judged: DataFrame, failed_at: Column | None = None) -> DataFrame:
+def dead_letter_envelopes(judged: DataFrame, failed_at: Column | None = None, keep: Sequence[str] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Dead-letter rows: stage, reason, original payload text and failure time.
 
     ``failed_at`` defaults to the query's clock in epoch milliseconds, one
@@ -137,8 +138,7 @@ def dead_letter_envelopes(judged: DataFrame, failed_at: Column | None = None) ->
     """
     clock = failed_at if failed_at is not None else F.unix_millis(F.current_timestamp())
     return judged.filter(F.col("status") == DEAD_LETTER).select(
-        "kafka_partition",
-        "kafka_offset",
+        *keep,
         "stage",
         "reason",
         F.col("text").alias("original"),
@@ -146,7 +146,7 @@ def dead_letter_envelopes(judged: DataFrame, failed_at: Column | None = None) ->
     )
 
 
-def envelope_json(dead: DataFrame) -> DataFrame:
+def envelope_json(dead: DataFrame, keep: Sequence[str] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Dead letters as topic messages: ``{"reason", "original", "failed_at"}``.
 
     A schema or transform failure carries its original as a JSON object; a
@@ -165,7 +165,7 @@ def envelope_json(dead: DataFrame) -> DataFrame:
         F.col("failed_at").cast("string"),
         F.lit("}"),
     )
-    return dead.select("kafka_partition", "kafka_offset", value.alias("value"))
+    return dead.select(*keep, value.alias("value"))
 
 
 def counters(judged: DataFrame) -> DataFrame:
@@ -177,3 +177,43 @@ def counters(judged: DataFrame) -> DataFrame:
         F.count_if(F.col("status") == DEAD_LETTER).alias("dead_letter"),
         *[F.count_if(stage == s).alias(s) for s in STAGES],
     )
+
+
+def progress_log(judged: DataFrame, every: int = 500, partitions: int | None = None) -> DataFrame:
+    """Running counters after every ``every``-th message in arrival order.
+
+    Arrival order is ``broker_ts``, then partition, then offset.  The log is
+    computed without moving all rows to one task: rows are range-partitioned
+    by arrival order, each partition's totals are summed into offsets (one
+    small row per partition), and each partition then counts its own rows
+    from its offset.
+    """
+    order = ["broker_ts", "kafka_partition", "kafka_offset"]
+    n = partitions or judged.sparkSession.sparkContext.defaultParallelism
+    slim = judged.select(*order, (F.col("status") == OK).cast("int").alias("ok"))
+    ranged = slim.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
+    totals = ranged.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.sum("ok").alias("oks"))
+    before = _partition_offsets(totals)
+    local = ranged.withColumn("seq", F.row_number().over(Window.partitionBy("part").orderBy(*order))).withColumn(
+        "oks_so_far", F.sum("ok").over(Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
+    )
+    marks = local.join(F.broadcast(before), "part").select(
+        (F.col("rows_before") + F.col("seq")).alias("processed"),
+        (F.col("oks_before") + F.col("oks_so_far")).alias("clean"),
+    )
+    marks = marks.filter(F.col("processed") % every == 0)
+    return marks.select(
+        F.col("processed").cast("bigint"),
+        F.col("clean").cast("bigint"),
+        (F.col("processed") - F.col("clean")).cast("bigint").alias("dead_letter"),
+    )
+
+
+def _partition_offsets(totals: DataFrame) -> DataFrame:
+    """Rows and ok-rows in all earlier partitions, per partition (a tiny table)."""
+    w = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    return totals.select(
+        "part",
+        F.coalesce(F.sum("rows").over(w), F.lit(0)).alias("rows_before"),
+        F.coalesce(F.sum("oks").over(w), F.lit(0)).alias("oks_before"),
+    )

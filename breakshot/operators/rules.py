@@ -136,6 +136,17 @@ def reverse_text(value: Column, **_: Any) -> Column:
     return text_variant(F.reverse(J.as_text(value)))
 
 
+def _ship_by_value(fn: Callable[..., Any]) -> None:
+    """Let Python workers run ``fn`` without importing the module it lives in."""
+    import sys
+
+    from pyspark import cloudpickle
+
+    module = sys.modules.get(getattr(fn, "__module__", "") or "")
+    if module is not None and module.__name__ not in ("__main__", "builtins"):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def python_transform(fn: Callable[..., Any]) -> Callable[..., Outcome]:
     """Wrap a plain Python ``fn(value, **params)`` as a rule transform.
 
@@ -145,6 +156,8 @@ def python_transform(fn: Callable[..., Any]) -> Callable[..., Outcome]:
     was.
     """
 
+    _ship_by_value(fn)
+
     def transform(value: Column, **params: Any) -> Outcome:
         bound = {k: v for k, v in params.items() if k != "target"}
 
