@@ -218,3 +218,23 @@ def minute_reports_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge raw messages, build the dimension from clean inits, report revenue by country."""
     parsed = parsed_from_judged(judged_raw_events(spark, tables_dir))
     return R.revenue_by_country_joined(parsed, E.user_dim(parsed), R.MINUTE)
+
+
+def stored_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Read the daily report store, empty before its first write, then after writing it."""
+    from breakshot.sources.topics import read_store_or_empty
+    from pyspark.sql import types as T
+
+    schema = T.StructType(
+        [
+            T.StructField("event_date", T.DateType()),
+            T.StructField("country_name", T.StringType()),
+            T.StructField("platform", T.StringType()),
+            T.StructField("distinct_users", T.LongType()),
+        ]
+    )
+    path = fresh_dir(spark, "daily-report-store")
+    before = read_store_or_empty(spark, path, schema)
+    assert before.isEmpty(), "a fresh store must read as empty"
+    write_report(daily_report(parsed_clean(spark, tables_dir)), path)
+    return read_store_or_empty(spark, path, schema)
