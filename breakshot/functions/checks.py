@@ -32,6 +32,15 @@ def _violation(path: str, rule: str, message: Column) -> Column:
     )
 
 
+def _none() -> Column:
+    return F.array().cast(VIOLATION_TYPE)
+
+
+def _only_if(cond: Column, violation: Column) -> Column:
+    """A one-element list when ``cond`` holds, else an empty list (codegen-friendly)."""
+    return F.when(cond, F.array(violation)).otherwise(_none())
+
+
 def _repr(value: Column, kind: Column) -> Column:
     """A short rendering of a JSON value for messages: strings in single quotes."""
     return (
@@ -46,7 +55,7 @@ def _number_text(x: float) -> str:
 
 
 class _Refs:
-    """Column names of the extracted value, JSON kind and integer flag per path."""
+    """Per key path: the extracted value and its type name, each computed once."""
 
     def __init__(self) -> None:
         self.paths: dict[str, int] = {}
@@ -63,21 +72,24 @@ class _Refs:
         return F.col(f"_v{self.paths[path]}")
 
     def kind(self, path: str) -> Column:
-        return F.col(f"_k{self.paths[path]}")
+        return J.kind_of_type(F.col(f"_t{self.paths[path]}"))
 
     def integral(self, path: str) -> Column:
-        return F.col(f"_i{self.paths[path]}")
+        return F.coalesce(F.col(f"_t{self.paths[path]}").isin(*J.INTEGRAL_TYPES), F.lit(False))
 
     def columns(self) -> list[str]:
-        return [f"_{p}{i}" for i in self.paths.values() for p in "vki"]
+        return [f"_{p}{i}" for i in self.paths.values() for p in "vt"]
 
 
-def _collect_paths(refs: _Refs, payload: Column, keys: tuple[str, ...], specs: tuple[FieldSpec, ...]) -> None:
+def _collect_paths(refs: _Refs, record: Column, keys: tuple[str, ...], specs: tuple[FieldSpec, ...]) -> None:
+    """Register every declared key path, read from ``record`` (a struct of variants)."""
     for spec in specs:
         here = (*keys, spec.name)
-        refs.add(".".join(here), J.field_path(payload, here))
+        path = ".".join(here)
+        refs.add(path, record[spec.name])
         if spec.properties is not None:
-            _collect_paths(refs, payload, here, spec.properties)
+            block = J.as_record(record[spec.name], [c.name for c in spec.properties])
+            _collect_paths(refs, block, here, spec.properties)
 
 
 def _type_ok(kind: Column, integral: Column, types: tuple[str, ...]) -> Column:
@@ -96,11 +108,11 @@ def _field_checks(refs: _Refs, spec: FieldSpec, parent_path: str) -> list[Column
     shown = _repr(v, kind)
     out: list[Column] = []
     if spec.required:
-        out.append(F.when(~present, _violation(path, "required", F.lit(f"'{spec.name}' is a required property"))))
+        out.append(_only_if(~present, _violation(path, "required", F.lit(f"'{spec.name}' is a required property"))))
     if spec.types:
         names = ", ".join(f"'{t}'" for t in spec.types)
         out.append(
-            F.when(
+            _only_if(
                 present & ~_type_ok(kind, integral, spec.types),
                 _violation(path, "type", F.concat(shown, F.lit(f" is not of type {names}"))),
             )
@@ -109,7 +121,7 @@ def _field_checks(refs: _Refs, spec: FieldSpec, parent_path: str) -> list[Column
         allowed = [json.dumps(x, separators=(",", ":"), ensure_ascii=False) for x in spec.enum]
         listed = ", ".join(repr(x) for x in spec.enum)
         out.append(
-            F.when(
+            _only_if(
                 present & ~F.to_json(v).isin(*allowed),
                 _violation(path, "enum", F.concat(shown, F.lit(f" is not one of [{listed}]"))),
             )
@@ -117,57 +129,65 @@ def _field_checks(refs: _Refs, spec: FieldSpec, parent_path: str) -> list[Column
     number = F.when(kind == "number", F.try_variant_get(v, "$", "double"))
     if spec.minimum is not None:
         out.append(
-            F.when(
-                number < F.lit(float(spec.minimum)),
+            _only_if(
+                F.coalesce(number < F.lit(float(spec.minimum)), F.lit(False)),
                 _violation(path, "minimum", F.concat(shown, F.lit(f" is less than the minimum of {_number_text(spec.minimum)}"))),
             )
         )
     if spec.maximum is not None:
         out.append(
-            F.when(
-                number > F.lit(float(spec.maximum)),
+            _only_if(
+                F.coalesce(number > F.lit(float(spec.maximum)), F.lit(False)),
                 _violation(path, "maximum", F.concat(shown, F.lit(f" is greater than the maximum of {_number_text(spec.maximum)}"))),
             )
         )
     chars = F.when(kind == "string", F.length(F.try_variant_get(v, "$", "string")))
     if spec.min_length is not None:
-        out.append(F.when(chars < spec.min_length, _violation(path, "minLength", F.concat(shown, F.lit(" is too short")))))
+        out.append(_only_if(F.coalesce(chars < spec.min_length, F.lit(False)), _violation(path, "minLength", F.concat(shown, F.lit(" is too short")))))
     if spec.max_length is not None:
-        out.append(F.when(chars > spec.max_length, _violation(path, "maxLength", F.concat(shown, F.lit(" is too long")))))
+        out.append(_only_if(F.coalesce(chars > spec.max_length, F.lit(False)), _violation(path, "maxLength", F.concat(shown, F.lit(" is too long")))))
     if spec.properties is not None:
         is_object = kind == "object"
         for child in spec.properties:
-            out.extend(F.when(is_object, c) for c in _field_checks(refs, child, f"{path}."))
+            out.extend(F.when(is_object, c).otherwise(_none()) for c in _field_checks(refs, child, f"{path}."))
     return out
 
 
-def _extra_keys(obj: Column, names: tuple[str, ...], parent_path: str) -> Column:
+def _extra_keys(obj: Column, names: tuple[str, ...]) -> Column:
+    """Keys of an object that are not in ``names`` (empty for non-objects)."""
     extras = F.array_except(J.object_keys(obj), F.array(*[F.lit(n) for n in names]))
-    return F.transform(
-        F.coalesce(extras, F.array().cast("array<string>")),
+    return F.coalesce(extras, F.array().cast("array<string>"))
+
+
+def _extra_violations(keys: Column, parent_path: str) -> Column:
+    """One ``additionalProperties`` violation per extra key (a lambda: kept out of hot nodes)."""
+    listed = F.transform(
+        keys,
         lambda k: F.struct(
             F.concat(F.lit(parent_path), k).alias("field"),
             F.lit("additionalProperties").alias("rule"),
             F.concat(F.lit("Additional properties are not allowed ('"), k, F.lit("' was unexpected)")).alias("message"),
         ),
     )
+    return F.when(F.size(keys) > 0, listed).otherwise(_none())
 
 
-def _contract_violations(refs: _Refs, payload: Column, contract: Contract) -> Column:
-    singles: list[Column] = []
-    for spec in contract.fields:
-        singles.extend(_field_checks(refs, spec, ""))
-    parts = [F.array_compact(F.array(*singles))]
+def _contract_singles(refs: _Refs, contract: Contract) -> list[Column]:
+    """One list of violations per declared top-level key (its children included)."""
+    return [F.flatten(F.array(*_field_checks(refs, spec, ""))) for spec in contract.fields]
+
+
+def _contract_extras(refs: _Refs, payload: Column, contract: Contract) -> list[tuple[str, Column]]:
+    """(parent path, extra keys) for the top level and each closed nested object."""
+    out = []
     if contract.closed:
-        parts.append(_extra_keys(payload, contract.names(), ""))
+        out.append(("", _extra_keys(payload, contract.names())))
     for spec in contract.fields:
         if spec.properties is not None and spec.closed:
             block = refs.value(spec.name)
-            parts.append(
-                F.when(refs.kind(spec.name) == "object", _extra_keys(block, tuple(c.name for c in spec.properties), f"{spec.name}."))
-                .otherwise(F.array().cast(VIOLATION_TYPE))
-            )
-    return F.concat(*parts)
+            keys = F.when(refs.kind(spec.name) == "object", _extra_keys(block, tuple(c.name for c in spec.properties)))
+            out.append((f"{spec.name}.", F.coalesce(keys, F.array().cast("array<string>"))))
+    return out
 
 
 def dispatch(payload: Column, contracts: tuple[Contract, ...] = GAME_CONTRACTS, type_key: str = "event-type") -> Column:
@@ -194,23 +214,47 @@ def with_violations(
     of the picked contract (possibly none).
     """
     p = F.col(payload)
+    top: list[str] = [type_key]
+    for contract in contracts:
+        top.extend(f.name for f in contract.fields if f.name not in top)
+    # One pass over each object reads all its declared keys at once.
+    record = df.withColumn("_record", J.as_record(p, top))
     refs = _Refs()
     for contract in contracts:
-        _collect_paths(refs, p, (), contract.fields)
-    refs.add(type_key, J.field(p, type_key))
-    staged = J.pin(df.select("*", *refs.exprs), [f"_v{i}" for i in refs.paths.values()])
-    staged = J.pin(
-        staged.select(
-            "*",
-            *[J.json_kind(F.col(f"_v{i}")).alias(f"_k{i}") for i in refs.paths.values()],
-            *[J.is_integral(F.col(f"_v{i}")).alias(f"_i{i}") for i in refs.paths.values()],
-        ),
-        [f"_{p}{i}" for i in refs.paths.values() for p in "ki"],
-    )
+        _collect_paths(refs, F.col("_record"), (), contract.fields)
+    refs.add(type_key, F.col("_record")[type_key])
+    staged = record.select("*", *refs.exprs).drop("_record")
+    staged = staged.select("*", *[J.type_name(F.col(f"_v{i}")).alias(f"_t{i}") for i in refs.paths.values()])
     kind = J.json_kind(p)
     contract = dispatch(p, contracts, type_key)
-    et = refs.value(type_key)
-    et_kind = refs.kind(type_key)
+    # Hot part, compiled to code: every single-key check and the extra keys.
+    # Each (contract, key) gets its own small column so that no generated
+    # method outgrows the JVM's 64 KB limit.
+    checks: dict[str, Column] = {}
+    parents: list[str] = []
+    extras_by_contract: dict[str, dict[str, Column]] = {}
+    for c in contracts:
+        for per_key in _contract_singles(refs, c):
+            checks[f"_c{len(checks)}"] = F.when(contract == c.event_type, per_key).otherwise(_none())
+        extras_by_contract[c.event_type] = dict(_contract_extras(refs, p, c))
+        parents.extend(x for x in extras_by_contract[c.event_type] if x not in parents)
+    extra_cols = {}
+    for i, parent in enumerate(parents):
+        keys = F.when(F.lit(False), F.array().cast("array<string>"))
+        for c in contracts:
+            if parent in extras_by_contract[c.event_type]:
+                keys = keys.when(contract == c.event_type, extras_by_contract[c.event_type][parent])
+        extra_cols[f"_x{i}"] = F.coalesce(keys, F.array().cast("array<string>"))
+    hot = staged.select(
+        "*", kind.alias("kind"), contract.alias("contract"),
+        *[col.alias(name) for name, col in checks.items()],
+        *[col.alias(name) for name, col in extra_cols.items()],
+    )
+    hot = hot.drop(*refs.columns())
+    hot = hot.withColumn("_singles", F.concat(*[F.col(n) for n in checks])).drop(*checks)
+    # Small part, interpreted: turn extra keys into violations and pick the list.
+    et = J.field(p, type_key)
+    et_kind = J.json_kind(et)
     unknown = F.array(
         _violation(
             type_key,
@@ -221,18 +265,16 @@ def with_violations(
             ),
         )
     )
-    not_object = F.array(_violation("", "object", F.concat(_repr(p, kind), F.lit(" is not of type 'object'"))))
-    by_contract = F.when(F.lit(False), F.lit(None).cast(VIOLATION_TYPE))
-    for c in contracts:
-        by_contract = by_contract.when(contract == c.event_type, _contract_violations(refs, p, c))
+    not_object = F.array(_violation("", "object", F.concat(_repr(p, F.col("kind")), F.lit(" is not of type 'object'"))))
+    found = F.concat(F.col("_singles"), *[_extra_violations(F.col(f"_x{i}"), parent) for i, parent in enumerate(parents)])
     violations = (
         F.when(p.isNull(), F.lit(None).cast(VIOLATION_TYPE))
-        .when(kind != "object", not_object)
-        .when(contract.isNull(), unknown)
-        .otherwise(by_contract)
+        .when(F.col("kind") != "object", not_object)
+        .when(F.col("contract").isNull(), unknown)
+        .otherwise(found)
     )
-    out = staged.select("*", kind.alias("kind"), contract.alias("contract"), violations.alias("violations"))
-    return J.pin(out.drop(*refs.columns()), ["kind", "contract", "violations"])
+    out = hot.withColumn("violations", violations).drop("_singles", *extra_cols)
+    return J.pin(out, ["violations"])
 
 
 def sorted_messages(violations: Column) -> Column:

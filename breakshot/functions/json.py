@@ -59,15 +59,21 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def json_kind(v: Column) -> Column:
-    """JSON type of a variant: object, array, string, number, boolean or null.
+def is_object(v: Column) -> Column:
+    """True for a JSON object; a cheap test that does not render the object's type."""
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
-    Null when the value itself is missing (SQL null).
-    """
-    t = variant_type(v)
+
+def type_name(v: Column) -> Column:
+    """Spark's type name of a variant, with objects shortened to ``OBJECT``."""
+    return F.when(is_object(v), F.lit("OBJECT")).otherwise(variant_type(v))
+
+
+def kind_of_type(t: Column) -> Column:
+    """JSON type (object, array, string, number, boolean, null) from a type name."""
     return (
-        F.when(v.isNull(), F.lit(None).cast("string"))
-        .when(t.startswith("OBJECT"), F.lit("object"))
+        F.when(t.isNull(), F.lit(None).cast("string"))
+        .when(t == "OBJECT", F.lit("object"))
         .when(t.startswith("ARRAY"), F.lit("array"))
         .when(t == "STRING", F.lit("string"))
         .when(t == "BOOLEAN", F.lit("boolean"))
@@ -76,6 +82,16 @@ def json_kind(v: Column) -> Column:
     )
 
 
+def json_kind(v: Column) -> Column:
+    """JSON type of a variant: object, array, string, number, boolean or null.
+
+    Null when the value itself is missing (SQL null).
+    """
+    return F.when(v.isNull(), F.lit(None).cast("string")).when(is_object(v), F.lit("object")).otherwise(
+        kind_of_type(variant_type(v))
+    )
+
+
 def is_integral(v: Column) -> Column:
     """True for a JSON integer that fits a BIGINT (``1``, not ``1.0`` or ``1e0``)."""
     return F.coalesce(variant_type(v).isin(*INTEGRAL_TYPES), F.lit(False))
@@ -93,6 +109,16 @@ def field_path(v: Column, keys: tuple[str, ...]) -> Column:
     return F.try_variant_get(v, "$" + steps, "variant")
 
 
+def as_record(v: Column, keys) -> Column:
+    """The given keys of a JSON object as a struct of variants, in one pass.
+
+    An absent key is a SQL null; a JSON ``null`` stays a (null-typed)
+    variant.  Non-objects give a null struct.
+    """
+    fields = ",".join("`" + k.replace("`", "``") + "`:variant" for k in keys)
+    return F.try_variant_get(v, "$", f"struct<{fields}>")
+
+
 def object_keys(v: Column) -> Column:
     """Keys of a JSON object as an array of strings; null for non-objects."""
     return F.map_keys(F.try_variant_get(v, "$", "map<string,variant>"))

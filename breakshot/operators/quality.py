@@ -38,24 +38,49 @@ def decode_messages(raw: DataFrame, value: str = "value", with_kind: bool = Fals
     return staged
 
 
-def flat_document(df: DataFrame, payload: str, shape: DocumentShape, guard: Column) -> tuple[DataFrame, Layout]:
+def _fractional_keys(contracts: Sequence[Contract]) -> set[str]:
+    """Dotted keys whose valid values may be fractional numbers (``number`` or untyped)."""
+    out: set[str] = set()
+
+    def visit(specs, prefix):
+        for spec in specs:
+            if not spec.types or "number" in spec.types:
+                out.add(prefix + spec.name)
+            if spec.properties is not None:
+                visit(spec.properties, f"{prefix}{spec.name}.")
+
+    for contract in contracts:
+        visit(contract.fields, "")
+    return out
+
+
+def flat_document(
+    df: DataFrame, payload: str, shape: DocumentShape, guard: Column, fractional: set[str] | None = None
+) -> tuple[DataFrame, Layout]:
     """Add the declared keys of the payload as flat variant columns.
 
     Absent keys are null; a nested object gets a presence flag, false when it
-    is absent or not an object.  Fractional numbers are held as doubles so
-    they print with their fraction.  Rows where ``guard`` is false get nulls.
+    is absent or not an object.  Fractional numbers (in keys listed in
+    ``fractional``; all keys when it is None) are held as doubles so they
+    print with their fraction.  Rows where ``guard`` is false get nulls.
     """
-    p = F.col(payload)
+    record = J.as_record(F.col(payload), [*shape.leaves, *[name for name, _ in shape.objects]])
+    staged = df.withColumn("_record", F.when(guard, record))
+    r = F.col("_record")
+
+    def number_form(value: Column, key: str) -> Column:
+        return J.canonical_number(value) if fractional is None or key in fractional else value
+
     layout = Layout()
     cols: dict[str, Column] = {}
     for name in shape.leaves:
-        cols[layout.add_leaf(name)] = F.when(guard, J.canonical_number(J.field(p, name)))
+        cols[layout.add_leaf(name)] = number_form(r[name], name)
     for name, children in shape.objects:
-        block = J.field(p, name)
-        cols[layout.add_object(name)] = F.when(guard, J.json_kind(block) == "object")
+        block = J.as_record(r[name], list(children))
+        cols[layout.add_object(name)] = F.when(r.isNotNull(), block.isNotNull())
         for child in children:
-            cols[layout.add_leaf(f"{name}.{child}")] = F.when(guard, J.canonical_number(J.field_path(p, (name, child))))
-    return df.withColumns(cols), layout
+            cols[layout.add_leaf(f"{name}.{child}")] = number_form(block[child], f"{name}.{child}")
+    return staged.withColumns(cols).drop("_record"), layout
 
 
 def judge(
@@ -85,7 +110,7 @@ def judge(
     checked = with_violations(decoded, "payload", contracts)
     checked = checked.withColumn("_valid", F.coalesce(F.col("decoded") & (F.size(F.col("violations")) == 0), F.lit(False)))
     shape = document_shape(contracts)
-    flat, layout = flat_document(checked, "payload", shape, F.col("_valid"))
+    flat, layout = flat_document(checked, "payload", shape, F.col("_valid"), _fractional_keys(contracts))
     ruled = apply_rules(flat, rules_by_type, layout, guard=F.col("_valid"))
     text_overrides = {
         k: F.when(F.col(layout.leaves[k]).isNotNull(), text_variant(J.as_text(F.col(layout.leaves[k]))))
@@ -98,7 +123,7 @@ def judge(
             "_clean": F.when(F.col("_valid"), layout.struct(text_overrides)),
         }
     ).drop(*layout.columns())
-    pinned = J.pin(assembled, ["event", "_clean", "transform_error"])
+    pinned = assembled
     stage = (
         F.when(~F.col("decoded"), F.lit("decode"))
         .when(F.size(F.col("violations")) > 0, F.lit("schema"))
@@ -109,20 +134,24 @@ def judge(
         .when(~F.is_valid_utf8(F.col(value).cast("string")), F.lit("payload is not valid UTF-8"))
         .otherwise(F.lit("payload is not exactly one JSON text"))
     )
+    stage_col = F.col("stage")
     detail = (
-        F.when(stage == "decode", decode_reason)
-        .when(stage == "schema", sorted_messages(F.col("violations")))
+        F.when(stage_col == "decode", decode_reason)
+        .when(stage_col == "schema", sorted_messages(F.col("violations")))
         .otherwise(F.col("transform_error"))
     )
     judged = pinned.withColumns(
         {
             "stage": stage,
             "status": F.when(stage.isNull(), F.lit(OK)).otherwise(F.lit(DEAD_LETTER)),
-            "reason": F.when(stage.isNotNull(), F.concat(stage, F.lit(": "), detail)),
+            "clean_value": F.when(stage.isNull(), F.to_json(F.col("_clean"))),
         }
     )
-    judged = judged.withColumn("clean_value", F.when(F.col("status") == OK, F.to_json(F.col("_clean"))))
-    return J.pin(judged.drop("_clean", "_valid"), ["stage", "status", "reason", "clean_value"])
+    judged = judged.drop("_clean", "_valid")
+    # Sorting the messages uses lambda functions, which run interpreted: keep
+    # them in a projection of their own, after the compiled checks.
+    with_reason = judged.withColumn("reason", F.when(F.col("stage").isNotNull(), F.concat(F.col("stage"), F.lit(": "), detail)))
+    return J.pin(with_reason, ["reason"])
 
 
 def verdicts(judged: DataFrame) -> DataFrame:

@@ -16,12 +16,12 @@ from breakshot.operators import dead_letters as D
 from breakshot.operators import quality as Q
 from breakshot.plans.quality_jobs import country_lookup
 from breakshot.session import configure, fresh_dir
-from breakshot.sources.topics import KEY, read_table, write_messages
+from breakshot.sources.topics import KEY, read_table, spread, write_messages
 
 
 def dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, "dead_letters")
+    return spread(read_table(spark, tables_dir, "dead_letters"))
 
 
 def scanned(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,12 +20,12 @@ from breakshot.functions.contracts import EVENT_TYPES, POSTMATCH_BLOCKS
 from breakshot.operators import quality as Q
 from breakshot.operators.rules import Lookup, Rule, game_rules, map_id_to_name, python_transform, reverse_text, uppercase
 from breakshot.session import configure, fresh_dir
-from breakshot.sources.topics import KEY, read_table, write_messages
+from breakshot.sources.topics import KEY, read_table, spread, write_messages
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, "raw_events")
+    return spread(read_table(spark, tables_dir, "raw_events"))
 
 
 def country_lookup(spark: SparkSession, tables_dir: str) -> Lookup:

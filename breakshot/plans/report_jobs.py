@@ -18,12 +18,12 @@ from breakshot.operators import reports as R
 from breakshot.plans.quality_jobs import country_lookup
 from breakshot.plans.stores import DimensionStore, write_report, write_report_partitions
 from breakshot.session import configure, fresh_dir
-from breakshot.sources.topics import KEY, read_table
+from breakshot.sources.topics import KEY, read_table, spread
 
 
 def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return read_table(spark, tables_dir, "clean_events")
+    return spread(read_table(spark, tables_dir, "clean_events"))
 
 
 def parsed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -206,7 +206,7 @@ def parsed_from_judged(judged: DataFrame) -> DataFrame:
 
 def judged_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     configure(spark)
-    return Q.judge(read_table(spark, tables_dir, "raw_events"), country_lookup(spark, tables_dir))
+    return Q.judge(spread(read_table(spark, tables_dir, "raw_events")), country_lookup(spark, tables_dir))
 
 
 def daily_distinct_users_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:

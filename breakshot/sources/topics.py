@@ -43,6 +43,19 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over all cores when a scan yields fewer splits than cores.
+
+    Decoding and validation cost CPU per row; a topic dump stored as a single
+    Parquet row group would otherwise be judged by one task.  Inputs with at
+    least as many splits as the cluster has cores are returned unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_topic_stream(
     spark: SparkSession,
     folder: str,
