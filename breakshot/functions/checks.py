@@ -36,9 +36,7 @@ def _none() -> Column:
     return F.array().cast(VIOLATION_TYPE)
 
 
-def _only_if(cond: Column, violation: Column) -> Column:
-    """A one-element list when ``cond`` holds, else an empty list (codegen-friendly)."""
-    return F.when(cond, F.array(violation)).otherwise(_none())
+
 
 
 def _repr(value: Column, kind: Column) -> Column:
@@ -101,55 +99,47 @@ def _type_ok(kind: Column, integral: Column, types: tuple[str, ...]) -> Column:
     return ok
 
 
-def _field_checks(refs: _Refs, spec: FieldSpec, parent_path: str) -> list[Column]:
+def _field_checks(refs: _Refs, spec: FieldSpec, parent_path: str, guard: Column | None = None) -> list[tuple[Column, Column]]:
+    """(condition, violation) pairs for one key and, if it is an object, its children.
+
+    The condition is cheap and compiled into the hot stage; the violation
+    (with its message) is only built for rows where the condition holds.
+    """
     path = f"{parent_path}{spec.name}"
     v, kind, integral = refs.value(path), refs.kind(path), refs.integral(path)
     present = v.isNotNull()
     shown = _repr(v, kind)
-    out: list[Column] = []
+    out: list[tuple[Column, Column]] = []
+
+    def add(cond: Column, rule: str, message: Column) -> None:
+        full = cond if guard is None else guard & cond
+        out.append((F.coalesce(full, F.lit(False)), _violation(path, rule, message)))
+
     if spec.required:
-        out.append(_only_if(~present, _violation(path, "required", F.lit(f"'{spec.name}' is a required property"))))
+        add(~present, "required", F.lit(f"'{spec.name}' is a required property"))
     if spec.types:
         names = ", ".join(f"'{t}'" for t in spec.types)
-        out.append(
-            _only_if(
-                present & ~_type_ok(kind, integral, spec.types),
-                _violation(path, "type", F.concat(shown, F.lit(f" is not of type {names}"))),
-            )
-        )
+        add(present & ~_type_ok(kind, integral, spec.types), "type", F.concat(shown, F.lit(f" is not of type {names}")))
     if spec.enum is not None:
         allowed = [json.dumps(x, separators=(",", ":"), ensure_ascii=False) for x in spec.enum]
         listed = ", ".join(repr(x) for x in spec.enum)
-        out.append(
-            _only_if(
-                present & ~F.to_json(v).isin(*allowed),
-                _violation(path, "enum", F.concat(shown, F.lit(f" is not one of [{listed}]"))),
-            )
-        )
+        add(present & ~F.to_json(v).isin(*allowed), "enum", F.concat(shown, F.lit(f" is not one of [{listed}]")))
     number = F.when(kind == "number", F.try_variant_get(v, "$", "double"))
     if spec.minimum is not None:
-        out.append(
-            _only_if(
-                F.coalesce(number < F.lit(float(spec.minimum)), F.lit(False)),
-                _violation(path, "minimum", F.concat(shown, F.lit(f" is less than the minimum of {_number_text(spec.minimum)}"))),
-            )
-        )
+        add(number < F.lit(float(spec.minimum)), "minimum",
+            F.concat(shown, F.lit(f" is less than the minimum of {_number_text(spec.minimum)}")))
     if spec.maximum is not None:
-        out.append(
-            _only_if(
-                F.coalesce(number > F.lit(float(spec.maximum)), F.lit(False)),
-                _violation(path, "maximum", F.concat(shown, F.lit(f" is greater than the maximum of {_number_text(spec.maximum)}"))),
-            )
-        )
+        add(number > F.lit(float(spec.maximum)), "maximum",
+            F.concat(shown, F.lit(f" is greater than the maximum of {_number_text(spec.maximum)}")))
     chars = F.when(kind == "string", F.length(F.try_variant_get(v, "$", "string")))
     if spec.min_length is not None:
-        out.append(_only_if(F.coalesce(chars < spec.min_length, F.lit(False)), _violation(path, "minLength", F.concat(shown, F.lit(" is too short")))))
+        add(chars < spec.min_length, "minLength", F.concat(shown, F.lit(" is too short")))
     if spec.max_length is not None:
-        out.append(_only_if(F.coalesce(chars > spec.max_length, F.lit(False)), _violation(path, "maxLength", F.concat(shown, F.lit(" is too long")))))
+        add(chars > spec.max_length, "maxLength", F.concat(shown, F.lit(" is too long")))
     if spec.properties is not None:
-        is_object = kind == "object"
+        inner = kind == "object" if guard is None else guard & (kind == "object")
         for child in spec.properties:
-            out.extend(F.when(is_object, c).otherwise(_none()) for c in _field_checks(refs, child, f"{path}."))
+            out.extend(_field_checks(refs, child, f"{path}.", inner))
     return out
 
 
@@ -172,9 +162,11 @@ def _extra_violations(keys: Column, parent_path: str) -> Column:
     return F.when(F.size(keys) > 0, listed).otherwise(_none())
 
 
-def _contract_singles(refs: _Refs, contract: Contract) -> list[Column]:
-    """One list of violations per declared top-level key (its children included)."""
-    return [F.flatten(F.array(*_field_checks(refs, spec, ""))) for spec in contract.fields]
+def _contract_checks(refs: _Refs, contract: Contract) -> list[tuple[Column, Column]]:
+    out: list[tuple[Column, Column]] = []
+    for spec in contract.fields:
+        out.extend(_field_checks(refs, spec, ""))
+    return out
 
 
 def _contract_extras(refs: _Refs, payload: Column, contract: Contract) -> list[tuple[str, Column]]:
@@ -227,15 +219,18 @@ def with_violations(
     staged = staged.select("*", *[J.type_name(F.col(f"_v{i}")).alias(f"_t{i}") for i in refs.paths.values()])
     kind = J.json_kind(p)
     contract = dispatch(p, contracts, type_key)
-    # Hot part, compiled to code: every single-key check and the extra keys.
-    # Each (contract, key) gets its own small column so that no generated
-    # method outgrows the JVM's 64 KB limit.
-    checks: dict[str, Column] = {}
+    # Hot part, compiled to code: each check yields its number when it fails,
+    # so the compiled stage only handles small integers.
+    violation_by_code: list[Column] = []
+    codes = F.when(F.lit(False), F.array().cast("array<int>"))
     parents: list[str] = []
     extras_by_contract: dict[str, dict[str, Column]] = {}
     for c in contracts:
-        for per_key in _contract_singles(refs, c):
-            checks[f"_c{len(checks)}"] = F.when(contract == c.event_type, per_key).otherwise(_none())
+        flags = []
+        for cond, violation in _contract_checks(refs, c):
+            flags.append(F.when(cond, F.lit(len(violation_by_code))).otherwise(F.lit(-1)))
+            violation_by_code.append(violation)
+        codes = codes.when(contract == c.event_type, F.array_remove(F.array(*flags), -1))
         extras_by_contract[c.event_type] = dict(_contract_extras(refs, p, c))
         parents.extend(x for x in extras_by_contract[c.event_type] if x not in parents)
     extra_cols = {}
@@ -247,11 +242,16 @@ def with_violations(
         extra_cols[f"_x{i}"] = F.coalesce(keys, F.array().cast("array<string>"))
     hot = staged.select(
         "*", kind.alias("kind"), contract.alias("contract"),
-        *[col.alias(name) for name, col in checks.items()],
+        F.coalesce(codes, F.array().cast("array<int>")).alias("_codes"),
         *[col.alias(name) for name, col in extra_cols.items()],
     )
-    hot = hot.drop(*refs.columns())
-    hot = hot.withColumn("_singles", F.concat(*[F.col(n) for n in checks])).drop(*checks)
+
+    def describe(code: Column) -> Column:
+        chosen = F.when(F.lit(False), F.lit(None).cast(VIOLATION_TYPE[6:-1]))
+        for k, violation in enumerate(violation_by_code):
+            chosen = chosen.when(code == k, violation)
+        return chosen
+
     # Small part, interpreted: turn extra keys into violations and pick the list.
     et = J.field(p, type_key)
     et_kind = J.json_kind(et)
@@ -266,14 +266,15 @@ def with_violations(
         )
     )
     not_object = F.array(_violation("", "object", F.concat(_repr(p, F.col("kind")), F.lit(" is not of type 'object'"))))
-    found = F.concat(F.col("_singles"), *[_extra_violations(F.col(f"_x{i}"), parent) for i, parent in enumerate(parents)])
+    singles = F.when(F.size("_codes") > 0, F.transform("_codes", describe)).otherwise(_none())
+    found = F.concat(singles, *[_extra_violations(F.col(f"_x{i}"), parent) for i, parent in enumerate(parents)])
     violations = (
         F.when(p.isNull(), F.lit(None).cast(VIOLATION_TYPE))
         .when(F.col("kind") != "object", not_object)
         .when(F.col("contract").isNull(), unknown)
         .otherwise(found)
     )
-    out = hot.withColumn("violations", violations).drop("_singles", *extra_cols)
+    out = hot.withColumn("violations", violations).drop("_codes", *extra_cols, *refs.columns())
     return J.pin(out, ["violations"])
 
 
