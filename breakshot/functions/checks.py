@@ -14,6 +14,7 @@ of checks of a match event share one extraction per key.
 from __future__ import annotations
 
 import json
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -205,18 +206,55 @@ def with_violations(
     object of unknown type one ``dispatch`` violation; otherwise every breach
     of the picked contract (possibly none).
     """
+    plan = _plan(df.sparkSession, payload, tuple(contracts), type_key)
+    staged = df.withColumn("_record", plan.record)
+    staged = staged.select("*", *plan.values).drop("_record")
+    staged = staged.select("*", *plan.types)
+    hot = staged.select("*", *plan.hot)
+    out = hot.withColumn("violations", plan.violations).drop(*plan.scratch)
+    return J.pin(out, ["violations"])
+
+
+@dataclass(frozen=True)
+class _Plan:
+    """The column expressions of ``with_violations``, built once per contract set."""
+
+    record: Column
+    values: list
+    types: list
+    hot: list
+    violations: Column
+    scratch: list
+
+
+_PLANS: dict = {}
+
+
+def _plan(spark, payload: str, contracts: tuple[Contract, ...], type_key: str) -> _Plan:
+    """Build (or reuse) the expressions for ``contracts``.
+
+    Building them takes tens of thousands of calls into the JVM, so they are
+    kept per session and contract set; they name columns, not data, and are
+    valid for any DataFrame.
+    """
+    key = (id(spark), payload, contracts, type_key)
+    if key not in _PLANS:
+        _PLANS[key] = _build_plan(payload, contracts, type_key)
+    return _PLANS[key]
+
+
+def _build_plan(payload: str, contracts: tuple[Contract, ...], type_key: str) -> _Plan:
     p = F.col(payload)
     top: list[str] = [type_key]
     for contract in contracts:
         top.extend(f.name for f in contract.fields if f.name not in top)
     # One pass over each object reads all its declared keys at once.
-    record = df.withColumn("_record", J.as_record(p, top))
+    record = J.as_record(p, top)
     refs = _Refs()
     for contract in contracts:
         _collect_paths(refs, F.col("_record"), (), contract.fields)
     refs.add(type_key, F.col("_record")[type_key])
-    staged = record.select("*", *refs.exprs).drop("_record")
-    staged = staged.select("*", *[J.type_name(F.col(f"_v{i}")).alias(f"_t{i}") for i in refs.paths.values()])
+    types = [J.type_name(F.col(f"_v{i}")).alias(f"_t{i}") for i in refs.paths.values()]
     kind = J.json_kind(p)
     contract = dispatch(p, contracts, type_key)
     # Hot part, compiled to code: each check yields its number when it fails,
@@ -240,11 +278,11 @@ def with_violations(
             if parent in extras_by_contract[c.event_type]:
                 keys = keys.when(contract == c.event_type, extras_by_contract[c.event_type][parent])
         extra_cols[f"_x{i}"] = F.coalesce(keys, F.array().cast("array<string>"))
-    hot = staged.select(
-        "*", kind.alias("kind"), contract.alias("contract"),
+    hot = [
+        kind.alias("kind"), contract.alias("contract"),
         F.coalesce(codes, F.array().cast("array<int>")).alias("_codes"),
         *[col.alias(name) for name, col in extra_cols.items()],
-    )
+    ]
 
     def describe(code: Column) -> Column:
         chosen = F.when(F.lit(False), F.lit(None).cast(VIOLATION_TYPE[6:-1]))
@@ -274,8 +312,7 @@ def with_violations(
         .when(F.col("contract").isNull(), unknown)
         .otherwise(found)
     )
-    out = hot.withColumn("violations", violations).drop("_codes", *extra_cols, *refs.columns())
-    return J.pin(out, ["violations"])
+    return _Plan(record, list(refs.exprs), types, hot, violations, ["_codes", *extra_cols, *refs.columns()])
 
 
 def sorted_messages(violations: Column) -> Column:
