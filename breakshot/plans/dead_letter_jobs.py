@@ -77,3 +77,12 @@ def replay_reclassify(spark: SparkSession, tables_dir: str) -> DataFrame:
     as_raw = payloads.select(*KEY, F.col("payload").cast("binary").alias("value"))
     judged = Q.judge(as_raw, country_lookup(spark, tables_dir))
     return judged.select(*KEY, "status", "stage")
+
+
+def dead_letters_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Dead letters per failure stage and UTC hour of arrival, to see when failures cluster."""
+    topic = dead_letters(spark, tables_dir)
+    unpacked = D.scan_envelopes(topic, keep=(*KEY, "broker_ts"))
+    return unpacked.groupBy(F.date_trunc("hour", "broker_ts").alias("hour_start"), "stage").agg(
+        F.count(F.lit(1)).alias("dead_letters")
+    )

@@ -313,3 +313,10 @@ def rule_failure_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = {t: [*rs, strict_id] if t in ("init", "in-app-purchase") else list(rs) for t, rs in rules.items()}
     judged = judged_raw(spark, tables_dir, rules=rules)
     return judged.select(*KEY, "stage", F.when(F.col("status") != Q.OK, F.col("text")).alias("original"))
+
+
+def failures_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Violations per (event type, key path, rule) over the raw topic: what breaks most."""
+    checked = with_violations(Q.decode_messages(raw_events(spark, tables_dir)))
+    found = checked.filter(F.col("contract").isNotNull()).select("contract", F.inline("violations"))
+    return found.groupBy("contract", "field", "rule").agg(F.count(F.lit(1)).alias("violations"))
