@@ -59,6 +59,18 @@ REPORT_COLUMNS = (
 )
 
 
+PARSED_SCHEMA = T.StructType(
+    [
+        T.StructField("kafka_partition", T.LongType()),
+        T.StructField("kafka_offset", T.LongType()),
+        T.StructField("event_type", T.StringType()),
+        T.StructField("time", T.LongType()),
+        T.StructField("ts", T.TimestampType()),
+        *[T.StructField(name, t) for name, _, t in REPORT_COLUMNS if name not in ("event_type", "time")],
+    ]
+)
+
+
 def lenient(v: Column, data_type: T.DataType) -> Column:
     """Read a variant as ``data_type`` without coercion across JSON types.
 

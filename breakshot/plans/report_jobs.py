@@ -18,7 +18,7 @@ from breakshot.operators import reports as R
 from breakshot.plans.quality_jobs import country_lookup
 from breakshot.plans.stores import DimensionStore, write_report, write_report_partitions
 from breakshot.session import configure, fresh_dir
-from breakshot.sources.topics import KEY, read_table, spread
+from breakshot.sources.topics import KEY, read_table, spread, table_path
 
 
 def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,8 +26,33 @@ def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "clean_events"))
 
 
+_TYPED: dict = {}
+
+
+def typed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean topic parsed once into typed report columns, stored as Parquet.
+
+    JSON parsing is the costly part of every report, and the joined reports
+    need the topic twice (facts and dimension).  The parsed columns are
+    written once per version of the source (its path, size and modification
+    time) into the work folder, and reports read them back with column pruning
+    and predicate push-down on ``event_type``.
+    """
+    configure(spark)
+    source = table_path(tables_dir, "clean_events")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(source)
+    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    key = (id(spark), source, status.getLen(), status.getModificationTime())
+    if key not in _TYPED:
+        path = fresh_dir(spark, "clean-typed")
+        V.parse_clean(clean_events(spark, tables_dir)).write.parquet(path)
+        _TYPED[key] = path
+    return spark.read.schema(V.PARSED_SCHEMA).parquet(_TYPED[key])
+
+
 def parsed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return V.parse_clean(clean_events(spark, tables_dir))
+    return typed_clean(spark, tables_dir)
 
 
 def parse_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -55,7 +80,7 @@ def second_half(parsed: DataFrame, clean: DataFrame) -> DataFrame:
 def merge_user_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a dimension from the first half of the topic, then upsert the second half's inits."""
     clean = clean_events(spark, tables_dir)
-    parsed = V.parse_clean(clean)
+    parsed = typed_clean(spark, tables_dir)
     store = DimensionStore(fresh_dir(spark, "user-dim"))
     store.merge(E.user_dim_with_time(first_half(parsed, clean)))
     store.merge(E.user_dim_with_time(second_half(parsed, clean)))
@@ -160,7 +185,7 @@ def report_preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> Data
 def overwrite_report_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store revenue by country per date; after new data, rewrite only the dates it touched."""
     clean = clean_events(spark, tables_dir)
-    parsed = V.parse_clean(clean)
+    parsed = typed_clean(spark, tables_dir)
     early = first_half(parsed, clean)
     path = fresh_dir(spark, "revenue-by-country")
 
