@@ -125,3 +125,13 @@ def canonical_json(v: Column, depth: int = 3) -> Column:
     Spark's variant rendering is used (keys sorted, numbers as parsed).
     """
     return J.render(v, depth, numbers_by_value=True)
+
+
+def report_columns_of(event: Column) -> Column:
+    """The report columns of a normalised event (a struct of variants) as a struct.
+
+    Equal to parsing the event's JSON text leniently, without writing and
+    re-reading that text.
+    """
+    fields = [lenient(event[key], t).alias(name) for name, key, t in REPORT_COLUMNS]
+    return F.struct(*fields)

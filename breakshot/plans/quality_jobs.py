@@ -20,7 +20,7 @@ from breakshot.functions.contracts import EVENT_TYPES, POSTMATCH_BLOCKS
 from breakshot.operators import quality as Q
 from breakshot.operators.rules import Lookup, Rule, game_rules, map_id_to_name, python_transform, reverse_text, uppercase
 from breakshot.session import configure, fresh_dir
-from breakshot.sources.topics import KEY, read_table, spread, write_messages
+from breakshot.sources.topics import KEY, read_table, spread, table_path, write_messages
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,6 +39,45 @@ def judged_raw(spark: SparkSession, tables_dir: str, rules: Mapping[str, Sequenc
     return Q.judge(raw, lookup, rules, normalise=normalise)
 
 
+_VERDICTS: dict = {}
+
+
+def _version(spark: SparkSession, path: str) -> tuple:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
+    return path, status.getLen(), status.getModificationTime()
+
+
+def stored_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Verdicts of the default quality rules, judged once per version of the inputs.
+
+    The raw topic is judged once and the verdicts written as Parquet in the
+    work folder, with the report columns of each clean event; counters,
+    outcome breakdowns, the progress log and dead-letter views all read that
+    table instead of judging the topic again.
+    """
+    configure(spark)
+    key = (id(spark), _version(spark, table_path(tables_dir, "raw_events")), _version(spark, table_path(tables_dir, "country_lookup")))
+    if key not in _VERDICTS:
+        from breakshot.operators.events import report_columns_of
+
+        judged = judged_raw(spark, tables_dir)
+        p = F.col("payload")
+        et = J.field(p, "event-type")
+        declared = F.when(
+            (J.json_kind(p) == "object") & (J.variant_type(et) == "STRING"), F.try_variant_get(et, "$", "string")
+        )
+        path = fresh_dir(spark, "verdicts")
+        judged.select(
+            *KEY, "broker_ts", "status", "stage", "reason", "clean_value", "text",
+            declared.alias("declared_type"),
+            F.when(F.col("status") == Q.OK, report_columns_of(F.col("event"))).alias("report"),
+        ).write.parquet(path)
+        _VERDICTS[key] = path
+    return spark.read.parquet(_VERDICTS[key])
+
+
 # -- decoding and validation -------------------------------------------------
 
 
@@ -178,38 +217,33 @@ def dq_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalise_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events after their type's rules, as JSON."""
-    judged = judged_raw(spark, tables_dir)
+    judged = stored_verdicts(spark, tables_dir)
     return judged.filter(F.col("status") == Q.OK).select(*KEY, F.col("clean_value").alias("event"))
 
 
 def dq_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead-letter envelope fields for every failed message."""
-    dead = Q.dead_letter_envelopes(judged_raw(spark, tables_dir))
+    dead = Q.dead_letter_envelopes(stored_verdicts(spark, tables_dir))
     return dead.select(*KEY, "stage", "reason", "original", "failed_at")
 
 
 def dq_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.counters(judged_raw(spark, tables_dir))
+    return Q.counters(stored_verdicts(spark, tables_dir))
 
 
 def dq_progress_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.progress_log(judged_raw(spark, tables_dir))
+    return Q.progress_log(stored_verdicts(spark, tables_dir))
 
 
 def dq_outcomes_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per (declared event type, failing stage)."""
-    judged = judged_raw(spark, tables_dir)
-    et = J.field(F.col("payload"), "event-type")
-    event_type = F.when(
-        (J.json_kind(F.col("payload")) == "object") & (J.variant_type(et) == "STRING"),
-        F.try_variant_get(et, "$", "string"),
-    )
-    return judged.groupBy(event_type.alias("event_type"), "stage").agg(F.count(F.lit(1)).alias("messages"))
+    judged = stored_verdicts(spark, tables_dir)
+    return judged.groupBy(F.col("declared_type").alias("event_type"), "stage").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def dq_outcomes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed, clean and dead-lettered messages per UTC hour of arrival."""
-    judged = judged_raw(spark, tables_dir)
+    judged = stored_verdicts(spark, tables_dir)
     return judged.groupBy(F.date_trunc("hour", "broker_ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("processed"),
         F.count_if(F.col("status") == Q.OK).alias("clean"),

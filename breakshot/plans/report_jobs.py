@@ -15,7 +15,7 @@ from breakshot.operators import enrich as E
 from breakshot.operators import events as V
 from breakshot.operators import quality as Q
 from breakshot.operators import reports as R
-from breakshot.plans.quality_jobs import country_lookup
+from breakshot.plans.quality_jobs import country_lookup, stored_verdicts
 from breakshot.plans.stores import DimensionStore, write_report, write_report_partitions
 from breakshot.session import configure, fresh_dir
 from breakshot.sources.topics import KEY, read_table, spread, table_path
@@ -214,34 +214,26 @@ def overwrite_report_partitions(spark: SparkSession, tables_dir: str) -> DataFra
 # -- end to end from the raw topic -----------------------------------------
 
 
-def parsed_from_judged(judged: DataFrame) -> DataFrame:
-    """Report columns read straight from the normalised events of ``ok`` rows.
+def parsed_from_verdicts(verdicts: DataFrame) -> DataFrame:
+    """Report columns of the clean events among stored verdicts.
 
-    Equal to parsing each row's ``clean_value`` as a clean message, without
-    writing and re-reading the JSON text.
+    Equal to parsing each ``ok`` row's ``clean_value`` as a clean message.
     """
-    ok = judged.filter(F.col("status") == Q.OK)
-    e = F.col("event")
-    cols = [V.lenient(e[key], t).alias(name) for name, key, t in V.REPORT_COLUMNS]
-    flat = ok.select(*KEY, *cols)
+    ok = verdicts.filter(F.col("status") == Q.OK)
+    flat = ok.select(*KEY, *[F.col(f"report.{name}").alias(name) for name, _, _ in V.REPORT_COLUMNS])
     ordered = [c for c in flat.columns if c != "time"]
     at = ordered.index("event_type") + 1
     return flat.select(*ordered[:at], "time", J.epoch_millis_to_ts(F.col("time")).alias("ts"), *ordered[at:])
 
 
-def judged_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    configure(spark)
-    return Q.judge(spread(read_table(spark, tables_dir, "raw_events")), country_lookup(spark, tables_dir))
-
-
 def daily_distinct_users_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge raw messages and report daily distinct users over the clean ones."""
-    return daily_report(parsed_from_judged(judged_raw_events(spark, tables_dir)))
+    return daily_report(parsed_from_verdicts(stored_verdicts(spark, tables_dir)))
 
 
 def minute_reports_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge raw messages, build the dimension from clean inits, report revenue by country."""
-    parsed = parsed_from_judged(judged_raw_events(spark, tables_dir))
+    parsed = parsed_from_verdicts(stored_verdicts(spark, tables_dir))
     return R.revenue_by_country_joined(parsed, E.user_dim(parsed), R.MINUTE)
 
 

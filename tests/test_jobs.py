@@ -93,3 +93,19 @@ def test_dedupe_matches_brute_force(spark, odd):
 def test_failures_by_field_sums_to_violations(spark, sf0001):
     by_field = QJ.failures_by_field(spark, sf0001).agg(F.sum("violations")).first()[0]
     assert by_field == QJ.violations(spark, sf0001).count()
+
+
+def test_end_to_end_reports_equal_reparsed_clean_values(spark, sf001):
+    from breakshot.operators import enrich as E
+    from breakshot.operators import reports as R
+    from breakshot.operators.events import parse_clean
+    from breakshot.plans.quality_jobs import country_lookup
+
+    judged = Q.judge(read_table(spark, sf001, "raw_events"), country_lookup(spark, sf001))
+    clean = judged.filter("status = 'ok'").select("kafka_partition", "kafka_offset", "broker_ts", F.col("clean_value").alias("value"))
+    parsed = parse_clean(clean)
+    daily = sorted(tuple(r) for r in R.daily_distinct_users(parsed).collect())
+    assert daily == sorted(tuple(r) for r in RJ.daily_distinct_users_from_raw(spark, sf001).collect())
+    revenue = sorted((r[0], r[1], r[2], round(r[3], 6)) for r in R.revenue_by_country_joined(parsed, E.user_dim(parsed)).collect())
+    got = sorted((r[0], r[1], r[2], round(r[3], 6)) for r in RJ.minute_reports_from_raw(spark, sf001).collect())
+    assert got == revenue
