@@ -33,7 +33,15 @@ def test_filters_do_not_copy_the_parse(spark, sf0001):
     assert parses(filtered) == parses(judged)
 
 
-def test_reports_read_only_the_value_column(spark, sf0001):
+def test_reports_prune_columns_and_push_filters(spark, sf0001):
     text = plan_text(RJ.minute_purchase_metrics(spark, sf0001))
-    assert "ReadSchema: struct<value:string>" in text or "struct<value:string>" in text
+    assert "ReadSchema: struct<event_type:string,ts:timestamp,user_id:string,purchase_value:double>" in text
+    assert "EqualTo(event_type,in-app-purchase)" in text
     assert "EvalPython" not in text
+
+
+def test_typed_clean_topic_is_parsed_from_the_value_column_only(spark, sf0001):
+    from breakshot.operators.events import parse_clean
+
+    text = plan_text(parse_clean(RJ.clean_events(spark, sf0001)))
+    assert "struct<kafka_partition:bigint,kafka_offset:bigint,value:string>" in text
