@@ -70,8 +70,10 @@ def stored_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
         )
         path = fresh_dir(spark, "verdicts")
         judged.select(
-            *KEY, "broker_ts", "status", "stage", "reason", "clean_value", "text",
+            *KEY, "broker_ts", "decoded", "text", "kind", "contract", "violations",
+            "status", "stage", "reason", "clean_value",
             declared.alias("declared_type"),
+            F.when(J.json_kind(p) == "object", J.render(et)).alias("event_type_json"),
             F.when(F.col("status") == Q.OK, report_columns_of(F.col("event"))).alias("report"),
         ).write.parquet(path)
         _VERDICTS[key] = path
@@ -83,24 +85,21 @@ def stored_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw message: decoded or not, its text, and its JSON type."""
-    decoded = Q.decode_messages(raw_events(spark, tables_dir), with_kind=True)
-    return decoded.select(*KEY, "decoded", "text", "kind")
+    return stored_verdicts(spark, tables_dir).select(*KEY, "decoded", "text", "kind")
 
 
 def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    decoded = Q.decode_messages(raw_events(spark, tables_dir), with_kind=True)
-    return decoded.filter(F.col("kind") == "object")
+    return stored_verdicts(spark, tables_dir).filter(F.col("kind") == "object")
 
 
 def validate_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contract picked for each decoded object; null when its type is unknown."""
-    return _objects(spark, tables_dir).select(*KEY, dispatch(F.col("payload")).alias("contract"))
+    return _objects(spark, tables_dir).select(*KEY, "contract")
 
 
 def violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per violation of a dispatched event: key, field, rule, message."""
-    checked = with_violations(Q.decode_messages(raw_events(spark, tables_dir)))
-    dispatched = checked.filter(F.col("contract").isNotNull())
+    dispatched = stored_verdicts(spark, tables_dir).filter(F.col("contract").isNotNull())
     return dispatched.select(*KEY, F.inline("violations"))
 
 
@@ -135,8 +134,8 @@ def validate_closed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_nested_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broken post-match blocks of match events: missing A, non-objects, bad children."""
-    checked = with_violations(Q.decode_messages(raw_events(spark, tables_dir)))
-    matches = checked.filter(F.col("contract") == "match")
+    matches = stored_verdicts(spark, tables_dir).filter(F.col("contract") == "match")
+
     def touches(block: str):
         return lambda v: (v["field"] == block) | v["field"].startswith(block + ".")
 
@@ -146,9 +145,7 @@ def validate_nested_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded object: number of violations and all messages, sorted."""
-    checked = with_violations(Q.decode_messages(raw_events(spark, tables_dir)))
-    objects = checked.filter(F.col("kind") == "object")
-    return objects.select(
+    return _objects(spark, tables_dir).select(
         *KEY,
         F.size("violations").cast("int").alias("n_violations"),
         sorted_messages(F.col("violations")).alias("reason"),
@@ -158,10 +155,9 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def validate_enum(spark: SparkSession, tables_dir: str, allowed: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Event types present but outside ``allowed`` (exact text), as compact JSON."""
     objects = _objects(spark, tables_dir)
-    et = J.field(F.col("payload"), "event-type")
-    text = F.when(J.variant_type(et) == "STRING", F.try_variant_get(et, "$", "string"))
-    bad = et.isNotNull() & ~F.coalesce(text.isin(*allowed), F.lit(False))
-    return objects.filter(bad).select(*KEY, J.render(et).alias("value"))
+    listed = F.coalesce(F.col("declared_type").isin(*allowed), F.lit(False))
+    bad = F.col("event_type_json").isNotNull() & ~listed
+    return objects.filter(bad).select(*KEY, F.col("event_type_json").alias("value"))
 
 
 # -- verdicts, routing and counters ------------------------------------------
@@ -351,6 +347,5 @@ def rule_failure_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failures_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations per (event type, key path, rule) over the raw topic: what breaks most."""
-    checked = with_violations(Q.decode_messages(raw_events(spark, tables_dir)))
-    found = checked.filter(F.col("contract").isNotNull()).select("contract", F.inline("violations"))
+    found = stored_verdicts(spark, tables_dir).filter(F.col("contract").isNotNull()).select("contract", F.inline("violations"))
     return found.groupBy("contract", "field", "rule").agg(F.count(F.lit(1)).alias("violations"))
