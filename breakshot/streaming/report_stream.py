@@ -6,14 +6,17 @@ Per micro-batch:
 2. upsert the batch's inits into the stored user dimension (earliest init
    wins, whatever the arrival order);
 3. enrich the batch's purchases and match player slots with the country
-   known now, and store them partitioned by ``(event_date, batch_id)``; a
+   known now, and store them partitioned by ``(time_slot, batch_id)``; a
    retried batch overwrites exactly its own partitions;
-4. recompute the per-minute reports for the event dates the batch touched,
-   from the stored facts, and overwrite those date partitions.
+4. recompute the per-minute reports for the time slots the batch touched,
+   from the stored facts, and overwrite those slot partitions.
+
+A time slot is ``slot_seconds`` of event time (an hour by default) counted
+from the epoch; the report window must divide it.
 
 Distinct counts stay exact because reports are recomputed from stored facts,
-never merged from partial results; late events rewrite their own date; and
-the work per batch follows the dates it touched rather than all history.
+never merged from partial results; late events rewrite their own time slot;
+and the work per batch follows the slots it touched rather than all history.
 """
 
 from __future__ import annotations
@@ -37,7 +40,7 @@ PURCHASE_FACTS = T.StructType(
         T.StructField("purchase_value", T.DoubleType()),
         T.StructField("user_id", T.StringType()),
         T.StructField("country_name", T.StringType()),
-        T.StructField("event_date", T.DateType()),
+        T.StructField("time_slot", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -48,7 +51,7 @@ PLAYER_FACTS = T.StructType(
         T.StructField("slot", T.StringType()),
         T.StructField("uid", T.StringType()),
         T.StructField("country_name", T.StringType()),
-        T.StructField("event_date", T.DateType()),
+        T.StructField("time_slot", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -57,9 +60,10 @@ PLAYER_FACTS = T.StructType(
 class ReportStream:
     """Stores of one report stream and the micro-batch step that maintains them."""
 
-    def __init__(self, out_dir: str, length: str = R.MINUTE, dim_buckets: int = 64):
+    def __init__(self, out_dir: str, length: str = R.MINUTE, dim_buckets: int = 64, slot_seconds: int = 3600):
         self.out_dir = out_dir.rstrip("/")
         self.length = length
+        self.slot_seconds = slot_seconds
         self.dims = DimensionStore(f"{self.out_dir}/user_dim", dim_buckets)
         self.purchases = f"{self.out_dir}/enriched_purchases"
         self.players = f"{self.out_dir}/enriched_players"
@@ -69,11 +73,15 @@ class ReportStream:
         self.checkpoint = f"{self.out_dir}/_checkpoint"
 
     def _store_facts(self, facts: DataFrame, path: str, batch_id: int) -> list:
-        rows = facts.withColumns({"event_date": F.to_date("ts"), "batch_id": F.lit(batch_id).cast("bigint")})
+        rows = facts.withColumns({"time_slot": self.slot(F.col("ts")), "batch_id": F.lit(batch_id).cast("bigint")})
         if rows.isEmpty():
             return []
-        write_report_partitions_multi(rows, path, ["event_date", "batch_id"])
-        return [r[0] for r in rows.select("event_date").distinct().collect() if r[0] is not None]
+        write_report_partitions_multi(rows, path, ["time_slot", "batch_id"])
+        return [r[0] for r in rows.select("time_slot").distinct().collect() if r[0] is not None]
+
+    def slot(self, ts) -> F.Column:
+        """The time slot of a timestamp: whole ``slot_seconds`` since the epoch."""
+        return F.floor(F.unix_micros(ts) / F.lit(self.slot_seconds * 1_000_000)).cast("bigint")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -90,23 +98,23 @@ class ReportStream:
         finally:
             parsed.unpersist()
 
-    def refresh(self, spark: SparkSession, dates: list) -> None:
-        """Recompute the reports of the given event dates from the stored facts."""
-        stored = read_store_or_empty(spark, self.purchases, PURCHASE_FACTS).filter(F.col("event_date").isin(dates))
-        slots = read_store_or_empty(spark, self.players, PLAYER_FACTS).filter(F.col("event_date").isin(dates))
+    def refresh(self, spark: SparkSession, time_slots: list) -> None:
+        """Recompute the reports of the given time slots from the stored facts."""
+        stored = read_store_or_empty(spark, self.purchases, PURCHASE_FACTS).filter(F.col("time_slot").isin(time_slots))
+        players = read_store_or_empty(spark, self.players, PLAYER_FACTS).filter(F.col("time_slot").isin(time_slots))
 
-        def dated(report: DataFrame) -> DataFrame:
-            return report.withColumn("event_date", F.to_date("window_start"))
+        def slotted(report: DataFrame) -> DataFrame:
+            return report.withColumn("time_slot", self.slot(F.col("window_start")))
 
-        write_report_partitions(dated(R.purchase_metrics(stored, self.length)), self.metrics, "event_date")
-        write_report_partitions(dated(R.revenue_by_country(stored, self.length)), self.revenue, "event_date")
-        write_report_partitions(dated(R.matches_by_country(slots, self.length)), self.matches, "event_date")
+        write_report_partitions(slotted(R.purchase_metrics(stored, self.length)), self.metrics, "time_slot")
+        write_report_partitions(slotted(R.revenue_by_country(stored, self.length)), self.revenue, "time_slot")
+        write_report_partitions(slotted(R.matches_by_country(players, self.length)), self.matches, "time_slot")
 
     def start(self, clean_stream: DataFrame, available_now: bool = True) -> StreamingQuery:
         return start_batches(clean_stream, self.process, self.checkpoint, available_now)
 
     def report(self, spark: SparkSession, path: str) -> DataFrame:
-        return spark.read.parquet(path).drop("event_date")
+        return spark.read.parquet(path).drop("time_slot")
 
 
 def write_report_partitions_multi(rows: DataFrame, path: str, partitions: list[str]) -> None:
