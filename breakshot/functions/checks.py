@@ -57,10 +57,13 @@ class _Refs:
     """Per key path: the extracted value and its type name, each computed once."""
 
     def __init__(self) -> None:
+        self.objects: set[str] = set()
         self.paths: dict[str, int] = {}
         self.exprs: list[Column] = []
 
-    def add(self, path: str, value: Column) -> None:
+    def add(self, path: str, value: Column, is_object: bool = False) -> None:
+        if is_object:
+            self.objects.add(path)
         if path in self.paths:
             return
         i = len(self.paths)
@@ -85,7 +88,7 @@ def _collect_paths(refs: _Refs, record: Column, keys: tuple[str, ...], specs: tu
     for spec in specs:
         here = (*keys, spec.name)
         path = ".".join(here)
-        refs.add(path, record[spec.name])
+        refs.add(path, record[spec.name], "object" in spec.types)
         if spec.properties is not None:
             block = J.as_record(record[spec.name], [c.name for c in spec.properties])
             _collect_paths(refs, block, here, spec.properties)
@@ -254,7 +257,11 @@ def _build_plan(payload: str, contracts: tuple[Contract, ...], type_key: str) ->
     for contract in contracts:
         _collect_paths(refs, F.col("_record"), (), contract.fields)
     refs.add(type_key, F.col("_record")[type_key])
-    types = [J.type_name(F.col(f"_v{i}")).alias(f"_t{i}") for i in refs.paths.values()]
+    # Objects are told apart with a cheap cast; other keys by their type name.
+    types = [
+        (J.type_name if path in refs.objects else J.variant_type)(F.col(f"_v{i}")).alias(f"_t{i}")
+        for path, i in refs.paths.items()
+    ]
     kind = J.json_kind(p)
     contract = dispatch(p, contracts, type_key)
     # Hot part, compiled to code: each check yields its number when it fails,
