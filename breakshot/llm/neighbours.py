@@ -93,7 +93,7 @@ def nearest(
         .groupBy("v").agg(F.array_sort(F.collect_list("id")).alias("ids"))
     )
     sample = [r.v for r in points.select("v").orderBy(F.xxhash64("v")).limit(pivots).collect()]
-    centres = np.array(sample, np.float32).reshape(len(sample), -1)
+    centres = np.array(sample, np.float32).reshape(len(sample), common.n if common else 0)
     asked = rows.filter("asks").select(F.col("id").alias("query_id"), "v")
     segments, blocks = (max(1, -(-n // size)) for n, size in ((points.count(), segment_rows), (asked.count(), query_rows)))
 
