@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breakshot.llm.shared import saved
@@ -11,24 +11,35 @@ from breakshot.llm.shared import saved
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(a, b)``; the component is its smallest node.
 
-    Every pass gives each node the smallest label among its neighbours, then
-    follows labels one step further, so that long chains shrink quickly.  Labels
-    are saved after each pass: both join sides are plain tables, whose hot nodes
-    adaptive execution splits, and a lost executor costs one pass at most.
+    In every round each node points to its smallest neighbour, pointers are
+    followed to their roots, and edges are redrawn between the roots.  At least
+    half of all roots merge, and edges within a merged group disappear, so a dense
+    group costs its edges once.  Each step is saved: joins read plain tables,
+    whose hot nodes adaptive execution splits, and a lost executor costs one step.
     """
-    edges = saved(
-        edges.filter("a <> b").select("a", "b").union(edges.filter("a <> b").select("b", "a")).toDF("a", "b").distinct()
-    )
-    labels = saved(edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least")).select(
-        "node", F.least("node", "least").alias("component")))
-    while True:
-        offered = (
-            edges.join(labels, edges.a == labels.node)
-            .groupBy(F.col("b").alias("node")).agg(F.min("component").alias("offer"))
+    edges = saved(_between(edges, F.col("a"), F.col("b")))
+    labels = None
+    while labels is None or not edges.isEmpty():
+        hooks = saved(
+            edges.union(edges.select("b", "a")).groupBy(F.col("a").alias("node")).agg(F.min("b").alias("least"))
+            .select("node", F.least("node", "least").alias("root"))
         )
-        hooked = labels.join(offered, "node").select("node", F.col("component").alias("old"), F.least("component", "offer").alias("to"))
-        onward = labels.select(F.col("node").alias("to"), F.col("component").alias("further"))
-        moved = saved(hooked.join(onward, "to", "left").select("node", "old", F.least("to", "further").alias("component")))
-        labels = moved.select("node", "component")
-        if moved.filter("old <> component").isEmpty():
-            return labels
+        while True:
+            onward = hooks.select(F.col("node").alias("root"), F.col("root").alias("next"))
+            moved = saved(hooks.join(onward, "root").select("node", F.col("root").alias("old"), F.col("next").alias("root")))
+            hooks = moved.select("node", "root")
+            if moved.filter("old <> root").isEmpty():
+                break
+        if labels is None:
+            labels = hooks.select("node", F.col("root").alias("component"))
+        else:
+            onward = hooks.select(F.col("node").alias("component"), "root")
+            labels = saved(labels.join(onward, "component", "left").select("node", F.coalesce("root", "component").alias("component")))
+        ends = [hooks.select(F.col("node").alias(c), F.col("root").alias(f"root_{c}")) for c in "ab"]
+        edges = saved(_between(edges.join(ends[0], "a").join(ends[1], "b"), F.col("root_a"), F.col("root_b")))
+    return labels
+
+
+def _between(edges: DataFrame, a: Column, b: Column) -> DataFrame:
+    """Distinct edges between different nodes, the smaller one first."""
+    return edges.filter(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b")).distinct()

@@ -102,7 +102,7 @@ def near_pairs(fps: DataFrame, max_bits: int, segment_count: int = 3, crowded: i
         table = table.join(full, ["segment", "value"], "left_anti")
     distance = F.bit_count(F.col("a").bitwiseXOR(F.col("fp")))
     pairs = (
-        asked.join(table, (asked.segment == table.segment) & (asked.value == table.value) & (F.col("a") != F.col("fp")) & (distance <= max_bits))
+        asked.join(table, (asked.segment == table.segment) & (asked.value == table.value) & (F.col("a") < F.col("fp")) & (distance <= max_bits))
         .select("a", F.col("fp").alias("b"))
     )
     if busy:
