@@ -237,10 +237,10 @@ def _plan(spark, payload: str, contracts: tuple[Contract, ...], type_key: str) -
     """Build (or reuse) the expressions for ``contracts``.
 
     Building them takes tens of thousands of calls into the JVM, so they are
-    kept per session and contract set; they name columns, not data, and are
+    kept per application and contract set (each micro-batch has a session of its own); they name columns, not data, and are
     valid for any DataFrame.
     """
-    key = (id(spark), payload, contracts, type_key)
+    key = (spark.sparkContext.applicationId, payload, contracts, type_key)
     if key not in _PLANS:
         _PLANS[key] = _build_plan(payload, contracts, type_key)
     return _PLANS[key]

@@ -3,7 +3,7 @@
 Spark's ``try_parse_json`` is close to a strict decoder: it rejects single
 quotes, comments, ``NaN``/``Infinity`` and a byte-order mark.  It does accept
 trailing text after the first value, so the payload is parsed wrapped in a
-two-element array whose second element is a hash of the payload.  A payload
+two-element array whose second element is the payload's MD5 digest.  A payload
 with anything after its first value either breaks the array or adds elements,
 and a payload cannot carry its own hash, so "exactly two elements and the
 second is the hash" means "exactly one JSON text".
@@ -39,16 +39,16 @@ def decode(value: Column) -> tuple[Column, Column, Column]:
     """
     as_string = value.cast("string")
     text = F.make_valid_utf8(as_string)
-    seal = F.xxhash64(value)
+    seal = F.md5(value)
     wrapped = F.when(
         F.is_valid_utf8(as_string),
-        F.try_parse_json(F.concat(F.lit("["), as_string, F.lit(","), seal.cast("string"), F.lit("]"))),
+        F.try_parse_json(F.concat(F.lit("["), as_string, F.lit(',"'), seal, F.lit('"]'))),
     )
     elements = F.try_variant_get(wrapped, "$", "array<variant>")
     decoded = (
         value.isNotNull()
         & F.coalesce(F.size(elements) == 2, F.lit(False))
-        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "bigint") == seal, F.lit(False))
+        & F.coalesce(F.try_variant_get(wrapped, "$[1]", "string") == seal, F.lit(False))
     )
     payload = F.when(decoded, F.try_variant_get(wrapped, "$[0]", "variant"))
     return text, decoded, payload
@@ -153,15 +153,24 @@ def epoch_millis_to_ts(millis: Column) -> Column:
     )
 
 
+# Whole numbers up to here are exact as doubles.
+EXACT_DOUBLE = 2**53
+
+
+def _whole(v: Column) -> Column:
+    """True for a decimal without a fraction that a double holds exactly, such as a parsed ``236.0``."""
+    value = F.try_variant_get(v, "$", "decimal(38,0)")
+    return variant_type(v).rlike(r"^DECIMAL\(\d+,0\)$") & F.coalesce(F.abs(value) <= EXACT_DOUBLE, F.lit(False))
+
+
 def canonical_number(v: Column) -> Column:
     """A variant number in the form a JSON writer round-trips.
 
-    Spark stores ``236.0`` as a scale-0 decimal and would print it as ``236``;
-    fractional numbers are therefore re-encoded as doubles, which print with a
-    fraction.  Integers and non-numbers pass through unchanged.
+    Spark stores ``236.0`` as a scale-0 decimal and would print it as ``236``; it
+    is re-encoded as a double, which prints with a fraction.  Larger integers and
+    all other decimals keep their digits.
     """
-    t = variant_type(v)
-    return F.when(t.startswith("DECIMAL"), F.try_variant_get(v, "$", "double").cast("variant")).otherwise(v)
+    return F.when(_whole(v), F.try_variant_get(v, "$", "double").cast("variant")).otherwise(v)
 
 
 def pin(df, names):
@@ -179,13 +188,13 @@ def pin(df, names):
 
 
 def _render_scalar(v: Column, numbers_by_value: bool) -> Column:
-    t = variant_type(v)
-    as_double = F.to_json(F.try_variant_get(v, "$", "double").cast("variant"))
-    if numbers_by_value:
-        number = t.isin(*INTEGRAL_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
-    else:
-        number = t.startswith("DECIMAL")
-    return F.when(number, as_double).otherwise(F.to_json(v))
+    if not numbers_by_value:
+        return F.to_json(canonical_number(v))
+    # Integers and decimals already print by value (``5.0`` as ``5``); numbers
+    # written with an exponent are doubles and print as integers if they are whole.
+    double = F.when(variant_type(v) == "DOUBLE", F.try_variant_get(v, "$", "double"))
+    whole = F.when((F.abs(double) <= EXACT_DOUBLE) & (double == F.floor(double)), double.cast("bigint").cast("string"))
+    return F.coalesce(whole, F.to_json(v))
 
 
 def render(v: Column, depth: int = 3, numbers_by_value: bool = False, sort_keys: bool = True) -> Column:
@@ -193,8 +202,8 @@ def render(v: Column, depth: int = 3, numbers_by_value: bool = False, sort_keys:
 
     Spark prints a parsed ``1.0`` as ``1``; here fractional numbers are
     printed as doubles (``1.0``), integers as integers.  With
-    ``numbers_by_value`` every number prints as a double, so ``5`` and
-    ``5.0`` give the same text.  Objects are written with sorted keys and
+    ``numbers_by_value`` equal numbers give the same text, so ``5`` and ``5.0``
+    agree while large integers that differ by one don't.  Objects are written with sorted keys and
     arrays element by element down to ``depth`` levels; deeper values use
     Spark's own rendering.
     """

@@ -20,7 +20,7 @@ OBJECT, STRING, OTHER, ABSENT = "object", "string", "other", "absent"
 def scan_envelopes(dead_letters: DataFrame, value: str = "value", keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Unpack each envelope: reason, stage, failed_at, original_kind, original.
 
-    ``original`` is JSON text with each number in its written form; a string
+    ``original`` is JSON text cut from the message, so numbers keep every digit; a string
     original is given as its content.  A value that is not a JSON object
     gives nulls throughout.
     """
@@ -43,7 +43,7 @@ def scan_envelopes(dead_letters: DataFrame, value: str = "value", keep: tuple[st
     original_text = F.when(
         envelope,
         F.when(kind == "string", F.try_variant_get(original, "$", "string")).when(
-            original.isNotNull() & (kind != "null"), J.render(original)
+            original.isNotNull() & (kind != "null"), F.get_json_object("text", "$.original")
         ),
     )
     return decoded.select(

@@ -48,18 +48,6 @@ def user_dim(parsed: DataFrame) -> DataFrame:
     return user_dim_with_time(parsed).drop("time")
 
 
-def merge_dims(current: DataFrame, update: DataFrame) -> DataFrame:
-    """Upsert: keep, per user, the earlier of the stored and the new init.
-
-    Both sides are ``uid, time, country_name, platform``.
-    """
-    both = current.select("uid", "time", "country_name", "platform").unionByName(
-        update.select("uid", "time", "country_name", "platform")
-    )
-    merged = both.groupBy("uid").agg(earliest_init().alias("first"))
-    return merged.select("uid", "first.time", "first.country_name", "first.platform")
-
-
 def purchases(parsed: DataFrame) -> DataFrame:
     return parsed.filter(F.col("event_type") == PURCHASE)
 

@@ -208,41 +208,24 @@ def counters(judged: DataFrame) -> DataFrame:
     )
 
 
-def progress_log(judged: DataFrame, every: int = 500, partitions: int | None = None) -> DataFrame:
+def progress_log(judged: DataFrame, every: int = 500) -> DataFrame:
     """Running counters after every ``every``-th message in arrival order.
 
-    Arrival order is ``broker_ts``, then partition, then offset.  The log is
-    computed without moving all rows to one task: rows are range-partitioned
-    by arrival order, each partition's totals are summed into offsets (one
-    small row per partition), and each partition then counts its own rows
-    from its offset.
+    Arrival order is ``broker_ts``, then partition, then offset.  Messages are
+    counted per second of arrival; running sums over that small table say how many
+    came before each second, and rows are numbered within their second.  No step
+    needs all rows in one place or the same shuffle twice.
     """
     order = ["broker_ts", "kafka_partition", "kafka_offset"]
-    n = partitions or judged.sparkSession.sparkContext.defaultParallelism
-    slim = judged.select(*order, (F.col("status") == OK).cast("int").alias("ok"))
-    ranged = slim.repartitionByRange(n, *order).sortWithinPartitions(*order).withColumn("part", F.spark_partition_id())
-    totals = ranged.groupBy("part").agg(F.count(F.lit(1)).alias("rows"), F.sum("ok").alias("oks"))
-    before = _partition_offsets(totals)
-    local = ranged.withColumn("seq", F.row_number().over(Window.partitionBy("part").orderBy(*order))).withColumn(
-        "oks_so_far", F.sum("ok").over(Window.partitionBy("part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0))
-    )
-    marks = local.join(F.broadcast(before), "part").select(
-        (F.col("rows_before") + F.col("seq")).alias("processed"),
-        (F.col("oks_before") + F.col("oks_so_far")).alias("clean"),
-    )
-    marks = marks.filter(F.col("processed") % every == 0)
-    return marks.select(
-        F.col("processed").cast("bigint"),
-        F.col("clean").cast("bigint"),
-        (F.col("processed") - F.col("clean")).cast("bigint").alias("dead_letter"),
-    )
-
-
-def _partition_offsets(totals: DataFrame) -> DataFrame:
-    """Rows and ok-rows in all earlier partitions, per partition (a tiny table)."""
-    w = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(
-        "part",
-        F.coalesce(F.sum("rows").over(w), F.lit(0)).alias("rows_before"),
-        F.coalesce(F.sum("oks").over(w), F.lit(0)).alias("oks_before"),
+    rows = judged.select(*order, F.unix_seconds("broker_ts").alias("second"), (F.col("status") == OK).cast("long").alias("ok"))
+    before = Window.orderBy("second").rowsBetween(Window.unboundedPreceding, -1)
+    seconds = rows.groupBy("second").agg(F.count(F.lit(1)).alias("n"), F.sum("ok").alias("oks"))
+    earlier = seconds.select("second", *[F.coalesce(F.sum(c).over(before), F.lit(0)).alias(f"{c}_before") for c in ("n", "oks")])
+    here = Window.partitionBy("second").orderBy(*order)
+    numbered = rows.withColumns({"nth": F.row_number().over(here), "oks": F.sum("ok").over(here.rowsBetween(Window.unboundedPreceding, 0))})
+    return (
+        numbered.join(earlier, "second")
+        .select((F.col("n_before") + F.col("nth")).alias("processed"), (F.col("oks_before") + F.col("oks")).alias("clean"))
+        .filter(F.col("processed") % every == 0)
+        .withColumn("dead_letter", F.col("processed") - F.col("clean"))
     )

@@ -11,16 +11,16 @@ import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from breakshot.functions import json as J
-from breakshot.functions.checks import dispatch, sorted_messages, with_violations
-from breakshot.functions.contracts import EVENT_TYPES, POSTMATCH_BLOCKS
+from breakshot.functions.checks import sorted_messages, with_violations
+from breakshot.functions.contracts import EVENT_TYPES, GAME_CONTRACTS, POSTMATCH_BLOCKS
 from breakshot.operators import quality as Q
 from breakshot.operators.rules import Lookup, Rule, game_rules, map_id_to_name, python_transform, reverse_text, uppercase
 from breakshot.session import configure, fresh_dir
-from breakshot.sources.topics import KEY, read_table, spread, table_path, write_messages
+from breakshot.sources.topics import KEY, read_table, spread, write_messages
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,45 +39,14 @@ def judged_raw(spark: SparkSession, tables_dir: str, rules: Mapping[str, Sequenc
     return Q.judge(raw, lookup, rules, normalise=normalise)
 
 
-_VERDICTS: dict = {}
+def decoded_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw topic, decoded only."""
+    return Q.decode_messages(raw_events(spark, tables_dir), with_kind=True)
 
 
-def _version(spark: SparkSession, path: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
-    return path, status.getLen(), status.getModificationTime()
-
-
-def stored_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Verdicts of the default quality rules, judged once per version of the inputs.
-
-    The raw topic is judged once and the verdicts written as Parquet in the
-    work folder, with the report columns of each clean event; counters,
-    outcome breakdowns, the progress log and dead-letter views all read that
-    table instead of judging the topic again.
-    """
-    configure(spark)
-    key = (id(spark), _version(spark, table_path(tables_dir, "raw_events")), _version(spark, table_path(tables_dir, "country_lookup")))
-    if key not in _VERDICTS:
-        from breakshot.operators.events import report_columns_of
-
-        judged = judged_raw(spark, tables_dir)
-        p = F.col("payload")
-        et = J.field(p, "event-type")
-        declared = F.when(
-            (J.json_kind(p) == "object") & (J.variant_type(et) == "STRING"), F.try_variant_get(et, "$", "string")
-        )
-        path = fresh_dir(spark, "verdicts")
-        judged.select(
-            *KEY, "broker_ts", "decoded", "text", "kind", "contract", "violations",
-            "status", "stage", "reason", "clean_value",
-            declared.alias("declared_type"),
-            F.when(J.json_kind(p) == "object", J.render(et)).alias("event_type_json"),
-            F.when(F.col("status") == Q.OK, report_columns_of(F.col("event"))).alias("report"),
-        ).write.parquet(path)
-        _VERDICTS[key] = path
-    return spark.read.parquet(_VERDICTS[key])
+def checked_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decoded JSON objects with their contract and violations; no rule runs."""
+    return with_violations(Q.decode_messages(raw_events(spark, tables_dir)), "payload", GAME_CONTRACTS).filter(F.col("kind") == "object")
 
 
 # -- decoding and validation -------------------------------------------------
@@ -85,21 +54,17 @@ def stored_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def decode_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each raw message: decoded or not, its text, and its JSON type."""
-    return stored_verdicts(spark, tables_dir).select(*KEY, "decoded", "text", "kind")
-
-
-def _objects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return stored_verdicts(spark, tables_dir).filter(F.col("kind") == "object")
+    return decoded_raw(spark, tables_dir).select(*KEY, "decoded", "text", "kind")
 
 
 def validate_dispatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The contract picked for each decoded object; null when its type is unknown."""
-    return _objects(spark, tables_dir).select(*KEY, "contract")
+    return checked_raw(spark, tables_dir).select(*KEY, "contract")
 
 
 def violations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row per violation of a dispatched event: key, field, rule, message."""
-    dispatched = stored_verdicts(spark, tables_dir).filter(F.col("contract").isNotNull())
+    dispatched = checked_raw(spark, tables_dir).filter(F.col("contract").isNotNull())
     return dispatched.select(*KEY, F.inline("violations"))
 
 
@@ -134,7 +99,7 @@ def validate_closed_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_nested_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Broken post-match blocks of match events: missing A, non-objects, bad children."""
-    matches = stored_verdicts(spark, tables_dir).filter(F.col("contract") == "match")
+    matches = checked_raw(spark, tables_dir).filter(F.col("contract") == "match")
 
     def touches(block: str):
         return lambda v: (v["field"] == block) | v["field"].startswith(block + ".")
@@ -145,7 +110,7 @@ def validate_nested_blocks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every decoded object: number of violations and all messages, sorted."""
-    return _objects(spark, tables_dir).select(
+    return checked_raw(spark, tables_dir).select(
         *KEY,
         F.size("violations").cast("int").alias("n_violations"),
         sorted_messages(F.col("violations")).alias("reason"),
@@ -154,10 +119,16 @@ def validate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def validate_enum(spark: SparkSession, tables_dir: str, allowed: Sequence[str] = EVENT_TYPES) -> DataFrame:
     """Event types present but outside ``allowed`` (exact text), as compact JSON."""
-    objects = _objects(spark, tables_dir)
-    listed = F.coalesce(F.col("declared_type").isin(*allowed), F.lit(False))
-    bad = F.col("event_type_json").isNotNull() & ~listed
-    return objects.filter(bad).select(*KEY, F.col("event_type_json").alias("value"))
+    objects = decoded_raw(spark, tables_dir).filter(F.col("kind") == "object")
+    value = J.field(F.col("payload"), "event-type")
+    listed = F.coalesce(declared_type(F.col("payload")).isin(*allowed), F.lit(False))
+    return objects.filter(value.isNotNull() & ~listed).select(*KEY, J.render(value).alias("value"))
+
+
+def declared_type(payload: Column) -> Column:
+    """The event type that a JSON object names as text; else null."""
+    value = J.field(payload, "event-type")
+    return F.when((J.json_kind(payload) == "object") & (J.variant_type(value) == "STRING"), F.try_variant_get(value, "$", "string"))
 
 
 # -- verdicts, routing and counters ------------------------------------------
@@ -213,33 +184,33 @@ def dq_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalise_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events after their type's rules, as JSON."""
-    judged = stored_verdicts(spark, tables_dir)
+    judged = judged_raw(spark, tables_dir)
     return judged.filter(F.col("status") == Q.OK).select(*KEY, F.col("clean_value").alias("event"))
 
 
 def dq_dead_letters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dead-letter envelope fields for every failed message."""
-    dead = Q.dead_letter_envelopes(stored_verdicts(spark, tables_dir))
+    dead = Q.dead_letter_envelopes(judged_raw(spark, tables_dir))
     return dead.select(*KEY, "stage", "reason", "original", "failed_at")
 
 
 def dq_counters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.counters(stored_verdicts(spark, tables_dir))
+    return Q.counters(judged_raw(spark, tables_dir))
 
 
 def dq_progress_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.progress_log(stored_verdicts(spark, tables_dir))
+    return Q.progress_log(judged_raw(spark, tables_dir))
 
 
 def dq_outcomes_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Messages per (declared event type, failing stage)."""
-    judged = stored_verdicts(spark, tables_dir)
-    return judged.groupBy(F.col("declared_type").alias("event_type"), "stage").agg(F.count(F.lit(1)).alias("messages"))
+    judged = judged_raw(spark, tables_dir)
+    return judged.groupBy(declared_type(F.col("payload")).alias("event_type"), "stage").agg(F.count(F.lit(1)).alias("messages"))
 
 
 def dq_outcomes_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Processed, clean and dead-lettered messages per UTC hour of arrival."""
-    judged = stored_verdicts(spark, tables_dir)
+    judged = judged_raw(spark, tables_dir)
     return judged.groupBy(F.date_trunc("hour", "broker_ts").alias("hour_start")).agg(
         F.count(F.lit(1)).alias("processed"),
         F.count_if(F.col("status") == Q.OK).alias("clean"),
@@ -347,5 +318,5 @@ def rule_failure_isolation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def failures_by_field(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Violations per (event type, key path, rule) over the raw topic: what breaks most."""
-    found = stored_verdicts(spark, tables_dir).filter(F.col("contract").isNotNull()).select("contract", F.inline("violations"))
+    found = checked_raw(spark, tables_dir).filter(F.col("contract").isNotNull()).select("contract", F.inline("violations"))
     return found.groupBy("contract", "field", "rule").agg(F.count(F.lit(1)).alias("violations"))

@@ -15,10 +15,10 @@ from breakshot.operators import enrich as E
 from breakshot.operators import events as V
 from breakshot.operators import quality as Q
 from breakshot.operators import reports as R
-from breakshot.plans.quality_jobs import country_lookup, stored_verdicts
+from breakshot.plans.quality_jobs import judged_raw
 from breakshot.plans.stores import DimensionStore, write_report, write_report_partitions
-from breakshot.session import configure, fresh_dir
-from breakshot.sources.topics import KEY, read_table, spread, table_path
+from breakshot.session import configure, fresh_dir, work_dir
+from breakshot.sources.topics import KEY, read_table, spread
 
 
 def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -26,33 +26,9 @@ def clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spread(read_table(spark, tables_dir, "clean_events"))
 
 
-_TYPED: dict = {}
-
-
-def typed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The clean topic parsed once into typed report columns, stored as Parquet.
-
-    JSON parsing is the costly part of every report, and the joined reports
-    need the topic twice (facts and dimension).  The parsed columns are
-    written once per version of the source (its path, size and modification
-    time) into the work folder, and reports read them back with column pruning
-    and predicate push-down on ``event_type``.
-    """
-    configure(spark)
-    source = table_path(tables_dir, "clean_events")
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(source)
-    status = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hadoop_path)
-    key = (id(spark), source, status.getLen(), status.getModificationTime())
-    if key not in _TYPED:
-        path = fresh_dir(spark, "clean-typed")
-        V.parse_clean(clean_events(spark, tables_dir)).write.parquet(path)
-        _TYPED[key] = path
-    return spark.read.schema(V.PARSED_SCHEMA).parquet(_TYPED[key])
-
-
 def parsed_clean(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return typed_clean(spark, tables_dir)
+    """The clean topic as typed report columns, parsed as it is read."""
+    return V.parse_clean(clean_events(spark, tables_dir))
 
 
 def parse_clean_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,10 +56,10 @@ def second_half(parsed: DataFrame, clean: DataFrame) -> DataFrame:
 def merge_user_dim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store a dimension from the first half of the topic, then upsert the second half's inits."""
     clean = clean_events(spark, tables_dir)
-    parsed = typed_clean(spark, tables_dir)
+    parsed = parsed_clean(spark, tables_dir)
     store = DimensionStore(fresh_dir(spark, "user-dim"))
-    store.merge(E.user_dim_with_time(first_half(parsed, clean)))
-    store.merge(E.user_dim_with_time(second_half(parsed, clean)))
+    store.merge(E.user_dim_with_time(first_half(parsed, clean)), 0)
+    store.merge(E.user_dim_with_time(second_half(parsed, clean)), 1)
     return store.read(spark).select("uid", "country_name", "platform")
 
 
@@ -185,7 +161,7 @@ def report_preview(spark: SparkSession, tables_dir: str, rows: int = 20) -> Data
 def overwrite_report_partitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store revenue by country per date; after new data, rewrite only the dates it touched."""
     clean = clean_events(spark, tables_dir)
-    parsed = typed_clean(spark, tables_dir)
+    parsed = parsed_clean(spark, tables_dir)
     early = first_half(parsed, clean)
     path = fresh_dir(spark, "revenue-by-country")
 
@@ -214,13 +190,13 @@ def overwrite_report_partitions(spark: SparkSession, tables_dir: str) -> DataFra
 # -- end to end from the raw topic -----------------------------------------
 
 
-def parsed_from_verdicts(verdicts: DataFrame) -> DataFrame:
-    """Report columns of the clean events among stored verdicts.
+def parsed_from_verdicts(judged: DataFrame) -> DataFrame:
+    """Report columns of the clean events among verdicts.
 
     Equal to parsing each ``ok`` row's ``clean_value`` as a clean message.
     """
-    ok = verdicts.filter(F.col("status") == Q.OK)
-    flat = ok.select(*KEY, *[F.col(f"report.{name}").alias(name) for name, _, _ in V.REPORT_COLUMNS])
+    report = judged.filter(F.col("status") == Q.OK).select(*KEY, V.report_columns_of(F.col("event")).alias("report"))
+    flat = J.pin(report, ["report"]).select(*KEY, "report.*")
     ordered = [c for c in flat.columns if c != "time"]
     at = ordered.index("event_type") + 1
     return flat.select(*ordered[:at], "time", J.epoch_millis_to_ts(F.col("time")).alias("ts"), *ordered[at:])
@@ -228,12 +204,17 @@ def parsed_from_verdicts(verdicts: DataFrame) -> DataFrame:
 
 def daily_distinct_users_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge raw messages and report daily distinct users over the clean ones."""
-    return daily_report(parsed_from_verdicts(stored_verdicts(spark, tables_dir)))
+    return daily_report(parsed_from_verdicts(judged_raw(spark, tables_dir)))
 
 
 def minute_reports_from_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge raw messages, build the dimension from clean inits, report revenue by country."""
-    parsed = parsed_from_verdicts(stored_verdicts(spark, tables_dir))
+    """Judge raw messages, build the dimension from clean inits, report revenue by country.
+
+    Purchases and dimension both come from the verdicts, so this run's report
+    columns are saved once instead of judging the topic twice.
+    """
+    work_dir(spark)
+    parsed = parsed_from_verdicts(judged_raw(spark, tables_dir)).checkpoint()
     return R.revenue_by_country_joined(parsed, E.user_dim(parsed), R.MINUTE)
 
 

@@ -2,19 +2,16 @@
 
 Plain Parquet has no transactions, so each store is laid out to make rewrites
 small and repeatable: reports are partitioned by date and rewritten per
-partition; the dimension is partitioned by a hash bucket of the user id and
-only buckets that receive new inits are rewritten.
+partition; the dimension keeps each batch apart and merges them on read.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from breakshot.operators.enrich import merge_dims
+from breakshot.operators.enrich import earliest_init
 from breakshot.sources.topics import path_exists, read_store_or_empty
 
 DIM_SCHEMA = T.StructType(
@@ -23,7 +20,7 @@ DIM_SCHEMA = T.StructType(
         T.StructField("time", T.LongType()),
         T.StructField("country_name", T.StringType()),
         T.StructField("platform", T.StringType()),
-        T.StructField("bucket", T.IntegerType()),
+        T.StructField("batch", T.LongType()),
     ]
 )
 
@@ -40,46 +37,26 @@ def write_report_partitions(report: DataFrame, path: str, partition: str) -> str
     return path
 
 
-def remove_own_folder(spark: SparkSession, path: str) -> None:
-    """Delete a staging folder this job created earlier in the same run."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(p, True)
-
-
 class DimensionStore:
-    """The user dimension on Parquet, upserted bucket by bucket.
+    """The user dimension on Parquet: each batch's earliest inits, merged on read.
 
-    Rows are ``uid, time, country_name, platform`` (the earliest init per
-    user), partitioned by ``bucket = pmod(xxhash64(uid), buckets)``.  A merge
-    reads and rewrites only the buckets its new inits fall in; the merged
-    buckets are staged first, so the store is never read and overwritten by
-    the same query.
+    Rows are ``uid, time, country_name, platform``, in one folder per batch.  A
+    merge writes its own batch and touches no other, so a crash or a retry can't
+    lose stored users, and a batch costs what it brings.
     """
 
-    def __init__(self, path: str, buckets: int = 64):
+    def __init__(self, path: str):
         self.path = path.rstrip("/")
-        self.buckets = buckets
-
-    def bucket_of(self, uid) -> F.Column:
-        return F.pmod(F.xxhash64(uid), F.lit(self.buckets)).cast("int")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return read_store_or_empty(spark, self.path, DIM_SCHEMA)
-
-    def merge(self, update: DataFrame) -> None:
-        """Upsert ``uid, time, country_name, platform`` rows: earlier inits win."""
-        spark = update.sparkSession
-        staged_update = update.select("uid", "time", "country_name", "platform").withColumn("bucket", self.bucket_of(F.col("uid")))
-        touched = [r[0] for r in staged_update.select("bucket").distinct().collect()]
-        if not touched:
-            return
-        current = self.read(spark).filter(F.col("bucket").isin(touched))
-        merged = merge_dims(current, staged_update).withColumn("bucket", self.bucket_of(F.col("uid")))
-        staging = f"{self.path}-staging-{uuid.uuid4().hex[:12]}"
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(staging)
-        write_report_partitions(spark.read.parquet(staging), self.path, "bucket")
-        remove_own_folder(spark, staging)
+        """One row per user: the earliest init of all batches."""
+        stored = read_store_or_empty(spark, self.path, DIM_SCHEMA)
+        return stored.groupBy("uid").agg(earliest_init().alias("first")).select("uid", "first.*")
+
+    def merge(self, update: DataFrame, batch: int) -> None:
+        """Store ``uid, time, country_name, platform`` rows as ``batch``, replacing an earlier try of it."""
+        rows = update.select("uid", "time", "country_name", "platform").withColumn("batch", F.lit(batch).cast("bigint"))
+        write_report_partitions(rows, self.path, "batch")
 
     def exists(self, spark: SparkSession) -> bool:
         return path_exists(spark, self.path)

@@ -57,14 +57,22 @@ PLAYER_FACTS = T.StructType(
 )
 
 
+def window_seconds(length: str) -> int:
+    """Seconds in a window length such as ``1 minute``."""
+    count, unit = length.split()
+    return int(count) * {"second": 1, "minute": 60, "hour": 3600, "day": 86_400}[unit.rstrip("s")]
+
+
 class ReportStream:
     """Stores of one report stream and the micro-batch step that maintains them."""
 
-    def __init__(self, out_dir: str, length: str = R.MINUTE, dim_buckets: int = 64, slot_seconds: int = 3600):
+    def __init__(self, out_dir: str, length: str = R.MINUTE, slot_seconds: int = 3600):
         self.out_dir = out_dir.rstrip("/")
+        if slot_seconds % window_seconds(length):
+            raise ValueError(f"a window of {length} doesn't divide a slot of {slot_seconds} seconds")
         self.length = length
         self.slot_seconds = slot_seconds
-        self.dims = DimensionStore(f"{self.out_dir}/user_dim", dim_buckets)
+        self.dims = DimensionStore(f"{self.out_dir}/user_dim")
         self.purchases = f"{self.out_dir}/enriched_purchases"
         self.players = f"{self.out_dir}/enriched_players"
         self.metrics = f"{self.out_dir}/minute_purchase_metrics"
@@ -87,7 +95,7 @@ class ReportStream:
         spark = batch.sparkSession
         parsed = parse_clean(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            self.dims.merge(E.user_dim_with_time(parsed))
+            self.dims.merge(E.user_dim_with_time(parsed), batch_id)
             dim = self.dims.read(spark)
             purchases = E.enrich_purchases(parsed, dim).select("ts", "purchase_value", "user_id", "country_name")
             players = E.attach_country(E.match_player_slots(parsed), dim, "uid").select("ts", "slot", "uid", "country_name")

@@ -15,6 +15,7 @@ from breakshot.operators import quality as Q
 from breakshot.operators.events import parse_clean
 from breakshot.plans.dead_letter_jobs import run_replay
 from breakshot.plans.quality_jobs import publish_strict, run_quality_job, strict_messages
+from breakshot.plans.report_jobs import dedupe_events
 from breakshot.plans.stores import DimensionStore, write_report_partitions
 from breakshot.sources.topics import TEXT_SCHEMA, read_store_or_empty, read_table
 from tests.test_decode_and_validate import INIT, raw_frame, with_change
@@ -41,7 +42,7 @@ def test_scan_envelopes(spark):
     rows = D.scan_envelopes(envelopes(spark, VALUES)).orderBy("kafka_offset").collect()
     assert [r["original_kind"] for r in rows] == ["object", "string", "absent", "other", "other", None]
     assert [r["stage"] for r in rows] == ["schema", "decode", "transform", "schema", None, None]
-    assert rows[0]["original"] == '{"a":[1,2.5],"time":1.0}'
+    assert rows[0]["original"] == '{"time":1.0,"a":[1,2.5]}'
     assert rows[1]["original"] == '{"a":'
     assert rows[4]["failed_at"] is None and rows[0]["failed_at"] == 5
     assert rows[5]["reason"] is None
@@ -101,15 +102,41 @@ def test_strict_publish_passes_valid_events(spark):
 def test_dimension_store_merge_equals_full_dimension(spark, scratch):
     events = [init("a", "X", "P", 10), init("b", "Y", "P", 20), init("a", "Z", "P", 5), init("c", "W", "P", 1), init("b", "V", "P", 30)]
     parsed = parse_clean(clean_topic(spark, events))
-    store = DimensionStore(f"{scratch}/dim", buckets=4)
+    store = DimensionStore(f"{scratch}/dim")
     first, second = parsed.filter("kafka_offset < 2"), parsed.filter("kafka_offset >= 2")
-    store.merge(E.user_dim_with_time(first))
-    store.merge(E.user_dim_with_time(second))
-    store.merge(E.user_dim_with_time(second))
+    store.merge(E.user_dim_with_time(first), batch=0)
+    store.merge(E.user_dim_with_time(second), batch=1)
+    store.merge(E.user_dim_with_time(second), batch=1)
     got = {(r["uid"], r["country_name"]) for r in store.read(spark).collect()}
     assert got == {(r["uid"], r["country_name"]) for r in E.user_dim(parsed).collect()} == {("a", "Z"), ("b", "Y"), ("c", "W")}
 
 
+def test_interrupted_merge_loses_no_stored_user(spark, scratch):
+    store = DimensionStore(f"{scratch}/dim")
+    first = parse_clean(clean_topic(spark, [init("a", "X", "P", 10), init("b", "Y", "P", 20)]))
+    store.merge(E.user_dim_with_time(first), batch=0)
+    second = E.user_dim_with_time(parse_clean(clean_topic(spark, [init("c", "Z", "P", 30)])))
+    with pytest.raises(Exception, match="stopped on purpose"):
+        store.merge(second.withColumn("platform", F.raise_error(F.lit("stopped on purpose")).cast("string")), batch=1)
+    assert {r["uid"] for r in store.read(spark).collect()} == {"a", "b"}
+    store.merge(second, batch=1)
+    assert {r["uid"] for r in store.read(spark).collect()} == {"a", "b", "c"}
+
+
+def test_replayed_numbers_keep_every_digit(spark):
+    original = '{"big":12345678901234567890,"deep":{"a":{"b":{"c":{"d":1.0}}}},"id":9007199254740993}'
+    envelope = '{"reason":"schema: x","original":' + original + ',"failed_at":1}'
+    frame = spark.createDataFrame([(0, 0, envelope)], "kafka_partition long, kafka_offset long, value string")
+    assert D.scan_envelopes(frame).first()["original"] == original
+
+
+def test_dedupe_compares_numbers_exactly(spark):
+    values = ['{"id":9007199254740993}', '{"id":9007199254740992}', '{"id":5}', '{"id":5.0}', '{"id":5e0}', '{"id":{"a":{"b":{"c":{"d":1.5}}}}}']
+    rows = [(0, i, dt.datetime(2024, 1, 1), v) for i, v in enumerate(values)]
+    topic = spark.createDataFrame(rows, "kafka_partition long, kafka_offset long, broker_ts timestamp, value string")
+    assert sorted(r["copies"] for r in dedupe_events(topic).collect()) == [1, 1, 1, 3]
+
+
 def test_partition_rewrite_keeps_untouched_files(spark, scratch):
     path = f"{scratch}/report"
     df = spark.createDataFrame([(dt.date(2024, 1, d), d) for d in (1, 2)], "event_date date, n int")

@@ -26,11 +26,14 @@ def test_progress_log_matches_running_counts(spark, sf001):
     assert got == expected
 
 
-def test_progress_log_is_spread_over_partitions(spark, sf001):
-    judged = Q.judge(read_table(spark, sf001, "raw_events").repartition(5))
-    one = sorted(tuple(r) for r in Q.progress_log(judged, partitions=1).collect())
-    many = sorted(tuple(r) for r in Q.progress_log(judged, partitions=7).collect())
-    assert one == many
+def test_progress_log_needs_no_reused_shuffle(spark, sf001):
+    logs = []
+    for reuse in ("true", "false"):
+        spark.conf.set("spark.sql.exchange.reuse", reuse)
+        judged = Q.judge(read_table(spark, sf001, "raw_events").repartition(5))
+        logs.append(sorted(tuple(r) for r in Q.progress_log(judged).collect()))
+    spark.conf.unset("spark.sql.exchange.reuse")
+    assert logs[0] == logs[1]
 
 
 def test_partition_rewrite_equals_full_report(spark, sf001):

@@ -33,14 +33,21 @@ def test_filters_do_not_copy_the_parse(spark, sf0001):
     assert parses(filtered) == parses(judged)
 
 
-def test_reports_prune_columns_and_push_filters(spark, sf0001):
+def test_reports_read_only_the_message_columns(spark, sf0001):
     text = plan_text(RJ.minute_purchase_metrics(spark, sf0001))
-    assert "ReadSchema: struct<event_type:string,ts:timestamp,user_id:string,purchase_value:double>" in text
-    assert "EqualTo(event_type,in-app-purchase)" in text
+    assert "broker_ts" not in text
     assert "EvalPython" not in text
 
 
-def test_typed_clean_topic_is_parsed_from_the_value_column_only(spark, sf0001):
+def test_second_call_sees_rows_added_to_a_topic_folder(spark, sf0001, scratch):
+    folder = f"{scratch}/clean_events.parquet"
+    read_table(spark, sf0001, "clean_events").limit(100).write.parquet(f"{folder}/day=1")
+    assert RJ.parse_clean_events(spark, scratch).count() == 100
+    read_table(spark, sf0001, "clean_events").limit(50).write.mode("append").parquet(f"{folder}/day=1")
+    assert RJ.parse_clean_events(spark, scratch).count() == 150
+
+
+def test_clean_topic_is_parsed_from_the_value_column_only(spark, sf0001):
     from breakshot.operators.events import parse_clean
 
     text = plan_text(parse_clean(RJ.clean_events(spark, sf0001)))

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
@@ -32,11 +34,45 @@ def match(a, b, time):
     return {"event-type": "match", "time": time, "user-a": a, "user-b": b}
 
 
-def test_daily_distinct_users(spark):
-    events = [init("u1", "Portugal", "IOS"), init("u1", "Portugal", "IOS", T + 50_000),
-              init("u2", "Portugal", "IOS", T + 60_000), init("u3", "Brazil", "ANDROID", T + 70_000)]
-    out = {(r[0].isoformat(), r[1], r[2]): r[3] for r in R.daily_distinct_users(parse_clean(clean_topic(spark, events))).collect()}
-    assert out == {("2024-06-22", "Portugal", "IOS"): 2, ("2024-06-22", "Brazil", "ANDROID"): 1}
+def made_up_day(seed):
+    """Random events around minute and day edges; one user has half of them, some never send an init."""
+    rng = random.Random(seed)
+    day = 86_400_000 * 20_001
+    users = [f"player {i}" for i in range(12)]
+    events = []
+    for _ in range(400):
+        uid = users[0] if rng.random() < 0.5 else rng.choice(users)
+        time = day + rng.choice([-60_000, -1, 0, 59_999, 60_000, 3_600_000]) + rng.randint(0, 1) * 60_000
+        kind = rng.random()
+        if kind < 0.2 and uid not in users[-3:]:
+            events.append(init(uid, rng.choice(["Kelmora", "Ostvik", None]), rng.choice(["TVOS", "WEB"]), time))
+        elif kind < 0.6:
+            events.append(buy(uid, rng.randint(0, 400) / 4, time))
+        else:
+            events.append(match(uid, rng.choice(users), time))
+    return events
+
+
+def test_reports_equal_plain_counting(spark):
+    events = made_up_day(5)
+    parsed = parse_clean(clean_topic(spark, events))
+    dim = E.user_dim(parsed)
+    country = {r["uid"]: r["country_name"] for r in dim.collect()}
+    minute = lambda e: dt.datetime(1970, 1, 1) + dt.timedelta(minutes=e["time"] // 60_000)
+    bought, revenue, slots, daily = defaultdict(list), Counter(), Counter(), defaultdict(set)
+    for e in events:
+        if e["event-type"] == "in-app-purchase":
+            bought[minute(e)].append(e)
+            revenue[minute(e), country.get(e["user-id"]) or "UNKNOWN"] += e["purchase_value"]
+        elif e["event-type"] == "match":
+            slots.update((minute(e), country.get(e[side]) or "UNKNOWN") for side in ("user-a", "user-b"))
+        else:
+            daily[minute(e).date(), e["country_name"], e["platform"]].add(e["user-id"])
+    metrics = {r["window_start"]: tuple(r[c] for c in ("purchase_count", "revenue", "distinct_users")) for r in R.purchase_metrics(E.purchases(parsed)).collect()}
+    assert metrics == {m: (len(es), sum(e["purchase_value"] for e in es), len({e["user-id"] for e in es})) for m, es in bought.items()}
+    assert {(r["window_start"], r["country_name"]): r["revenue"] for r in R.revenue_by_country_joined(parsed, dim).collect()} == revenue
+    assert {(r["window_start"], r["country_name"]): r["matches"] for r in R.matches_by_country_joined(parsed, dim).collect()} == slots
+    assert {tuple(r)[:3]: r[3] for r in R.daily_distinct_users(parsed).collect()} == {k: len(v) for k, v in daily.items()}
 
 
 def test_daily_counts_integer_ids_as_text_and_null_groups(spark):
@@ -46,26 +82,6 @@ def test_daily_counts_integer_ids_as_text_and_null_groups(spark):
     assert out == {("X", "IOS"): 1, (None, "IOS"): 0, (None, "WEB"): 1}
 
 
-def test_minute_reports(spark):
-    events = [init("u1", "Portugal", "IOS"), init("u2", "Brazil", "IOS"), buy("u1", 4.99, T + 1000),
-              buy("u2", 1.00, T + 2000), match("u1", "u2", T + 3000)]
-    parsed = parse_clean(clean_topic(spark, events))
-    dim = E.user_dim(parsed)
-    metrics = R.purchase_metrics(E.purchases(parsed)).first()
-    assert (metrics["purchase_count"], round(metrics["revenue"], 6), metrics["distinct_users"]) == (2, 5.99, 2)
-    assert metrics["window_start"] == dt.datetime(2024, 6, 22, 23, 46)
-    revenue = {r["country_name"]: round(r["revenue"], 6) for r in R.revenue_by_country_joined(parsed, dim).collect()}
-    assert revenue == {"Portugal": 4.99, "Brazil": 1.0}
-    matches = {r["country_name"]: r["matches"] for r in R.matches_by_country_joined(parsed, dim).collect()}
-    assert matches == {"Portugal": 1, "Brazil": 1}
-
-
-def test_accumulated_purchases_count_each_user_once(spark):
-    events = [buy(u, 1.0, T + i) for i, u in enumerate(["u1", "u2", "u2", "u3"])]
-    row = R.purchase_metrics(E.purchases(parse_clean(clean_topic(spark, events)))).first()
-    assert (row["purchase_count"], row["distinct_users"]) == (4, 3)
-
-
 def test_window_edges_and_utc_days(spark):
     minute = 1719100020000  # 23:47:00.000 UTC
     midnight = 1719100800000  # 2024-06-23 00:00:00 UTC

@@ -18,7 +18,7 @@ from breakshot.operators.rules import (
 )
 from tests.test_decode_and_validate import INIT, MATCH, PURCHASE, raw_frame, with_change
 
-LOOKUP = {"1": "Portugal", "2": "Brazil"}
+LOOKUP = {"31": "Kelmora", "8": "Ostvik"}
 
 
 def clean_events(spark, payloads, rules=None, lookup=LOOKUP):
@@ -26,17 +26,17 @@ def clean_events(spark, payloads, rules=None, lookup=LOOKUP):
     return [(r["status"], r["stage"], r["clean_value"], r["text"]) for r in judged.orderBy("kafka_offset").collect()]
 
 
-def test_uppercase_and_lookup(spark):
-    rows = clean_events(spark, [with_change(INIT), with_change(INIT, country="99"), with_change(INIT, platform="web ß")])
-    first, unknown, odd = (json.loads(r[2]) for r in rows)
-    assert first["platform"] == "IOS" and first["country_name"] == "Portugal" and first["country"] == "1"
-    assert unknown["country_name"] == "UNKNOWN"
-    assert odd["platform"] == "WEB SS"
+def test_awkward_platforms_are_upper_cased_as_python_does(spark):
+    platforms = ["tv straße", "ﬁre os", "ŉ-box", "already UP", "ÿ 9", "x"]
+    rows = clean_events(spark, [with_change(INIT, platform=p) for p in platforms])
+    assert [json.loads(r[2])["platform"] for r in rows] == [p.upper() for p in platforms]
 
 
-def test_lookup_is_exact(spark):
-    rows = clean_events(spark, [with_change(INIT, country=c) for c in (" 1", "01", "1a", "2")])
-    assert [json.loads(r[2])["country_name"] for r in rows] == ["UNKNOWN", "UNKNOWN", "UNKNOWN", "Brazil"]
+def test_every_near_miss_of_an_id_stays_unknown(spark):
+    names = {"40": "Kelmora", "4": "Ostvik", "": "Nowhere"}
+    ids = ["40", "4", "04", "4 ", "4.0", "400", "٤"]
+    rows = clean_events(spark, [with_change(INIT, country=i) for i in ids], lookup=names)
+    assert [json.loads(r[2])["country_name"] for r in rows] == [names.get(i, "UNKNOWN") for i in ids]
 
 
 def test_lookup_table_joined_when_large(spark):
@@ -48,12 +48,12 @@ def test_lookup_table_joined_when_large(spark):
     assert names == ["name7", "UNKNOWN"]
 
 
-def test_nested_paths_skip_absent_blocks(spark):
-    rows = clean_events(spark, [with_change(MATCH), with_change(MATCH, user_b_postmatch_info=...)])
-    both, only_a = (json.loads(r[2]) for r in rows)
-    assert both["user-a-postmatch-info"]["platform"] == "IOS"
-    assert both["user-b-postmatch-info"]["platform"] == "ANDROID"
-    assert "user-b-postmatch-info" not in only_a
+def test_default_rules_touch_only_platforms_of_a_match(spark):
+    sent = [with_change(MATCH), with_change(MATCH, user_b_postmatch_info=...)]
+    for (_, _, clean, _), before in zip(clean_events(spark, sent), map(json.loads, sent), strict=True):
+        for block in (b for b in before.values() if isinstance(b, dict)):
+            block["platform"] = block["platform"].upper()
+        assert json.loads(clean) == before
 
 
 def test_rule_on_absent_field_changes_nothing(spark):
@@ -66,13 +66,13 @@ def test_target_keeps_source(spark):
     rules = {"match": [Rule(uppercase, "user-a-postmatch-info.platform", {"target": "platform_upper"})]}
     judged = Q.judge(raw_frame(spark, [with_change(MATCH)]), rules_by_type=rules)
     block = json.loads(judged.select(F.to_json(F.col("event")["user-a-postmatch-info"])).first()[0])
-    assert block["platform"] == "ios" and block["platform_upper"] == "IOS"
+    assert block["platform"] == "tvos" and block["platform_upper"] == "TVOS"
 
 
 def test_chain_sees_earlier_results(spark):
     rules = {"init": [Rule(map_id_to_name, "country", {"lookup": LOOKUP}), Rule(uppercase, "country")]}
     rows = clean_events(spark, [with_change(INIT), with_change(INIT, country="9")], rules)
-    assert [json.loads(r[2])["country"] for r in rows] == ["PORTUGAL", "UNKNOWN"]
+    assert [json.loads(r[2])["country"] for r in rows] == ["KELMORA", "UNKNOWN"]
 
 
 def test_custom_transform_reverses_code_points(spark):
@@ -99,7 +99,7 @@ def test_python_transform_failure_is_isolated(spark):
 def test_python_transform_maps_values(spark):
     rules = {"in-app-purchase": [Rule(python_transform(lambda v, suffix: v + suffix), "product-id", {"suffix": "-x"})]}
     rows = clean_events(spark, [with_change(PURCHASE)], rules)
-    assert json.loads(rows[0][2])["product-id"] == "p1-x"
+    assert json.loads(rows[0][2])["product-id"] == "lantern-x"
 
 
 def test_uppercase_of_non_string_is_a_transform_failure(spark):

@@ -50,7 +50,7 @@ def test_report_stream_scenario(spark, scratch):
     topic, job = f"{scratch}/clean", ReportStream(f"{scratch}/reports")
     batches = [
         [buy("u1", M0 + 1)],
-        [buy("u2", M0 + 2), init("u1", "Portugal"), init("u2", "Brazil")],
+        [buy("u2", M0 + 2), init("u1", "Kelmora"), init("u2", "Ostvik")],
         [buy("u2", M0 + 3), buy("u3", M0 + 4)],
         [buy("u1", M10 + 1)],
     ]
@@ -68,20 +68,20 @@ def test_report_stream_scenario(spark, scratch):
 
     m0, m10 = dt.datetime.utcfromtimestamp(M0 / 1000), dt.datetime.utcfromtimestamp(M10 / 1000)
     assert metrics() == {m0: (4, 3), m10: (1, 1)}
-    assert revenue() == {(m0, "UNKNOWN"): 2.0, (m0, "Brazil"): 2.0, (m10, "Portugal"): 1.0}
+    assert revenue() == {(m0, "UNKNOWN"): 2.0, (m0, "Ostvik"): 2.0, (m10, "Kelmora"): 1.0}
     # A restart resumes after the last batch; a late purchase updates its own minute.
     land(spark, topic, [message(offset, buy("u1", M0 + 5))], TEXT_SCHEMA, "b4")
     run(spark, job, topic)
     after = (metrics(), revenue())
     assert after[0][m0] == (5, 3)
-    assert after[1][(m0, "Portugal")] == 1.0
+    assert after[1][(m0, "Kelmora")] == 1.0
     # Retrying the last batch leaves every store as it was.
     batch = spark.read.schema(TEXT_SCHEMA).parquet(f"{topic}/b4.parquet")
     last = max(r["batch_id"] for r in spark.read.parquet(job.purchases).select("batch_id").distinct().collect())
     job.process(batch, last)
     assert (metrics(), revenue()) == after
     assert spark.read.parquet(job.purchases).count() == 6
-    assert {r["uid"]: r["country_name"] for r in job.dims.read(spark).collect()} == {"u1": "Portugal", "u2": "Brazil"}
+    assert {r["uid"]: r["country_name"] for r in job.dims.read(spark).collect()} == {"u1": "Kelmora", "u2": "Ostvik"}
 
 
 def test_quality_stream_restart_and_retry(spark, scratch, sf0001):
