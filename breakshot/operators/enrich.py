@@ -3,8 +3,8 @@
 Purchases and matches carry no country; it comes from the user's earliest
 init.  The dimension has one row per user and grows with the user base, so
 joins to it are left to the planner: a broadcast only when its measured size
-is under the broadcast threshold, else a shuffle join, with adaptive
-execution splitting partitions of hot users.  Reports aggregate facts per
+is under the broadcast threshold, else a shuffle join.  A hot user's rows then
+meet in one task, unless the dimension is read from a stored table.  Reports aggregate facts per
 (window, user) before the join, so a hot user reaches the join once per
 window rather than once per event.
 """
