@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from breakshot.functions import json as J
 from breakshot.operators import enrich as E
 from breakshot.operators import events as V
+from breakshot.operators import players as P
 from breakshot.operators import quality as Q
 from breakshot.operators import reports as R
 from breakshot.plans.quality_jobs import judged_raw
@@ -236,3 +237,25 @@ def stored_daily_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     assert before.isEmpty(), "a fresh store must read as empty"
     write_report(daily_report(parsed_clean(spark, tables_dir)), path)
     return read_store_or_empty(spark, path, schema)
+
+
+def clean_with_late_inits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean topic and the inits that reached it late, parsed, with their time of arrival."""
+    keep = ("kafka_partition", "kafka_offset", "broker_ts")
+    late = read_table(spark, tables_dir, "late_inits").select(*keep, "value")
+    return V.parse_clean(clean_events(spark, tables_dir).select(*keep, "value").unionByName(late), keep=keep)
+
+
+def player_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Matches, wins and latest state of every player."""
+    return P.player_profiles(P.match_events(clean_events(spark, tables_dir)))
+
+
+def player_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many users of each day's newcomers came back on each later day."""
+    return P.retention(clean_with_late_inits(spark, tables_dir))
+
+
+def watermark_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long a watermark must wait for 90%, 99%, 99.9% and all events of each type."""
+    return P.arrival_delays(clean_with_late_inits(spark, tables_dir))
