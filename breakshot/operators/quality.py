@@ -79,7 +79,7 @@ def flat_document(
         block = J.as_record(r[name], list(children))
         cols[layout.add_object(name)] = F.when(r.isNotNull(), block.isNotNull())
         for child in children:
-            cols[layout.add_leaf(f"{name}.{child}")] = number_form(block[child], f"{name}.{child}")
+            cols[layout.add_leaf(name, child)] = number_form(block[child], f"{name}.{child}")
     return staged.withColumns(cols).drop("_record"), layout
 
 
@@ -113,9 +113,9 @@ def judge(
     flat, layout = flat_document(checked, "payload", shape, F.col("_valid"), _fractional_keys(contracts))
     ruled = apply_rules(flat, rules_by_type, layout, guard=F.col("_valid"))
     text_overrides = {
-        k: F.when(F.col(layout.leaves[k]).isNotNull(), text_variant(J.as_text(F.col(layout.leaves[k]))))
+        k: F.when(F.col(layout.leaves[k,]).isNotNull(), text_variant(J.as_text(F.col(layout.leaves[k,]))))
         for k in text_keys
-        if k in layout.leaves
+        if (k,) in layout.leaves
     }
     assembled = ruled.withColumns(
         {

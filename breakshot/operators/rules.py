@@ -9,7 +9,7 @@ string.  A ``Rule`` binds a transform to a dotted path such as
   ``Outcome`` carrying an error column for values it cannot handle;
 * a missing key, or a missing or non-object parent, skips the rule;
 * ``params["target"]`` writes the result to a sibling key of the same object
-  and keeps the source;
+  and keeps the source; it is one key, never a path, whatever it holds;
 * rules run in order, each seeing the results of the ones before.
 
 Rules compile to column expressions, so a rule set is one projection over the
@@ -186,14 +186,15 @@ def python_transform(fn: Callable[..., Any]) -> Callable[..., Outcome]:
 class Layout:
     """A document held as flat columns during normalisation.
 
-    Each declared key is one column (a nested key ``a.b`` too), and each nested
+    Each declared key is one column, found by its keys from the top (``("a",)``, or
+    ``("a", "b")`` inside an object), so that a key may hold a dot.  Each nested
     object has a presence flag.  Rules then update single columns, so a rule
     chain never nests copies of the whole document inside itself; ``struct``
     assembles the document once at the end.
     """
 
     def __init__(self) -> None:
-        self.leaves: dict[str, str] = {}
+        self.leaves: dict[tuple[str, ...], str] = {}
         self.objects: dict[str, str] = {}
         self.children: dict[str, list[str]] = {}
         self.top: list[str] = []
@@ -201,15 +202,14 @@ class Layout:
     def _name(self) -> str:
         return f"_doc{len(self.leaves) + len(self.objects)}"
 
-    def add_leaf(self, path: str) -> str:
-        if path not in self.leaves:
-            self.leaves[path] = self._name()
-            parts = path.split(".")
-            if len(parts) == 1:
-                self.top.append(path)
+    def add_leaf(self, *keys: str) -> str:
+        if keys not in self.leaves:
+            self.leaves[keys] = self._name()
+            if len(keys) == 1:
+                self.top.append(keys[0])
             else:
-                self.children.setdefault(parts[0], []).append(parts[1])
-        return self.leaves[path]
+                self.children.setdefault(keys[0], []).append(keys[1])
+        return self.leaves[keys]
 
     def add_object(self, name: str) -> str:
         if name not in self.objects:
@@ -228,16 +228,16 @@ class Layout:
         for name in self.top:
             if name in self.objects:
                 inner = F.struct(
-                    *[F.col(self.leaves[f"{name}.{c}"]).alias(c) for c in self.children[name]]
+                    *[F.col(self.leaves[name, c]).alias(c) for c in self.children[name]]
                 )
                 fields.append(F.when(F.col(self.objects[name]), inner).alias(name))
             else:
-                fields.append(overrides.get(name, F.col(self.leaves[name])).alias(name))
+                fields.append(overrides.get(name, F.col(self.leaves[name,])).alias(name))
         return F.struct(*fields)
 
 
-def _split(path: str) -> list[str]:
-    parts = path.split(".")
+def _split(path: str) -> tuple[str, ...]:
+    parts = tuple(path.split("."))
     if any(p == "" for p in parts) or len(parts) > 2:
         raise ValueError(f"rule path {path!r}: one key, or an object key and a child key")
     return parts
@@ -262,9 +262,9 @@ def apply_rules(
     for event_type, rules in rules_by_type.items():
         for rule in rules:
             parts = _split(rule.path)
-            if rule.path not in layout.leaves:
+            if parts not in layout.leaves:
                 continue
-            value = F.col(layout.leaves[rule.path])
+            value = F.col(layout.leaves[parts])
             applies = (F.col(type_column) == event_type) & value.isNotNull()
             if guard is not None:
                 applies = applies & guard
@@ -281,9 +281,9 @@ def apply_rules(
                 result = Outcome(result)
             failed = (applies & result.error.isNotNull()) if result.error is not None else F.lit(False)
             target = rule.params.get("target")
-            dest = ".".join([*parts[:-1], target]) if target else rule.path
+            dest = (*parts[:-1], target) if target else parts
             known = dest in layout.leaves
-            dest_col = layout.add_leaf(dest)
+            dest_col = layout.add_leaf(*dest)
             current = F.col(dest_col) if known else F.lit(None).cast("variant")
             updates = {dest_col: F.when(applies & ~failed, result.value).otherwise(current)}
             if result.error is not None:

@@ -69,6 +69,17 @@ def test_target_keeps_source(spark):
     assert block["platform"] == "tvos" and block["platform_upper"] == "TVOS"
 
 
+def test_target_with_a_dot_is_one_key(spark):
+    rules = {
+        "init": [Rule(uppercase, "platform", {"target": "shown.as"})],
+        "match": [Rule(uppercase, "user-a-postmatch-info.platform", {"target": "shown.as"})],
+    }
+    init, match = (json.loads(r[2]) for r in clean_events(spark, [with_change(INIT), with_change(MATCH)], rules))
+    assert init["shown.as"] == init["platform"].upper()
+    block = match["user-a-postmatch-info"]
+    assert block["shown.as"] == block["platform"].upper() and "shown.as" not in match
+
+
 def test_chain_sees_earlier_results(spark):
     rules = {"init": [Rule(map_id_to_name, "country", {"lookup": LOOKUP}), Rule(uppercase, "country")]}
     rows = clean_events(spark, [with_change(INIT), with_change(INIT, country="9")], rules)
