@@ -1,19 +1,20 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-The model predicts the class of the next word from hashed features of the words
-before it (the previous one, the one before that, and both), by a softmax over
-classes; within its class, a word has its smoothed relative frequency.  Classes
-group words by their endings.
-
-Word counts cover the whole corpus and are joined to the texts by shuffle, never
-broadcast.  To keep that cheap, texts are first packed into blocks that list each
-of their distinct words once.
+The model predicts the class of the next word from the words before it (the
+previous one, the one before that, and both), by a softmax over classes; within
+its class, a word has its smoothed relative frequency.  Classes group words by
+their endings.
+
+Every context keeps weights of its own for the classes that followed it, so what
+is learned grows with the corpus.  Word counts and weights are tables, joined to
+the texts by shuffle, never broadcast.  To keep that cheap, texts are first packed
+into blocks that list each of their distinct words once, and weights into parts
+by ranges of their keys.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,20 @@ from breakshot.llm.shared import by_size, saved
 from breakshot.llm.words import words
 
 CLASSES = 32
-BUCKETS = 4096
 SMOOTHING = 0.1
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 8 << 20
 CHUNK_TOKENS = 1 << 17
-# Odd multipliers that spread word hashes over feature buckets: one word back, two back, both.
+# A block's texts are scored in so many shares, to hold fewer weights at a time.
+SHARES = 6
+# Parts of the weights table: at least so many, and more once one would learn from more tokens than this.
+PARTS, PART_TOKENS = 64, 1 << 22
+# Odd multipliers that tell the kinds of context apart: one word back, two back, both.
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 BLOCK = "block long, ids array<long>, held_out array<boolean>, sizes array<int>, tokens binary, words array<long>, classes array<tinyint>, uses array<int>"
+ASKED = "block long, share int, part int, start int, contexts binary"
+ANSWERED = "block long, share int, cells binary, weights binary"
+GRADIENT = "part int, features binary, seen binary, expected binary"
+STEPS = "part int, features binary, steps binary"
 
 
 def pack(docs: DataFrame, held_out: str) -> DataFrame:
@@ -62,35 +70,12 @@ def pack(docs: DataFrame, held_out: str) -> DataFrame:
     return docs.mapInArrow(run, BLOCK)
 
 
-@dataclass
-class Weights:
-    """Scores of each class by feature bucket, one table per feature, and without any feature."""
-
-    features: np.ndarray
-    bias: np.ndarray
-
-    @classmethod
-    def empty(cls) -> Weights:
-        return cls(np.zeros((len(MIXERS), BUCKETS, CLASSES), np.float32), np.zeros(CLASSES, np.float32))
-
-    def probabilities(self, buckets: np.ndarray) -> np.ndarray:
-        """Class probabilities (tokens x classes) for the feature buckets (features x tokens)."""
-        total = self.features[0][buckets[0]]
-        for table, places in zip(self.features[1:], buckets[1:], strict=True):
-            total += table[places]
-        total += self.bias
-        np.exp(total, out=total)
-        total /= total.sum(1, keepdims=True)
-        return total
-
-
-def context(tokens: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """The feature buckets (features x tokens) of each token: hashes of the words before it in its text."""
+def contexts(tokens: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Keys (kinds x tokens) of the words before each token in its text: 59-bit hashes, above 5 bits left free for a class."""
     nth = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     own = hashes.view(np.uint64)[tokens]
     one, two = (np.where(nth >= back, np.roll(own, back), np.uint64(back)) for back in (1, 2))
-    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
-    return np.stack([(one * MIXERS[0]) >> shift, (two * MIXERS[1]) >> shift, ((one * MIXERS[0] ^ two) * MIXERS[2]) >> shift]).astype(np.uint16)
+    return np.stack([one * MIXERS[0], two * MIXERS[1], (one * MIXERS[0] ^ two) * MIXERS[2]]) & ~np.uint64(CLASSES - 1)
 
 
 def values(block: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
@@ -104,62 +89,150 @@ def opened(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np
     return tokens, *(values(block, c).astype(np.int64) for c in ("sizes", "words", "classes"))
 
 
-def class_counts(blocks: DataFrame, weights: Weights, turn: int, turns: int) -> tuple[np.ndarray, np.ndarray]:
-    """How often each class followed each feature in this turn's texts, and how often ``weights`` expected it to.
+def arrays(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
+    """The binary values of ``column`` as arrays of numbers."""
+    return [np.frombuffer(v.as_buffer(), kind) for v in table.column(column)]
 
-    The difference is the gradient of the log-likelihood.  Tasks add up their own
-    texts; the sums of all tasks meet by slices of the table.
-    """
-    shape = (2, len(MIXERS) * BUCKETS + 1, CLASSES)
+
+def record(schema: str, columns: list) -> pa.RecordBatch:
+    """Rows of ``schema`` from lists of numbers and arrays; arrays become binary values."""
+    types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
+    fields = [f.split() for f in schema.split(", ")]
+    return pa.RecordBatch.from_arrays(
+        [pa.array([v.tobytes() for v in c] if t == "binary" else c, types[t]) for c, (_, t) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
+
+
+def cuts(keys: np.ndarray, parts: int) -> np.ndarray:
+    """Where each part of the key range begins and ends in sorted ``keys``."""
+    bounds = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+    return np.append(np.searchsorted(keys, bounds), len(keys))
+
+
+def added(features: np.ndarray, *numbers: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct features in order, and the sums of their ``numbers``."""
+    if not len(features):
+        return features, *numbers
+    order = np.argsort(features, kind="stable")
+    features = features[order]
+    first = np.flatnonzero(np.append(True, features[1:] != features[:-1]))
+    return features[first], *(np.add.reduceat(x[order], first) for x in numbers)
+
+
+def learning_texts(blocks: DataFrame, turn: int, turns: int) -> DataFrame:
+    """The blocks with only those texts that this turn learns from."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(shape)
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             tokens, sizes, hashes, classes = opened(row)
-            buckets = context(tokens, hashes, sizes)
             texts = (np.arange(len(sizes)) % turns == turn) & ~values(row, "held_out").astype(bool)
-            chosen = np.flatnonzero(np.repeat(texts, sizes))
-            for some in np.array_split(chosen, len(chosen) // CHUNK_TOKENS + 1):
-                places, actual = buckets[:, some], classes[tokens[some]]
-                expected = weights.probabilities(places)
-                sums[0, -1] += np.bincount(actual, minlength=CLASSES)
-                sums[1, -1] += expected.sum(0)
-                for k, column in enumerate(places):
-                    table = slice(k * BUCKETS, (k + 1) * BUCKETS)
-                    sums[0, table] += np.bincount(column * np.int64(CLASSES) + actual, minlength=BUCKETS * CLASSES).reshape(BUCKETS, CLASSES)
-                    order = np.argsort(column, kind="stable")
-                    present, first = np.unique(column[order], return_index=True)
-                    if len(first):
-                        sums[1, k * BUCKETS + present.astype(np.int64)] += np.add.reduceat(expected[order], first, axis=0)
-        slices = np.array_split(sums.astype(np.float32), 16, axis=1)
-        yield pa.RecordBatch.from_arrays([pa.array(range(16), pa.int32()), pa.array([s.tobytes() for s in slices], pa.binary())], names=["slice", "sums"])
-
-    def add(key: tuple, table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(v.as_buffer(), np.float32).astype(np.float64) for v in table.column("sums"))
-        return pa.table({"slice": pa.array([key[0].as_py()], pa.int32()), "sums": pa.array([total.astype(np.float32).tobytes()], pa.binary())})
-
-    schema = "slice int, sums binary"
-    rows = blocks.select("held_out", "sizes", "tokens", "words", "classes").mapInArrow(run, schema).groupBy("slice").applyInArrow(add, schema).collect()
-    if not rows:
-        return np.zeros(shape[1:]), np.zeros(shape[1:])
-    parts = [np.frombuffer(r.sums, np.float32).reshape(2, -1, CLASSES) for r in sorted(rows, key=lambda r: r.slice)]
-    seen, expected = np.concatenate(parts, axis=1)
-    return seen, expected
-
-
-def train(blocks: DataFrame, turns: int) -> Weights:
-    """Fit the class weights in ``turns`` distributed updates, each on its own share of the texts.
-
-    Each weight moves by its gradient relative to the count that was expected, on
-    a log scale, which needs no learning rate: common features don't overshoot and
-    rare ones, held back by ``prior``, don't run away.
+            if texts.any():
+                used, tokens = np.unique(tokens[np.repeat(texts, sizes)], return_inverse=True)
+                columns = (sizes[texts], pa.int32()), (hashes[used], pa.int64()), (classes[used], pa.int8())
+                lists = [pa.array([v.astype(t.to_pandas_dtype())], pa.list_(t)) for v, t in columns]
+                packed = pa.array([zstandard.compress(tokens.astype(np.uint32).tobytes(), 1)], pa.binary())
+                yield pa.RecordBatch.from_arrays([row.column("block"), lists[0], packed, *lists[1:]], names=["block", "sizes", "tokens", "words", "classes"])
+
+    schema = "block long, sizes array<int>, tokens binary, words array<long>, classes array<tinyint>"
+    return blocks.select("block", "held_out", "sizes", "tokens", "words", "classes").mapInArrow(run, schema)
+
+
+def weights_of(blocks: DataFrame, steps: DataFrame, parts: int, shares: int = 1) -> DataFrame:
+    """The weights of all contexts in ``blocks``, each block's texts dealt into ``shares``.
+
+    A weight is the sum of its ``steps``.  It comes with its cell in a table of the
+    share's distinct contexts, in order, by classes.
     """
-    weights, prior = Weights.empty(), 5.0
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+            tokens, sizes, hashes, _ = opened(row)
+            keys, block = contexts(tokens, hashes, sizes), row.column("block")[0].as_py()
+            for share in range(shares):
+                distinct = np.unique(keys[:, np.repeat(np.arange(len(sizes)) % shares == share, sizes)])
+                ends = cuts(distinct, parts)
+                full = np.flatnonzero(np.diff(ends))
+                yield record(ASKED, [[block] * len(full), [share] * len(full), full, ends[full], [distinct[ends[i] : ends[i + 1]] for i in full]])
+
+    def answer(asked: pa.Table, learnt: pa.Table) -> pa.Table:
+        cells, found = [], []
+        if asked.num_rows and learnt.num_rows:
+            features, weights = added(*(np.concatenate(arrays(learnt, c, t)) for c, t in (("features", np.uint64), ("steps", np.float32))))
+            for start, wanted in zip(asked.column("start").to_pylist(), arrays(asked, "contexts", np.uint64), strict=True):
+                low = np.searchsorted(features, wanted)
+                sizes = np.searchsorted(features, wanted | np.uint64(CLASSES - 1), "right") - low
+                at = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+                cells.append((np.repeat(np.arange(start, start + len(wanted)), sizes) * CLASSES + (features[at] & np.uint64(CLASSES - 1)).astype(np.int64)).astype(np.uint32))
+                found.append(weights[at])
+        rows = len(cells)
+        return pa.Table.from_batches([record(ANSWERED, [asked.column("block").to_pylist()[:rows], asked.column("share").to_pylist()[:rows], cells, found])])
+
+    asked = blocks.select("block", "sizes", "tokens", "words", "classes").mapInArrow(ask, ASKED)
+    return asked.groupBy("part").cogroup(steps.groupBy("part")).applyInArrow(answer, ANSWERED)
+
+
+def filled(answers: pa.Table, contexts: int) -> np.ndarray:
+    """Weights (contexts x classes) of one share of a block; those never learned are 0."""
+    table = np.zeros((contexts, CLASSES), np.float32)
+    for cells, weights in zip(arrays(answers, "cells", np.uint32), arrays(answers, "weights", np.float32), strict=True):
+        table.ravel()[cells] = weights
+    return table
+
+
+def probabilities(table: np.ndarray, places: np.ndarray, bias: np.ndarray) -> np.ndarray:
+    """Class probabilities (tokens x classes) for tokens whose contexts lie at ``places`` (kinds x tokens) of ``table``."""
+    total = table[places[0]]
+    for column in places[1:]:
+        total += table[column]
+    total += bias
+    np.exp(total, out=total)
+    total /= total.sum(1, keepdims=True)
+    return total
+
+
+def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFrame:
+    """Fit the weights of all contexts in ``turns`` distributed updates, each on its own share of the texts.
+
+    Returns the steps of all updates.  The gradient of the log-likelihood compares
+    how often a class followed a context with how often the weights expected it to.
+    Each weight moves by the ratio of both, on a log scale, which needs no learning
+    rate: common contexts don't overshoot and rare ones, held back by ``prior``,
+    don't run away.
+    """
+    prior = 5.0
+
+    def compare(block: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens, sizes, hashes, classes = opened(block)
+        distinct, places = np.unique(contexts(tokens, hashes, sizes), return_inverse=True)
+        places, actual = places.reshape(len(MIXERS), -1), classes[tokens]
+        table = filled(answers, len(distinct))
+        seen = np.bincount((places * CLASSES + actual).ravel(), minlength=table.size).astype(np.float32)
+        expected = np.zeros_like(table)
+        for start in range(0, len(tokens), CHUNK_TOKENS):
+            some = places[:, start : start + CHUNK_TOKENS]
+            p = probabilities(table, some, bias)
+            for column in some:
+                order = np.argsort(column)
+                present, first = np.unique(column[order], return_index=True)
+                expected[present] += np.add.reduceat(p[order], first, axis=0)
+        cells = np.flatnonzero((seen > 0) | (table.ravel() != 0))
+        features = distinct[cells // CLASSES] | (cells % CLASSES).astype(np.uint64)
+        ends = cuts(features, parts)
+        full = np.flatnonzero(np.diff(ends))
+        pieces = [[x[ends[i] : ends[i + 1]] for i in full] for x in (features, seen[cells], expected.ravel()[cells])]
+        return pa.Table.from_batches([record(GRADIENT, [full, *pieces])])
+
+    def step(key: tuple, rows: pa.Table) -> pa.Table:
+        features, seen, expected = added(*(np.concatenate(arrays(rows, c, t)) for c, t in (("features", np.uint64), ("seen", np.float32), ("expected", np.float32))))
+        moved = (np.log((seen + prior) / (expected + prior)) / 2).astype(np.float32)
+        return pa.Table.from_batches([record(STEPS, [[key[0].as_py()], [features], [moved]])])
+
+    steps = blocks.sparkSession.createDataFrame([], STEPS)
     for turn in range(turns):
-        seen, expected = class_counts(blocks, weights, turn, turns)
-        step = (np.log((seen + prior) / (expected + prior)) / 2).astype(np.float32)
-        weights = Weights(weights.features + step[:-1].reshape(weights.features.shape), weights.bias + step[-1])
-    return weights
+        texts = learning_texts(blocks, turn, turns)
+        answers = weights_of(texts, steps, parts) if turn else blocks.sparkSession.createDataFrame([], ANSWERED)
+        gradient = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(compare, GRADIENT)
+        steps = steps.union(saved(gradient.groupBy("part").applyInArrow(step, STEPS)))
+    return steps
 
 
 def score(
@@ -183,19 +256,27 @@ def score(
     of_class = np.zeros((2, CLASSES))
     for row in totals:
         of_class[:, row["class"]] = row.c, row.v
-    (n, v), weights = of_class.sum(1), train(blocks, turns)
+    n, v = of_class.sum(1)
+    bias = np.log((of_class[0] + SMOOTHING) / (n + SMOOTHING * CLASSES)).astype(np.float32)
+    parts = max(PARTS, int(n) // PART_TOKENS)
+    steps = train(blocks, bias, parts, turns)
 
     def rate(left: pa.Table, right: pa.Table) -> pa.Table:
         tokens, sizes, hashes, classes = opened(left)
+        counted, answers = right.filter(pa.compute.is_valid(right["nth"])), right.filter(pa.compute.is_valid(right["share"]))
         c = np.zeros(len(hashes))
-        c[right.column("nth").to_numpy()] = right.column("c").to_numpy()
+        c[counted.column("nth").to_numpy()] = counted.column("c").to_numpy()
         base = np.log10((c + SMOOTHING) / (n + SMOOTHING * (v + 1)))
         inside = np.log10((c + SMOOTHING) / (of_class[0] + SMOOTHING * (of_class[1] + 1))[classes])
-        buckets, of_tokens = context(tokens, hashes, sizes), np.empty(len(tokens))
-        for start in range(0, len(tokens), CHUNK_TOKENS):
-            some = slice(start, start + CHUNK_TOKENS)
-            p = weights.probabilities(buckets[:, some])
-            of_tokens[some] = np.log10(p[np.arange(len(p)), classes[tokens[some]]]) + inside[tokens[some]]
+        keys, of_tokens = contexts(tokens, hashes, sizes), inside[tokens]
+        for share in range(SHARES):
+            chosen = np.flatnonzero(np.repeat(np.arange(len(sizes)) % SHARES == share, sizes))
+            distinct, places = np.unique(keys[:, chosen], return_inverse=True)
+            places, table = places.reshape(len(keys), -1), filled(answers.filter(pa.compute.equal(answers["share"], share)), len(distinct))
+            for start in range(0, len(chosen), CHUNK_TOKENS):
+                some = chosen[start : start + CHUNK_TOKENS]
+                p = probabilities(table, places[:, start : start + CHUNK_TOKENS], bias)
+                of_tokens[some] += np.log10(p[np.arange(len(p)), classes[tokens[some]]])
         starts = np.cumsum(sizes) - sizes
         sums = [np.add.reduceat(x, starts) for x in ((c > 0)[tokens].astype(np.int64), base[tokens], of_tokens)]
         ids = pa.concat_arrays(left.column("ids").chunks).flatten()
@@ -205,4 +286,6 @@ def score(
     result = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     looked_up = listed.select("block", "nth", "words").join(counts, F.col("words") == F.col("word")).select(F.col("block").alias("of_block"), "nth", "c")
     texts = blocks.select("block", "ids", "held_out", "sizes", "tokens", "words", "classes")
-    return texts.groupBy("block").cogroup(looked_up.groupBy("of_block")).applyInArrow(rate, f"`{id_col}` long, {result}")
+    answers = weights_of(blocks, steps, parts, SHARES).withColumnRenamed("block", "of_block")
+    known = looked_up.unionByName(answers, allowMissingColumns=True)
+    return texts.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(rate, f"`{id_col}` long, {result}")

@@ -135,6 +135,16 @@ def test_base_scores_are_smoothed_frequencies(docs):
         assert (r.n_tokens, r.train_tokens) == (len(tokens[r.doc_id]), total) and r.base_score == pytest.approx(want)
 
 
+def test_every_context_keeps_weights_of_its_own(spark):
+    """Made-up pairs: each of 20,000 first words has one word that follows it."""
+    rng = random.Random(5)
+    pairs = [f"w{i} {rng.choice('abcdefgh')}{rng.choice('klmnopqr')}" for i in range(20_000)] * 15
+    rng.shuffle(pairs)
+    texts = spark.createDataFrame([(i, " ".join(pairs[i * 1000 : i * 1000 + 1000])) for i in range(300)], "doc_id long, text string")
+    held = language_model.score(texts).filter("held_out").agg(F.sum("score") - F.sum("base_score"), F.sum("n_tokens")).first()
+    assert held[0] / held[1] > 0.22
+
+
 def test_nearest_vectors_reach_the_promised_recall(spark):
     rng = np.random.default_rng(3)
     vectors = rng.normal(size=(600, 16)).astype(np.float32)
