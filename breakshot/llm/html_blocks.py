@@ -11,6 +11,8 @@ from html.parser import HTMLParser
 import numpy as np
 
 HIDDEN = {"head", "title", "script", "style", "template", "noscript", "svg", "iframe", "object", "canvas"}
+# Elements that can stand in a head; any other one begins the body, even if the head was never closed.
+HEAD_PARTS = {"html", "head", "title", "base", "basefont", "bgsound", "link", "meta", "script", "style", "template", "noscript", "noframes"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
@@ -66,7 +68,14 @@ class Blocks(HTMLParser):
             if kind in self.depth:
                 self.depth[kind] += by
 
+    def end_head(self) -> None:
+        """Close a head that is the innermost open element."""
+        while self.open and self.open[-1][0] == "head":
+            self.leave(len(self.open) - 1)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_PARTS:
+            self.end_head()
         if tag in INLINE:
             if tag == "br":
                 self.parts.append(" ")
@@ -96,6 +105,8 @@ class Blocks(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self.end_head()
         if not self.depth["hidden"]:
             self.parts.append(data)
             if self.depth["a"]:

@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from breakshot.llm import bpe, html_text, jobs, language_model, mixing, neighbours, quality_classifier, quality_rules, simhash, token_files, tool_calls
+from breakshot.llm import bpe, html_blocks, html_text, jobs, language_model, mixing, neighbours, quality_classifier, quality_rules, simhash, token_files, tool_calls
 from breakshot.llm.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -170,6 +170,13 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     assert texts[1] == "A & B\nFirst part of the text.\nSecond part of it." and texts[2] == texts[3] == ""
 
 
+@pytest.mark.parametrize("start", ["<body>", "", "<div>"])
+def test_a_head_without_end_tag_hides_no_text(start):
+    page = f"<html><head><title>T</title><noscript><p>no</p></noscript><style>p {{}}</style>\n{start}<article><p>First part.</p></article>"
+    assert [b.text for b in html_blocks.Blocks(page).found] == ["First part."]
+    assert [b.text for b in html_blocks.Blocks("<head><title>T</title>Bare text<p>and more").found] == ["Bare text", "and more"]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     tools = {"add": {"a": tool_calls.Parameter("integer"), "b": tool_calls.Parameter("number", required=False)}}
     chain = [(1, i, f"c{i}", "add", f'{{"b": 1.5, "a": {i}}}', f"c{i - 1}" if i else None) for i in range(20)]
