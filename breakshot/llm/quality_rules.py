@@ -85,7 +85,8 @@ def judge(
     docs: DataFrame,
     min_words: int = 50,
     max_repeated: float = 0.5,
-    guard_words: int = 150,
+    guard_words: int = 50,
+    settled_words: int = 150,
     max_char_distance: float = 0.25,
     max_word_distance: float = 0.26,
     id_col: str = "doc_id",
@@ -97,7 +98,9 @@ def judge(
     A text fails the base rules with fewer than ``min_words`` words, or if more
     than ``max_repeated`` of them lie in 3-word windows that occur again.  Others
     are compared with all texts of their language once they have ``guard_words``
-    words; shorter histograms say too little.  A null text has no words; a null
+    words.  Word histograms of short texts differ by chance, so their limit is
+    higher below ``settled_words`` words and falls to ``max_word_distance`` there,
+    by the fifth root of the length.  A null text has no words; a null
     language is a language of its own; repeated rows are judged one by one; an
     empty table gives an empty result.  Only the named columns are read.
     """
@@ -105,6 +108,8 @@ def judge(
     bins = {"char_counts": 4, "word_counts": len(COMMON_WORDS) + 1}
     sums = [F.array(*[F.sum(F.col(c)[i]) for i in range(n)]).alias(c) for c, n in bins.items()]
     languages = lookup(counts.groupBy("lang").agg(*sums).select(F.struct("lang", *bins).alias("all")))
+    shortness = F.greatest(F.lit(1.0), settled_words / F.greatest("n_words", F.lit(1)))
+    max_words_apart = max_word_distance * F.pow(shortness, F.lit(0.2))
     base_failed = (F.col("n_words") < min_words) | (F.col("n_repeat_words") > max_repeated * F.col("n_words"))
     return (
         counts.join(languages, F.col("lang").eqNullSafe(F.col("all.lang")))
@@ -112,7 +117,7 @@ def judge(
         .withColumn("word_distance", divergence(F.col("word_counts"), F.col("all.word_counts")))
         .withColumn("base_failed", base_failed)
         .withColumn("unlike", (F.col("n_words") >= guard_words) & (
-            (F.coalesce("char_distance", F.lit(0.0)) > max_char_distance) | (F.coalesce("word_distance", F.lit(0.0)) > max_word_distance)))
+            (F.coalesce("char_distance", F.lit(0.0)) > max_char_distance) | (F.coalesce("word_distance", F.lit(0.0)) > max_words_apart)))
         .select(
             id_col, "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
             (~F.col("base_failed") & ~F.col("unlike")).alias("kept"), "char_distance", "word_distance",

@@ -95,6 +95,16 @@ def test_quality_counts_equal_plain_python(docs):
         assert r.base_failed == (len(words) < 50 or 2 * len(repeated) > len(words))
 
 
+def test_short_texts_unlike_their_language_are_rejected(spark):
+    """Made-up language; the last two texts are deliberately junk: symbols, and a list without function words."""
+    rng = random.Random(4)
+    rare = ["".join(rng.choices("aeioustrnl", k=6)) for _ in range(2000)]
+    texts = [" ".join(rng.choice(["the", "of", "and", "to", "in"]) if rng.random() < 0.4 else rng.choice(rare) for _ in range(n)) for n in [300] * 50 + [60, 90, 120]]
+    texts += [" ".join("".join(rng.choices("#*$%&|<>", k=5)) + rng.choice(["", " the"]) for _ in range(60)), " ".join(rng.sample(rare, 120))]
+    rows = quality_rules.judge(spark.createDataFrame([(i, t, "xx") for i, t in enumerate(texts)], "doc_id long, text string, lang string")).collect()
+    assert not any(r.base_failed for r in rows) and {r.doc_id for r in rows if not r.kept} == {53, 54}
+
+
 def test_classifier_keeps_good_documents_it_never_saw(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     table, labels = jobs.table(spark, folder, "documents"), jobs.table(spark, folder, "labels")
