@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from breakshot.llm.mixing import BLANK
-from breakshot.llm.shared import lookup, saved, without
+from breakshot.llm.shared import lookup, numbered, saved, without
 
 # Function words of English, German, French and Spanish, compared as written in lower case.
 COMMON_WORDS = (
@@ -125,6 +125,8 @@ def judge(
     )
 
 
-def passing(docs: DataFrame, id_col: str = "doc_id", **options: object) -> DataFrame:
-    """The rows of ``docs`` that ``judge`` keeps; a row without an id stays, as its verdict can't be found again."""
-    return without(docs, judge(docs, id_col=id_col, **options).filter("not kept"), id_col)
+def passing(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", **options: object) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps, each by its own verdict, whatever its id."""
+    rows = numbered(docs)
+    texts = rows.select("row_key", F.col("row")[text_col].alias("text"), F.col("row")[lang_col].alias("lang"))
+    return without(rows, judge(texts, id_col="row_key", **options).filter("not kept"))

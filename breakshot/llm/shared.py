@@ -29,10 +29,14 @@ def lookup(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
-def without(docs: DataFrame, rejected: DataFrame, id_col: str) -> DataFrame:
-    """The rows of ``docs`` whose id is not among ``rejected``; rows with a null id stay."""
-    ids = rejected.select(F.col(id_col).alias("rejected_id")).distinct()
-    return docs.join(ids, F.col(id_col) == F.col("rejected_id"), "left_anti")
+def numbered(docs: DataFrame) -> DataFrame:
+    """``(row_key, row)``: every row of ``docs`` with a number of its own, saved so that the numbers never change."""
+    return saved(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")))
+
+
+def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents of ``numbered`` rows whose ``row_key`` is not among ``rejected(row_key)``."""
+    return rows.join(rejected.select("row_key"), "row_key", "left_anti").select("row.*")
 
 
 def by_size(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:

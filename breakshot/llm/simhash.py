@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from breakshot.llm.components import connected_components
-from breakshot.llm.shared import saved, without
+from breakshot.llm.shared import numbered, saved, without
 
 BITS = 64
 SHINGLE_SEED = 42
@@ -145,9 +145,12 @@ def near_duplicate_groups(
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The rows of ``docs`` whose id names their near-duplicate group; rows without an id stay."""
-    groups = near_duplicate_groups(docs, shingle, max_bits, id_col, text_col)
-    return without(docs, groups.filter(F.col(id_col) != F.col("component_id")), id_col)
+    """One row of each near-duplicate group: that with the smallest id, or any one of several such rows; null ids come last."""
+    rows = numbered(docs)
+    own_id = F.col("row")[id_col]
+    keyed = rows.select(F.struct(own_id.isNull().alias("unnamed"), own_id.alias("id"), "row_key").alias("key"), F.col("row")[text_col].alias("text"))
+    groups = near_duplicate_groups(keyed, shingle, max_bits, "key", "text")
+    return without(rows, groups.filter("key.row_key <> component_id.row_key").select("key.row_key"))
 
 
 def _signed(mask: int) -> int:

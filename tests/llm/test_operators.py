@@ -58,6 +58,17 @@ def test_near_duplicate_groups_equal_brute_force(docs):
     assert simhash.one_of_each_group(docs).count() == len(first)
 
 
+def test_rows_are_removed_one_by_one_whatever_their_ids(spark):
+    """Made-up rows: repeated ones, null ids, and different texts under one id."""
+    a, b, c = (" ".join(f"{x}{i}" for i in range(60)) for x in "abc")
+    rows = [(1, a, "xx"), (2, a, "xx"), (2, b, "xx"), (2, b, "xx"), (None, c, "xx"), (None, c, "xx"), (2, "short", "xx"), (None, "brief", "xx")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    good = quality_rules.passing(docs)
+    assert good.columns == docs.columns and good.count() == 6
+    kept = simhash.one_of_each_group(good).collect()
+    assert len(kept) == 3 and {(r.doc_id, r.text) for r in kept} == {(1, a), (2, b), (None, c)}
+
+
 @pytest.mark.parametrize("bits", [2, 3, 4])
 def test_crowded_lookups_link_the_same_fingerprints(spark, bits):
     rng = random.Random(bits)
