@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breakshot.llm import bpe, html_text, language_model, mixing, neighbours, quality_classifier, quality_rules, simhash, token_files
+from breakshot.llm import bpe, fill_in_middle, filter_audit, html_text, language_model, mixing, neighbours, quality_classifier, quality_rules, simhash, token_files
 from breakshot.session import fresh_dir
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -69,3 +69,13 @@ def token_offsets(spark: SparkSession, sf_dir: str) -> DataFrame:
 def text_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The probability of every document under a model that never saw a tenth of them."""
     return language_model.score(table(spark, sf_dir, "documents"), held_out="crc32(cast(doc_id as string)) % 10 = 0")
+
+
+def middles_moved(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Half of all documents turned into fill-in-the-middle texts, as digests."""
+    return fill_in_middle.digests(fill_in_middle.fill_in_middle(table(spark, sf_dir, "documents")))
+
+
+def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What five document filters remove in every order, per source."""
+    return filter_audit.audit(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))

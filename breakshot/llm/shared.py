@@ -7,6 +7,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from breakshot.session import work_dir
 
@@ -39,6 +40,11 @@ def without(rows: DataFrame, rejected: DataFrame) -> DataFrame:
     return rows.join(rejected.select("row_key"), "row_key", "left_anti").select("row.*")
 
 
+def long_struct(names: list[str]) -> T.StructType:
+    """The type of a struct of whole numbers."""
+    return T.StructType([T.StructField(name, T.LongType()) for name in names])
+
+
 def by_size(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = BATCH_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches so that ``column`` holds about ``max_bytes`` at most in each (a single longer value stays whole)."""
     for batch in batches:
