@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from breakshot.llm import bpe, fill_in_middle, filter_audit, html_text, language_model, mixing, neighbours, quality_classifier, quality_rules, simhash, token_files
+from breakshot.llm import bpe, fill_in_middle, filter_audit, html_text, language_model, mixing, neighbours, quality_classifier, quality_rules, simhash, token_files, toxicity
 from breakshot.session import fresh_dir
 
 BYTE_VOCABULARY, WORD_VOCABULARY = "byte_bpe_50k.json", "word_bpe_49k.json"
@@ -79,3 +79,8 @@ def middles_moved(spark: SparkSession, sf_dir: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What five document filters remove in every order, per source."""
     return filter_audit.audit(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely every document is toxic, learned without a quarter of the labels."""
+    return toxicity.score(table(spark, sf_dir, "documents"), table(spark, sf_dir, "labels"))

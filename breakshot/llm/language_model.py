@@ -1,12 +1,12 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-The model predicts the class of the next word from the words before it (the
-previous one, the one before that, and both), by a softmax over classes; within
-its class, a word has its smoothed relative frequency.  Classes group words by
-their endings.
+The model predicts the class of the next word from the two words before it (the
+previous one, and, skipping it, the one before that), by a softmax over classes;
+within its class, a word has its smoothed relative frequency.  Classes group words
+by their endings.
 
 Every context keeps weights of its own for the classes that followed it, so what
-is learned grows with the corpus.  Word counts and weights are tables, joined to
+is learned grows with the corpus.  Weights too small to matter are left out.  Word counts and weights are tables, joined to
 the texts by shuffle, never broadcast.  To keep that cheap, texts are first packed
 into blocks that list each of their distinct words once, and weights into parts
 by ranges of their keys.
@@ -29,17 +29,17 @@ from breakshot.llm.words import words
 
 CLASSES = 32
 SMOOTHING = 0.1
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 CHUNK_TOKENS = 1 << 17
-# A block's texts are scored in so many shares, to hold fewer weights at a time.
-SHARES = 6
 # Parts of the weights table: at least so many, and more once one would learn from more tokens than this.
 PARTS, PART_TOKENS = 64, 1 << 22
-# Odd multipliers that tell the kinds of context apart: one word back, two back, both.
-MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+# Odd multipliers that tell the kinds of context apart: one word back, two back.
+MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+# Context keys have so many bits, above those of a class.
+KEY_BITS = 48
 BLOCK = "block long, ids array<long>, held_out array<boolean>, sizes array<int>, tokens binary, words array<long>, classes array<tinyint>, uses array<int>"
-ASKED = "block long, share int, part int, start int, contexts binary"
-ANSWERED = "block long, share int, cells binary, weights binary"
+ASKED = "block long, part int, start int, contexts binary"
+ANSWERED = "of_block long, cells binary, weights binary"
 GRADIENT = "part int, features binary, seen binary, expected binary"
 STEPS = "part int, features binary, steps binary"
 
@@ -71,11 +71,11 @@ def pack(docs: DataFrame, held_out: str) -> DataFrame:
 
 
 def contexts(tokens: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Keys (kinds x tokens) of the words before each token in its text: 59-bit hashes, above 5 bits left free for a class."""
+    """Keys (kinds x tokens) of the words before each token in its text: hashes, above 5 bits left free for a class."""
     nth = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     own = hashes.view(np.uint64)[tokens]
     one, two = (np.where(nth >= back, np.roll(own, back), np.uint64(back)) for back in (1, 2))
-    return np.stack([one * MIXERS[0], two * MIXERS[1], (one * MIXERS[0] ^ two) * MIXERS[2]]) & ~np.uint64(CLASSES - 1)
+    return np.stack([one * MIXERS[0], two * MIXERS[1]]) >> np.uint64(64 - KEY_BITS) & ~np.uint64(CLASSES - 1)
 
 
 def values(block: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
@@ -89,9 +89,25 @@ def opened(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np
     return tokens, *(values(block, c).astype(np.int64) for c in ("sizes", "words", "classes"))
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """An array in little room: whole numbers, which must be in order, as differences, others with 8 significant bits; each byte of all numbers together."""
+    if numbers.dtype.kind == "u":
+        numbers = np.diff(numbers, prepend=numbers.dtype.type(0))
+    else:
+        numbers = ((numbers.view(np.uint32) + np.uint32(1 << 15)) >> np.uint32(16)).astype(np.uint16)
+    return zstandard.compress(numbers.view(np.uint8).reshape(len(numbers), numbers.itemsize).T.tobytes(), 1)
+
+
+def unpacked(content: bytes, kind: type) -> np.ndarray:
+    """The array that ``packed`` made ``content`` from."""
+    stored = np.dtype(kind if np.dtype(kind).kind == "u" else np.uint16)
+    numbers = np.ascontiguousarray(np.frombuffer(zstandard.decompress(content), np.uint8).reshape(stored.itemsize, -1).T).view(stored).ravel()
+    return np.cumsum(numbers, dtype=kind) if stored == kind else (numbers.astype(np.uint32) << np.uint32(16)).view(kind)
+
+
 def arrays(table: pa.Table, column: str, kind: type) -> list[np.ndarray]:
     """The binary values of ``column`` as arrays of numbers."""
-    return [np.frombuffer(v.as_buffer(), kind) for v in table.column(column)]
+    return [unpacked(v.as_buffer(), kind) for v in table.column(column)]
 
 
 def record(schema: str, columns: list) -> pa.RecordBatch:
@@ -99,12 +115,12 @@ def record(schema: str, columns: list) -> pa.RecordBatch:
     types = {"int": pa.int32(), "long": pa.int64(), "binary": pa.binary()}
     fields = [f.split() for f in schema.split(", ")]
     return pa.RecordBatch.from_arrays(
-        [pa.array([v.tobytes() for v in c] if t == "binary" else c, types[t]) for c, (_, t) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
+        [pa.array([packed(v) for v in c] if t == "binary" else c, types[t]) for c, (_, t) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
 
 
 def cuts(keys: np.ndarray, parts: int) -> np.ndarray:
     """Where each part of the key range begins and ends in sorted ``keys``."""
-    bounds = np.array([(i << 64) // parts for i in range(parts)], np.uint64)
+    bounds = np.array([(i << KEY_BITS) // parts for i in range(parts)], np.uint64)
     return np.append(np.searchsorted(keys, bounds), len(keys))
 
 
@@ -136,22 +152,20 @@ def learning_texts(blocks: DataFrame, turn: int, turns: int) -> DataFrame:
     return blocks.select("block", "held_out", "sizes", "tokens", "words", "classes").mapInArrow(run, schema)
 
 
-def weights_of(blocks: DataFrame, steps: DataFrame, parts: int, shares: int = 1) -> DataFrame:
-    """The weights of all contexts in ``blocks``, each block's texts dealt into ``shares``.
+def weights_of(blocks: DataFrame, steps: DataFrame, parts: int) -> DataFrame:
+    """The weights of all contexts in ``blocks``.
 
     A weight is the sum of its ``steps``.  It comes with its cell in a table of the
-    share's distinct contexts, in order, by classes.
+    block's distinct contexts, in order, by classes.
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
             tokens, sizes, hashes, _ = opened(row)
-            keys, block = contexts(tokens, hashes, sizes), row.column("block")[0].as_py()
-            for share in range(shares):
-                distinct = np.unique(keys[:, np.repeat(np.arange(len(sizes)) % shares == share, sizes)])
-                ends = cuts(distinct, parts)
-                full = np.flatnonzero(np.diff(ends))
-                yield record(ASKED, [[block] * len(full), [share] * len(full), full, ends[full], [distinct[ends[i] : ends[i + 1]] for i in full]])
+            distinct = np.unique(contexts(tokens, hashes, sizes))
+            ends = cuts(distinct, parts)
+            full = np.flatnonzero(np.diff(ends))
+            yield record(ASKED, [[row.column("block")[0].as_py()] * len(full), full, ends[full], [distinct[ends[i] : ends[i + 1]] for i in full]])
 
     def answer(asked: pa.Table, learnt: pa.Table) -> pa.Table:
         cells, found = [], []
@@ -163,15 +177,14 @@ def weights_of(blocks: DataFrame, steps: DataFrame, parts: int, shares: int = 1)
                 at = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
                 cells.append((np.repeat(np.arange(start, start + len(wanted)), sizes) * CLASSES + (features[at] & np.uint64(CLASSES - 1)).astype(np.int64)).astype(np.uint32))
                 found.append(weights[at])
-        rows = len(cells)
-        return pa.Table.from_batches([record(ANSWERED, [asked.column("block").to_pylist()[:rows], asked.column("share").to_pylist()[:rows], cells, found])])
+        return pa.Table.from_batches([record(ANSWERED, [asked.column("block").to_pylist()[: len(cells)], cells, found])])
 
     asked = blocks.select("block", "sizes", "tokens", "words", "classes").mapInArrow(ask, ASKED)
     return asked.groupBy("part").cogroup(steps.groupBy("part")).applyInArrow(answer, ANSWERED)
 
 
 def filled(answers: pa.Table, contexts: int) -> np.ndarray:
-    """Weights (contexts x classes) of one share of a block; those never learned are 0."""
+    """Weights (contexts x classes) of a block; those never learned are 0."""
     table = np.zeros((contexts, CLASSES), np.float32)
     for cells, weights in zip(arrays(answers, "cells", np.uint32), arrays(answers, "weights", np.float32), strict=True):
         table.ravel()[cells] = weights
@@ -196,9 +209,10 @@ def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFr
     how often a class followed a context with how often the weights expected it to.
     Each weight moves by the ratio of both, on a log scale, which needs no learning
     rate: common contexts don't overshoot and rare ones, held back by ``prior``,
-    don't run away.
+    don't run away.  A move below ``least`` isn't made: it would change a
+    probability by less than a tenth.
     """
-    prior = 5.0
+    prior, least = 4.0, 0.1
 
     def compare(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, sizes, hashes, classes = opened(block)
@@ -223,20 +237,21 @@ def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFr
 
     def step(key: tuple, rows: pa.Table) -> pa.Table:
         features, seen, expected = added(*(np.concatenate(arrays(rows, c, t)) for c, t in (("features", np.uint64), ("seen", np.float32), ("expected", np.float32))))
-        moved = (np.log((seen + prior) / (expected + prior)) / 2).astype(np.float32)
+        moved = (np.log((seen + prior) / (expected + prior)) / 1.5).astype(np.float32)
+        features, moved = features[np.abs(moved) >= least], moved[np.abs(moved) >= least]
         return pa.Table.from_batches([record(STEPS, [[key[0].as_py()], [features], [moved]])])
 
     steps = blocks.sparkSession.createDataFrame([], STEPS)
     for turn in range(turns):
         texts = learning_texts(blocks, turn, turns)
         answers = weights_of(texts, steps, parts) if turn else blocks.sparkSession.createDataFrame([], ANSWERED)
-        gradient = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(compare, GRADIENT)
+        gradient = texts.groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(compare, GRADIENT)
         steps = steps.union(saved(gradient.groupBy("part").applyInArrow(step, STEPS)))
     return steps
 
 
 def score(
-    docs: DataFrame, held_out: str = "crc32(cast(doc_id as string)) % 10 = 0", turns: int = 6, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, held_out: str = "crc32(cast(doc_id as string)) % 10 = 0", turns: int = 4, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Log10 probabilities of every text of ``docs``, learned from those where ``held_out`` isn't true.
 
@@ -263,20 +278,18 @@ def score(
 
     def rate(left: pa.Table, right: pa.Table) -> pa.Table:
         tokens, sizes, hashes, classes = opened(left)
-        counted, answers = right.filter(pa.compute.is_valid(right["nth"])), right.filter(pa.compute.is_valid(right["share"]))
+        counted, answers = right.filter(pa.compute.is_valid(right["nth"])), right.filter(pa.compute.is_valid(right["cells"]))
         c = np.zeros(len(hashes))
         c[counted.column("nth").to_numpy()] = counted.column("c").to_numpy()
         base = np.log10((c + SMOOTHING) / (n + SMOOTHING * (v + 1)))
         inside = np.log10((c + SMOOTHING) / (of_class[0] + SMOOTHING * (of_class[1] + 1))[classes])
-        keys, of_tokens = contexts(tokens, hashes, sizes), inside[tokens]
-        for share in range(SHARES):
-            chosen = np.flatnonzero(np.repeat(np.arange(len(sizes)) % SHARES == share, sizes))
-            distinct, places = np.unique(keys[:, chosen], return_inverse=True)
-            places, table = places.reshape(len(keys), -1), filled(answers.filter(pa.compute.equal(answers["share"], share)), len(distinct))
-            for start in range(0, len(chosen), CHUNK_TOKENS):
-                some = chosen[start : start + CHUNK_TOKENS]
-                p = probabilities(table, places[:, start : start + CHUNK_TOKENS], bias)
-                of_tokens[some] += np.log10(p[np.arange(len(p)), classes[tokens[some]]])
+        of_tokens = inside[tokens]
+        distinct, places = np.unique(contexts(tokens, hashes, sizes), return_inverse=True)
+        places, table = places.reshape(len(MIXERS), -1), filled(answers, len(distinct))
+        for start in range(0, len(tokens), CHUNK_TOKENS):
+            some = slice(start, start + CHUNK_TOKENS)
+            p = probabilities(table, places[:, some], bias)
+            of_tokens[some] += np.log10(p[np.arange(len(p)), classes[tokens[some]]])
         starts = np.cumsum(sizes) - sizes
         sums = [np.add.reduceat(x, starts) for x in ((c > 0)[tokens].astype(np.int64), base[tokens], of_tokens)]
         ids = pa.concat_arrays(left.column("ids").chunks).flatten()
@@ -286,6 +299,6 @@ def score(
     result = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
     looked_up = listed.select("block", "nth", "words").join(counts, F.col("words") == F.col("word")).select(F.col("block").alias("of_block"), "nth", "c")
     texts = blocks.select("block", "ids", "held_out", "sizes", "tokens", "words", "classes")
-    answers = weights_of(blocks, steps, parts, SHARES).withColumnRenamed("block", "of_block")
+    answers = weights_of(blocks, steps, parts)
     known = looked_up.unionByName(answers, allowMissingColumns=True)
     return texts.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(rate, f"`{id_col}` long, {result}")

@@ -20,6 +20,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -33,41 +34,77 @@ SKIPPABLE = 0x184D2A50
 NEWLINE_FRAME = struct.pack("<II", SKIPPABLE, 1)
 ENTRY = np.dtype([("named", "u1"), ("id", "<i8"), ("start", "<u8"), ("length", "<u8"), ("tokens", "<u4")])
 # Number of documents, number of the part file, mark.
-FOOTER = "<QI8s"
+FOOTER = "<QQ8s"
 FOOTER_SIZE = struct.calcsize(FOOTER)
 MARK = b"TOKSEEK\n"
-KNOWN_WORDS = 500_000
+FILE_DOCS = 20_000
+# A worker remembers the tokens of so many parts of words, and gives the tokenizer so many joined ones per call.
+KNOWN_PARTS, JOINED, CALL = 300_000, 256, 32
+# Marks that end many words, and the letters after which they are tokens of their own.
+TRAILING, LETTER = ".,;:!?", r"[a-z0-9\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}]$"
+GAP = "\x01"
 
 
 class WordTokens:
-    """Token ids by word, for tokenizers that never join text across white space."""
+    """Token ids by word, for tokenizers that never join text across white space.
+
+    Where the tokenizer also keeps letters and marks apart and ignores case, words
+    are looked up in lower case and without the marks that end them, so far fewer
+    differ.  New ones are encoded many at a time, with a gap character between
+    them that has a token of its own.
+    """
 
     def __init__(self, path: str) -> None:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        alone = {t: self.ids([t])[0] for t in ("a", "A", ".", "a.", GAP)}
+        self.plain = alone["a"] == alone["A"] and alone["a."] == alone["a"] + alone["."]
+        self.gap = alone[GAP][0] if len(alone[GAP]) == 1 else None
         self.forget()
 
     def forget(self) -> None:
-        """Empty the store of words encoded so far."""
-        self.known: dict[str, int] = {}
-        self.sizes, self.tokens = np.zeros(0, np.int64), np.zeros(0, np.uint32)
+        """Empty the store of word parts encoded so far."""
+        self.known: dict[str, int] = {"": 0}
+        self.sizes, self.tokens = np.zeros(1, np.int64), np.zeros(0, np.uint32)
+
+    def ids(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for i in range(0, len(texts), CALL) for e in self.tokenizer.encode_batch_fast(texts[i : i + CALL], add_special_tokens=False)]
+
+    def learn(self, parts: list[str]) -> None:
+        """Encode ``parts`` and remember their tokens."""
+        alone = [p for p in parts if self.gap is None or GAP in p or "<|" in p]
+        joined = [p for p in parts if not (self.gap is None or GAP in p or "<|" in p)]
+        sizes, tokens = [self.sizes], [self.tokens]
+        for text in self.ids([f" {GAP} ".join([*joined[i : i + JOINED], ""]) for i in range(0, len(joined), JOINED)]):
+            found = np.array(text, np.uint32)
+            gaps = np.flatnonzero(found == self.gap)
+            sizes.append(np.diff(gaps, prepend=-1) - 1)
+            tokens.append(np.delete(found, gaps))
+        for text in self.ids(alone):
+            sizes.append(np.array([len(text)]))
+            tokens.append(np.array(text, np.uint32))
+        self.known.update(zip([*joined, *alone], range(len(self.known), len(self.known) + len(parts)), strict=True))
+        self.sizes, self.tokens = np.concatenate(sizes), np.concatenate(tokens)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Number of tokens of each text, and the tokens of all texts in order."""
         counts, order, distinct = words(texts)
-        names = distinct.to_pylist()
-        if len(self.known) > KNOWN_WORDS:
+        stems = distinct
+        if self.plain:
+            distinct = pc.ascii_lower(distinct)
+            cut = pc.ascii_rtrim(distinct, TRAILING)
+            stems = pc.if_else(pc.match_substring_regex(cut, LETTER), cut, distinct)
+        names = stems.to_pylist()
+        ends = [w[len(s) :] for w, s in zip(distinct.to_pylist(), names, strict=True)] if self.plain else [""] * len(names)
+        if len(self.known) > KNOWN_PARTS:
             self.forget()
-        new = [w for w in names if w not in self.known]
+        new = [p for p in dict.fromkeys([*names, *ends]) if p not in self.known]
         if new:
-            ids = [e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False)]
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-            self.sizes = np.concatenate((self.sizes, np.fromiter(map(len, ids), np.int64, len(ids))))
-            self.tokens = np.concatenate((self.tokens, np.array([i for x in ids for i in x], np.uint32)))
-        order = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[order]
-        ends = np.r_[0, np.cumsum(self.sizes[order])][np.r_[0, np.cumsum(counts)]]
-        return np.diff(ends), gather(self.sizes, self.tokens, order)
+            self.learn(new)
+        halves = np.array([[self.known[p] for p in x] for x in (names, ends)], np.int64).T[order].ravel()
+        ends_of = np.r_[0, np.cumsum(self.sizes[halves])][np.r_[0, 2 * np.cumsum(counts)]]
+        return np.diff(ends_of), gather(self.sizes, self.tokens, halves)
 
 
 @lru_cache(maxsize=4)
@@ -78,16 +115,21 @@ def load(path: str) -> WordTokens:
 def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Write the token ids of every row of ``docs``, each followed by ``end_id``, to new files under ``path``.
 
-    Files and the documents in them are in ascending order of id, null first; rows
-    that repeat an id are ordered by text.  A null text has no token but the end.
+    A file holds at most ``FILE_DOCS`` documents.  Files and the documents in them are
+    in ascending order of id, null first; rows that repeat an id are ordered by text.  A null text has no token but the end.
     ``tokenizer`` is a vocabulary file of the tokenizers library that drops white
     space, readable under that path by every worker.  An empty table gives no
     documents.  Only the id (a whole number) and text are read.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, entries, at = load(tokenizer), [], 0
+        encoder, entries, at, file = load(tokenizer), [], 0, TaskContext.get().partitionId() << 32
         compress = zstandard.ZstdCompressor(level=3, write_checksum=True).compress
+
+        def close() -> bytes:
+            table = np.array(entries, ENTRY).tobytes() + struct.pack(FOOTER, len(entries), file, MARK)
+            return struct.pack("<II", SKIPPABLE, len(table)) + table[:-1]
+
         for batch in by_size(batches, "text"):
             counts, tokens = encoder.encode(batch.column("text"))
             ends = np.cumsum(counts)
@@ -97,14 +139,16 @@ def write_tokens(docs: DataFrame, path: str, tokenizer: str, end_id: int, id_col
                 entries.append((doc_id is not None, doc_id or 0, at, len(frame), b - a + 1))
                 at += len(frame) + len(NEWLINE_FRAME) + 1
                 frames.append(frame + NEWLINE_FRAME)
+                if len(entries) == FILE_DOCS:
+                    frames.append(close())
+                    entries, at, file = [], 0, file + 1
             yield pa.RecordBatch.from_arrays([pa.array(frames, pa.binary())], names=["frame"])
         if entries:
-            table = np.array(entries, ENTRY).tobytes() + struct.pack(FOOTER, len(entries), TaskContext.get().partitionId(), MARK)
-            yield pa.RecordBatch.from_arrays([pa.array([struct.pack("<II", SKIPPABLE, len(table)) + table[:-1]], pa.binary())], names=["frame"])
+            yield pa.RecordBatch.from_arrays([pa.array([close()], pa.binary())], names=["frame"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
     frames = rows.repartitionByRange("id").sortWithinPartitions("id", "text").mapInArrow(pack, "frame binary")
-    frames.select(F.col("frame").cast("string")).write.text(path)
+    frames.select(F.col("frame").cast("string")).write.option("maxRecordsPerFile", FILE_DOCS + 1).text(path)
 
 
 def seek_table(content: bytes) -> tuple[int, np.ndarray]:
@@ -135,12 +179,12 @@ def read_tokens(spark: SparkSession, path: str, only: Collection[int] | None = N
                 for some in np.array_split(nth, max(1, len(nth) // 1000)):
                     ids = [decompress(content[e["start"] : e["start"] + e["length"]]) for e in table[some]]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(np.full(len(some), part), pa.int32()), pa.array(some, pa.int64()),
+                        [pa.array(np.full(len(some), part), pa.int64()), pa.array(some, pa.int64()),
                          pa.array(table["id"][some], pa.int64(), mask=table["named"][some] == 0), pa.array(ids, pa.binary())],
                         names=["part", "nth", "doc_id", "ids"])
 
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(unpack, "part int, nth long, doc_id long, ids binary")
+    return files.mapInArrow(unpack, "part long, nth long, doc_id long, ids binary")
 
 
 def offsets(tokens: DataFrame) -> DataFrame:
