@@ -31,8 +31,8 @@ CLASSES = 32
 SMOOTHING = 0.1
 BLOCK_BYTES = 16 << 20
 CHUNK_TOKENS = 1 << 17
-# Parts of the weights table: at least so many, and more once one would learn from more tokens than this.
-PARTS, PART_TOKENS = 64, 1 << 22
+# Parts of the tables of words and weights: at least so many, and one for each block of a larger corpus.
+PARTS = 64
 # Odd multipliers that tell the kinds of context apart: one word back, two back.
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
 # Context keys have so many bits, above those of a class.
@@ -40,12 +40,14 @@ KEY_BITS = 48
 BLOCK = "block long, ids array<long>, held_out array<boolean>, sizes array<int>, tokens binary, words array<long>, classes array<tinyint>, uses array<int>"
 ASKED = "block long, part int, start int, contexts binary"
 ANSWERED = "of_block long, cells binary, weights binary"
+WORDS = "part int, words binary, uses binary, classes binary"
+USES = "of_block long, start int, uses binary"
 GRADIENT = "part int, features binary, seen binary, expected binary"
 STEPS = "part int, features binary, steps binary"
 
 
 def pack(docs: DataFrame, held_out: str) -> DataFrame:
-    """Blocks of ``docs(id, text, held_out)``: their words as positions in the block's list of distinct words.
+    """Blocks of ``docs(id, text, held_out)``: their words as positions in the block's list of distinct words, in order of hash.
 
     ``uses`` counts each distinct word in the texts that aren't held out.  Every
     text ends with one more token, the empty word.
@@ -56,13 +58,16 @@ def pack(docs: DataFrame, held_out: str) -> DataFrame:
         for batch in by_size(batches, "text", BLOCK_BYTES):
             sizes, order, distinct = words(pa.compute.ascii_lower(batch.column("text")))
             names = [*(w.encode() for w in distinct.to_pylist()), b""]
-            tokens = np.insert(order, np.cumsum(sizes), len(names) - 1).astype(np.uint32)
+            hashes = np.array([xxhash.xxh64_intdigest(w) for w in names], np.uint64)
+            by_hash = np.argsort(hashes)
+            place = np.empty(len(names), np.uint32)
+            place[by_hash] = np.arange(len(names))
+            tokens = place[np.insert(order, np.cumsum(sizes), len(names) - 1)]
             held = batch.column(held_out).to_numpy(zero_copy_only=False).astype(bool)
             uses = np.bincount(tokens[np.repeat(~held, sizes + 1)], minlength=len(names))
-            hashes = np.array([xxhash.xxh64_intdigest(w) for w in names], np.uint64).view(np.int64)
-            classes = np.array([xxhash.xxh32_intdigest(w[-2:]) % CLASSES for w in names], np.int8)
+            classes = np.array([xxhash.xxh32_intdigest(w[-2:]) % CLASSES for w in names], np.int8)[by_hash]
             row = ((part << 32) + nth, batch.column("id").to_pylist(), held.tolist(), (sizes + 1).tolist(),
-                   zstandard.compress(tokens.tobytes(), 1), hashes, classes, uses)
+                   zstandard.compress(tokens.tobytes(), 1), hashes[by_hash].view(np.int64), classes, uses)
             types = (pa.int64(), pa.list_(pa.int64()), pa.list_(pa.bool_()), pa.list_(pa.int32()), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int8()), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, types, strict=True)], names=[c.split()[0] for c in BLOCK.split(", ")])
             nth += 1
@@ -70,12 +75,17 @@ def pack(docs: DataFrame, held_out: str) -> DataFrame:
     return docs.mapInArrow(run, BLOCK)
 
 
-def contexts(tokens: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Keys (kinds x tokens) of the words before each token in its text: hashes, above 5 bits left free for a class."""
+def contexts(tokens: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys, in order, of the words that can stand before a token, and which of them do (kinds x tokens).
+
+    A key is a hash above 5 bits left free for a class.  Where a text has no word
+    that far back, its beginning stands in.
+    """
     nth = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    own = hashes.view(np.uint64)[tokens]
-    one, two = (np.where(nth >= back, np.roll(own, back), np.uint64(back)) for back in (1, 2))
-    return np.stack([one * MIXERS[0], two * MIXERS[1]]) >> np.uint64(64 - KEY_BITS) & ~np.uint64(CLASSES - 1)
+    n = len(hashes)
+    keys = [np.append(hashes.view(np.uint64), np.uint64(back)) * mixer for back, mixer in enumerate(MIXERS, 1)]
+    distinct, place = np.unique(np.concatenate(keys) >> np.uint64(64 - KEY_BITS) & ~np.uint64(CLASSES - 1), return_inverse=True)
+    return distinct, np.stack([place[np.where(nth >= back, np.roll(tokens, back), n) + (back - 1) * (n + 1)] for back in (1, 2)])
 
 
 def values(block: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
@@ -118,9 +128,9 @@ def record(schema: str, columns: list) -> pa.RecordBatch:
         [pa.array([packed(v) for v in c] if t == "binary" else c, types[t]) for c, (_, t) in zip(columns, fields, strict=True)], names=[n for n, _ in fields])
 
 
-def cuts(keys: np.ndarray, parts: int) -> np.ndarray:
+def cuts(keys: np.ndarray, parts: int, bits: int = KEY_BITS) -> np.ndarray:
     """Where each part of the key range begins and ends in sorted ``keys``."""
-    bounds = np.array([(i << KEY_BITS) // parts for i in range(parts)], np.uint64)
+    bounds = np.array([(i << bits) // parts for i in range(parts)], np.uint64)
     return np.append(np.searchsorted(keys, bounds), len(keys))
 
 
@@ -134,13 +144,18 @@ def added(features: np.ndarray, *numbers: np.ndarray) -> tuple[np.ndarray, ...]:
     return features[first], *(np.add.reduceat(x[order], first) for x in numbers)
 
 
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, each as a batch of its own."""
+    return (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
+
+
 def learning_texts(blocks: DataFrame, turn: int, turns: int) -> DataFrame:
-    """The blocks with only those texts that this turn learns from."""
+    """The texts to learn from in the blocks of this turn."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+        for row in rows_of(batches):
             tokens, sizes, hashes, classes = opened(row)
-            texts = (np.arange(len(sizes)) % turns == turn) & ~values(row, "held_out").astype(bool)
+            texts = ~values(row, "held_out").astype(bool)
             if texts.any():
                 used, tokens = np.unique(tokens[np.repeat(texts, sizes)], return_inverse=True)
                 columns = (sizes[texts], pa.int32()), (hashes[used], pa.int64()), (classes[used], pa.int8())
@@ -149,7 +164,67 @@ def learning_texts(blocks: DataFrame, turn: int, turns: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([row.column("block"), lists[0], packed, *lists[1:]], names=["block", "sizes", "tokens", "words", "classes"])
 
     schema = "block long, sizes array<int>, tokens binary, words array<long>, classes array<tinyint>"
-    return blocks.select("block", "held_out", "sizes", "tokens", "words", "classes").mapInArrow(run, schema)
+    # A block's number is that of its partition, shifted, and its own there.
+    mine = blocks.filter((F.shiftright("block", 32) + F.col("block")) % turns == turn)
+    return mine.select("block", "held_out", "sizes", "tokens", "words", "classes").mapInArrow(run, schema)
+
+
+def question(block: int, keys: np.ndarray, parts: int, bits: int) -> pa.RecordBatch:
+    """What a block asks each part of a table about its sorted ``keys``."""
+    ends = cuts(keys, parts, bits)
+    full = np.flatnonzero(np.diff(ends))
+    return record(ASKED, [[block] * len(full), full, ends[full], [keys[ends[i] : ends[i + 1]] for i in full]])
+
+
+def word_counts(blocks: DataFrame, parts: int) -> DataFrame:
+    """How often each word is used in learning texts, and its class; one row for each part of the words."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            found = [values(row, c).view(t) for c, t in (("words", np.uint64), ("uses", np.uint32), ("classes", np.uint8))]
+            ends = cuts(found[0], parts, 64)
+            full = np.flatnonzero(np.diff(ends))
+            yield record(WORDS, [full, *([x[ends[i] : ends[i + 1]] for i in full] for x in found)])
+
+    def merge(key: tuple, rows: pa.Table) -> pa.Table:
+        names, uses, classes = (np.concatenate(arrays(rows, c, t)) for c, t in (("words", np.uint64), ("uses", np.uint32), ("classes", np.uint8)))
+        distinct, total = added(names, uses.astype(np.uint64))
+        first = np.unique(names, return_index=True)[1]
+        return pa.Table.from_batches([record(WORDS, [[key[0].as_py()], [distinct], [total], [classes[first]]])])
+
+    return blocks.select("words", "uses", "classes").mapInArrow(tally, WORDS).groupBy("part").applyInArrow(merge, WORDS)
+
+
+def class_totals(counts: DataFrame) -> np.ndarray:
+    """Uses of all words of each class, and how many different ones are used."""
+
+    def total(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            table = pa.Table.from_batches([row])
+            uses, classes = arrays(table, "uses", np.uint64)[0], arrays(table, "classes", np.uint8)[0]
+            sums = [np.bincount(classes, x, CLASSES).astype(np.int64) for x in (uses, uses > 0)]
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (np.arange(CLASSES), *sums)], names=["class", "c", "v"])
+
+    out = np.zeros((2, CLASSES))
+    for row in counts.mapInArrow(total, "class long, c long, v long").groupBy("class").agg(F.sum("c").alias("c"), F.sum("v").alias("v")).collect():
+        out[:, row["class"]] = row.c, row.v
+    return out
+
+
+def uses_of(blocks: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
+    """The ``word_counts`` of all words of ``blocks``, for runs of the block's list of words."""
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in rows_of(batches):
+            yield question(row.column("block")[0].as_py(), values(row, "words").view(np.uint64), parts, 64)
+
+    def answer(asked: pa.Table, counted: pa.Table) -> pa.Table:
+        (names,), (uses,) = arrays(counted, "words", np.uint64), arrays(counted, "uses", np.uint64)
+        found = [uses[np.searchsorted(names, wanted)] for wanted in arrays(asked, "contexts", np.uint64)]
+        return pa.Table.from_batches([record(USES, [asked.column("block").to_pylist(), asked.column("start").to_pylist(), found])])
+
+    asked = blocks.select("block", "words").mapInArrow(ask, ASKED)
+    return asked.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(answer, USES)
 
 
 def weights_of(blocks: DataFrame, steps: DataFrame, parts: int) -> DataFrame:
@@ -160,12 +235,9 @@ def weights_of(blocks: DataFrame, steps: DataFrame, parts: int) -> DataFrame:
     """
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows)):
+        for row in rows_of(batches):
             tokens, sizes, hashes, _ = opened(row)
-            distinct = np.unique(contexts(tokens, hashes, sizes))
-            ends = cuts(distinct, parts)
-            full = np.flatnonzero(np.diff(ends))
-            yield record(ASKED, [[row.column("block")[0].as_py()] * len(full), full, ends[full], [distinct[ends[i] : ends[i + 1]] for i in full]])
+            yield question(row.column("block")[0].as_py(), contexts(tokens, hashes, sizes)[0], parts, KEY_BITS)
 
     def answer(asked: pa.Table, learnt: pa.Table) -> pa.Table:
         cells, found = [], []
@@ -216,8 +288,8 @@ def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFr
 
     def compare(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, sizes, hashes, classes = opened(block)
-        distinct, places = np.unique(contexts(tokens, hashes, sizes), return_inverse=True)
-        places, actual = places.reshape(len(MIXERS), -1), classes[tokens]
+        distinct, places = contexts(tokens, hashes, sizes)
+        actual = classes[tokens]
         table = filled(answers, len(distinct))
         seen = np.bincount((places * CLASSES + actual).ravel(), minlength=table.size).astype(np.float32)
         expected = np.zeros_like(table)
@@ -265,27 +337,24 @@ def score(
     """
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"))
     blocks = saved(pack(rows, "held_out"))
-    listed = blocks.select("block", F.posexplode(F.arrays_zip("words", "uses", "classes")).alias("nth", "of")).select("block", "nth", "of.*")
-    counts = saved(listed.groupBy(F.col("words").alias("word")).agg(F.sum("uses").alias("c"), F.first("classes").alias("class")))
-    totals = counts.groupBy("class").agg(F.sum("c").alias("c"), F.count_if(F.col("c") > 0).alias("v")).collect()
-    of_class = np.zeros((2, CLASSES))
-    for row in totals:
-        of_class[:, row["class"]] = row.c, row.v
+    parts = max(PARTS, blocks.count())
+    counts = saved(word_counts(blocks, parts))
+    of_class = class_totals(counts)
     n, v = of_class.sum(1)
     bias = np.log((of_class[0] + SMOOTHING) / (n + SMOOTHING * CLASSES)).astype(np.float32)
-    parts = max(PARTS, int(n) // PART_TOKENS)
     steps = train(blocks, bias, parts, turns)
 
     def rate(left: pa.Table, right: pa.Table) -> pa.Table:
         tokens, sizes, hashes, classes = opened(left)
-        counted, answers = right.filter(pa.compute.is_valid(right["nth"])), right.filter(pa.compute.is_valid(right["cells"]))
+        counted, answers = right.filter(pa.compute.is_valid(right["uses"])), right.filter(pa.compute.is_valid(right["cells"]))
         c = np.zeros(len(hashes))
-        c[counted.column("nth").to_numpy()] = counted.column("c").to_numpy()
+        for start, uses in zip(counted.column("start").to_pylist(), arrays(counted, "uses", np.uint64), strict=True):
+            c[start : start + len(uses)] = uses
         base = np.log10((c + SMOOTHING) / (n + SMOOTHING * (v + 1)))
         inside = np.log10((c + SMOOTHING) / (of_class[0] + SMOOTHING * (of_class[1] + 1))[classes])
         of_tokens = inside[tokens]
-        distinct, places = np.unique(contexts(tokens, hashes, sizes), return_inverse=True)
-        places, table = places.reshape(len(MIXERS), -1), filled(answers, len(distinct))
+        distinct, places = contexts(tokens, hashes, sizes)
+        table = filled(answers, len(distinct))
         for start in range(0, len(tokens), CHUNK_TOKENS):
             some = slice(start, start + CHUNK_TOKENS)
             p = probabilities(table, places[:, some], bias)
@@ -297,8 +366,7 @@ def score(
                          pa.array(np.full(len(sizes), int(n))), pa.array(sums[1]), pa.array(sums[2])], names=[id_col, *(x.split()[0] for x in result.split(", "))])
 
     result = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    looked_up = listed.select("block", "nth", "words").join(counts, F.col("words") == F.col("word")).select(F.col("block").alias("of_block"), "nth", "c")
     texts = blocks.select("block", "ids", "held_out", "sizes", "tokens", "words", "classes")
     answers = weights_of(blocks, steps, parts)
-    known = looked_up.unionByName(answers, allowMissingColumns=True)
+    known = uses_of(blocks, counts, parts).unionByName(answers, allowMissingColumns=True)
     return texts.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(rate, f"`{id_col}` long, {result}")

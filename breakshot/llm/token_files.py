@@ -14,6 +14,7 @@ one-byte skippable frame; at the end of the file it closes the seek table's mark
 
 from __future__ import annotations
 
+import string
 import struct
 from collections.abc import Collection, Iterator
 from functools import lru_cache
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from breakshot.llm.shared import by_size, lookup
+from breakshot.llm.shared import by_size, lookup, saved
 from breakshot.llm.words import gather, words
 
 SKIPPABLE = 0x184D2A50
@@ -41,8 +42,10 @@ FILE_DOCS = 20_000
 # A worker remembers the tokens of so many parts of words, and gives the tokenizer so many joined ones per call.
 KNOWN_PARTS, JOINED, CALL = 300_000, 256, 32
 # Marks that end many words, and the letters after which they are tokens of their own.
-TRAILING, LETTER = ".,;:!?", r"[a-z0-9\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}]$"
+TRAILING, LETTER = string.punctuation, r"[a-z0-9\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}]$"
 GAP = "\x01"
+# Words with this may hold a special token, which is taken as it is.
+SPECIAL = "<|"
 
 
 class WordTokens:
@@ -73,8 +76,8 @@ class WordTokens:
 
     def learn(self, parts: list[str]) -> None:
         """Encode ``parts`` and remember their tokens."""
-        alone = [p for p in parts if self.gap is None or GAP in p or "<|" in p]
-        joined = [p for p in parts if not (self.gap is None or GAP in p or "<|" in p)]
+        alone = [p for p in parts if self.gap is None or GAP in p or SPECIAL in p]
+        joined = [p for p in parts if not (self.gap is None or GAP in p or SPECIAL in p)]
         sizes, tokens = [self.sizes], [self.tokens]
         for text in self.ids([f" {GAP} ".join([*joined[i : i + JOINED], ""]) for i in range(0, len(joined), JOINED)]):
             found = np.array(text, np.uint32)
@@ -92,17 +95,23 @@ class WordTokens:
         counts, order, distinct = words(texts)
         stems = distinct
         if self.plain:
-            distinct = pc.ascii_lower(distinct)
-            cut = pc.ascii_rtrim(distinct, TRAILING)
-            stems = pc.if_else(pc.match_substring_regex(cut, LETTER), cut, distinct)
-        names = stems.to_pylist()
-        ends = [w[len(s) :] for w, s in zip(distinct.to_pylist(), names, strict=True)] if self.plain else [""] * len(names)
+            low = pc.ascii_lower(distinct)
+            cut = pc.ascii_rtrim(low, TRAILING)
+            stems = pc.if_else(pc.match_substring(distinct, SPECIAL), distinct, pc.if_else(pc.match_substring_regex(cut, LETTER), cut, low))
+        coded = stems.dictionary_encode()
+        names = coded.dictionary.to_pylist()
+        left = pc.subtract(pc.binary_length(distinct), pc.binary_length(stems)).to_numpy(zero_copy_only=False)
+        marked = np.flatnonzero(left)
+        ends = [w[-k:] for w, k in zip(distinct.take(pa.array(marked)).to_pylist(), left[marked].tolist(), strict=True)]
         if len(self.known) > KNOWN_PARTS:
             self.forget()
-        new = [p for p in dict.fromkeys([*names, *ends]) if p not in self.known]
+        new = [p for p in {*names, *ends} if p not in self.known]
         if new:
             self.learn(new)
-        halves = np.array([[self.known[p] for p in x] for x in (names, ends)], np.int64).T[order].ravel()
+        halves = np.zeros((len(distinct), 2), np.int64)
+        halves[:, 0] = np.fromiter(map(self.known.__getitem__, names), np.int64, len(names))[coded.indices.to_numpy()]
+        halves[marked, 1] = [self.known[e] for e in ends]
+        halves = halves[order].ravel()
         ends_of = np.r_[0, np.cumsum(self.sizes[halves])][np.r_[0, 2 * np.cumsum(counts)]]
         return np.diff(ends_of), gather(self.sizes, self.tokens, halves)
 
@@ -194,7 +203,7 @@ def offsets(tokens: DataFrame) -> DataFrame:
     within each part file, on top of the sums of the parts before, of which there
     is one row per file.
     """
-    sized = tokens.select("part", "nth", "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+    sized = saved(tokens.select("part", "nth", "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
     parts = sized.groupBy(F.col("part").alias("of_part")).agg(F.sum("n_tokens").alias("part_tokens"))
     before = Window.orderBy("of_part").rowsBetween(Window.unboundedPreceding, -1)
     parts = lookup(parts.select("of_part", F.coalesce(F.sum("part_tokens").over(before), F.lit(0)).alias("before_part")))
