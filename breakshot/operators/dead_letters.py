@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from breakshot.functions import exact_json as X
 from breakshot.functions import json as J
 from breakshot.operators.quality import STAGES, decode_messages
 
@@ -20,7 +21,7 @@ OBJECT, STRING, OTHER, ABSENT = "object", "string", "other", "absent"
 def scan_envelopes(dead_letters: DataFrame, value: str = "value", keep: tuple[str, ...] = ("kafka_partition", "kafka_offset")) -> DataFrame:
     """Unpack each envelope: reason, stage, failed_at, original_kind, original.
 
-    ``original`` is JSON text cut from the message, so numbers keep every digit; a string
+    ``original`` is JSON text with every value as it was sent; a string
     original is given as its content.  A value that is not a JSON object
     gives nulls throughout.
     """
@@ -43,7 +44,7 @@ def scan_envelopes(dead_letters: DataFrame, value: str = "value", keep: tuple[st
     original_text = F.when(
         envelope,
         F.when(kind == "string", F.try_variant_get(original, "$", "string")).when(
-            original.isNotNull() & (kind != "null"), F.get_json_object("text", "$.original")
+            kind != "null", X.member(F.when(envelope & original.isNotNull() & ~kind.isin("string", "null"), F.col("text")), "original")
         ),
     )
     return decoded.select(

@@ -11,7 +11,7 @@ window rather than once per event.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from breakshot.operators.rules import UNKNOWN
@@ -86,3 +86,45 @@ def enrich_match_players(parsed: DataFrame, dim: DataFrame | None = None) -> Dat
     dim = dim if dim is not None else user_dim(parsed)
     slots = match_player_slots(parsed)
     return attach_country(slots, dim, "uid").select("kafka_partition", "kafka_offset", "slot", "ts", "country_name")
+
+
+def as_of_countries(parsed: DataFrame, late: DataFrame) -> DataFrame:
+    """Purchases per (day, country known on arrival, final country).
+
+    ``parsed`` and ``late`` are parsed clean events with ``broker_ts``; the country
+    known on arrival comes from the inits of ``parsed`` that arrived by the end of
+    the purchase's hour, the final one from all inits of both.  Inits and purchases
+    are summed up per user and hour first, so a busy user has few rows in the window
+    that carries the earliest init forward.
+    """
+    hour = F.date_trunc("hour", "broker_ts").alias("hour")
+    known = inits(parsed).groupBy(F.col("user_id").alias("uid"), hour).agg(earliest_init().alias("first"))
+    later = inits(late).groupBy(F.col("user_id").alias("uid")).agg(earliest_init().alias("late_first"))
+    bought = (
+        purchases(parsed).filter(F.col("ts").isNotNull() & F.col("user_id").isNotNull())
+        .groupBy(F.col("user_id").alias("uid"), hour, F.to_date("ts").alias("event_date"))
+        .agg(F.count(F.lit(1)).alias("purchases"), F.sum("purchase_value").alias("revenue"))
+    )
+    rows = known.unionByName(later, allowMissingColumns=True).unionByName(bought, allowMissingColumns=True)
+    user = Window.partitionBy("uid")
+    so_far = user.orderBy("hour").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    live, final = F.min("first").over(so_far), F.least(F.min("first").over(user), F.min("late_first").over(user))
+    placed = rows.select("event_date", "purchases", "revenue", live.alias("live"), final.alias("final")).filter(F.col("purchases").isNotNull())
+    named = placed.select("event_date", "purchases", "revenue", *[F.coalesce(F.col(f"{c}.country_name"), F.lit(UNKNOWN)).alias(f"{c}_country") for c in ("live", "final")])
+    return named.groupBy("event_date", "live_country", "final_country").agg(F.sum("purchases").alias("purchases"), F.sum("revenue").alias("revenue"))
+
+
+def dimension_changes(parsed: DataFrame, late: DataFrame) -> DataFrame:
+    """Users whose dimension row changes when the batches of ``late`` (with ``batch_id``) arrive, in order.
+
+    Each user's earliest init so far is a running minimum over one row per batch;
+    a row is listed where its values differ from those before the batch.
+    """
+    batches = inits(parsed).withColumn("batch_id", F.lit(None).cast("bigint")).unionByName(inits(late), allowMissingColumns=True)
+    firsts = batches.groupBy(F.col("user_id").alias("uid"), "batch_id").agg(earliest_init().alias("first"))
+    order = Window.partitionBy("uid").orderBy(F.col("batch_id").asc_nulls_first())
+    now = firsts.withColumn("new", F.min("first").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    steps = now.withColumn("old", F.lag("new").over(order)).filter(F.col("old").isNotNull() & F.col("batch_id").isNotNull())
+    values = [F.col(f"{side}.{c}").alias(f"{side}_{c}") for side in ("old", "new") for c in ("country_name", "platform")]
+    same = F.col("old.country_name").eqNullSafe(F.col("new.country_name")) & F.col("old.platform").eqNullSafe(F.col("new.platform"))
+    return steps.filter(~same).select("batch_id", "uid", *values)

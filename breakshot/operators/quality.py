@@ -10,12 +10,14 @@ serves a table and a stream micro-batch alike.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from breakshot.functions import exact_json as X
 from breakshot.functions import json as J
 from breakshot.functions.checks import sorted_messages, with_violations
 from breakshot.functions.contracts import GAME_CONTRACTS, Contract, DocumentShape, document_shape
@@ -83,6 +85,14 @@ def flat_document(
     return staged.withColumns(cols).drop("_record"), layout
 
 
+def _spliced(text: Column, members: Column) -> Column:
+    """A JSON object with ``members``, each led by a comma, added at its end."""
+    empty = text == "{}"
+    return F.when(members == "", text).otherwise(
+        F.concat(F.substring(text, F.lit(1), F.length(text) - 1), F.when(empty, F.substring(members, F.lit(2), F.length(members))).otherwise(members), F.lit("}"))
+    )
+
+
 def judge(
     raw: DataFrame,
     lookup: Lookup | Mapping[str, str] | None = None,
@@ -117,10 +127,18 @@ def judge(
         for k in text_keys
         if (k,) in layout.leaves
     }
+    # Numbers that may have a fraction go into the clean text as they were written, unless a rule writes their key.
+    ruled_keys = {k for rules in rules_by_type.values() for r in rules for k in (r.path, r.params.get("target"))}
+    numbers = sorted(k for k in _fractional_keys(contracts) if (k,) in layout.leaves and k not in ruled_keys)
+    as_written = [
+        F.when(F.col(layout.leaves[k,]).isNotNull(), F.concat(F.lit(f",{json.dumps(k)}:"), F.coalesce(X.written_number(F.col("text"), k), F.to_json(F.col(layout.leaves[k,])))))
+        for k in numbers
+    ]
     assembled = ruled.withColumns(
         {
             "event": F.when(F.col("_valid"), layout.struct()),
-            "_clean": F.when(F.col("_valid"), layout.struct(text_overrides)),
+            "_clean": F.when(F.col("_valid"), layout.struct(text_overrides, set(numbers))),
+            "_numbers": F.when(F.col("_valid"), F.concat_ws("", *as_written)),
         }
     ).drop(*layout.columns())
     pinned = assembled
@@ -144,10 +162,10 @@ def judge(
         {
             "stage": stage,
             "status": F.when(stage.isNull(), F.lit(OK)).otherwise(F.lit(DEAD_LETTER)),
-            "clean_value": F.when(stage.isNull(), F.to_json(F.col("_clean"))),
+            "clean_value": F.when(stage.isNull(), _spliced(F.to_json(F.col("_clean")), F.col("_numbers"))),
         }
     )
-    judged = judged.drop("_clean", "_valid")
+    judged = judged.drop("_clean", "_numbers", "_valid")
     # Sorting the messages uses lambda functions, which run interpreted: keep
     # them in a projection of their own, after the compiled checks.
     with_reason = judged.withColumn("reason", F.when(F.col("stage").isNotNull(), F.concat(F.col("stage"), F.lit(": "), detail)))

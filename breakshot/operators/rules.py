@@ -21,7 +21,7 @@ tables are joined.  Arbitrary Python transforms run as an Arrow-batched
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -29,6 +29,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from breakshot.functions import exact_json as X
 from breakshot.functions import json as J
 
 UNKNOWN = "UNKNOWN"
@@ -221,11 +222,13 @@ class Layout:
     def columns(self) -> list[str]:
         return [*self.leaves.values(), *self.objects.values()]
 
-    def struct(self, overrides: Mapping[str, Column] | None = None) -> Column:
-        """The document as one struct column; absent objects are null."""
+    def struct(self, overrides: Mapping[str, Column] | None = None, without: Collection[str] = ()) -> Column:
+        """The document as one struct column, ``without`` some top-level keys; absent objects are null."""
         overrides = overrides or {}
         fields = []
         for name in self.top:
+            if name in without:
+                continue
             if name in self.objects:
                 inner = F.struct(
                     *[F.col(self.leaves[name, c]).alias(c) for c in self.children[name]]
@@ -294,6 +297,31 @@ def apply_rules(
     return out
 
 
+def rewritten(tree: Any, rules: Sequence[Rule]) -> Any:
+    """A JSON tree after ``rules``, in order, whose paths may have any depth.
+
+    Here transforms are plain functions ``(value, **params)`` that may take and
+    return whole objects.  An absent key, or a parent that is no object, skips the
+    rule.  The tree is changed in place.
+    """
+    for rule in rules:
+        *parents, last = rule.path.split(".")
+        at = tree
+        for key in parents:
+            at = at.get(key) if isinstance(at, dict) else None
+        if isinstance(at, dict) and last in at:
+            params = {k: v for k, v in rule.params.items() if k != "target"}
+            at[rule.params.get("target", last)] = rule.transform(at[last], **params)
+    return tree
+
+
+def rewrite(text: Column, rules: Sequence[Rule]) -> Column:
+    """JSON texts after the rules of ``rewritten``; all that no rule changes keeps its value exactly."""
+    for rule in rules:
+        _ship_by_value(rule.transform)
+    return X.per_text(lambda body: X.write(rewritten(X.read(body), rules)))(text)
+
+
 def game_rules(lookup: Lookup | Mapping[str, str]) -> dict[str, list[Rule]]:
     """The default rule set: upper-case platforms, add the init's country name."""
     return {

@@ -7,6 +7,7 @@ rest are lazy views of the verdicts of the quality service for inspection.
 
 from __future__ import annotations
 
+import logging
 import time
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -20,7 +21,10 @@ from breakshot.functions.contracts import EVENT_TYPES, GAME_CONTRACTS, POSTMATCH
 from breakshot.operators import quality as Q
 from breakshot.operators.rules import Lookup, Rule, game_rules, map_id_to_name, python_transform, reverse_text, uppercase
 from breakshot.session import configure, fresh_dir
-from breakshot.sources.topics import KEY, read_table, spread, write_messages
+from breakshot.sources.topics import KEY, BrokerTopic, publish, read_table, spread, write_messages
+
+CLEAN_TOPIC, DEAD_LETTER_TOPIC = "events.clean", "events.dlq"
+log = logging.getLogger(__name__)
 
 
 def raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -171,6 +175,7 @@ def run_quality_job(
     dead = Q.dead_letter_envelopes(stored, F.lit(clock), keep=(*KEY, "broker_ts"))
     write_messages(Q.envelope_json(dead, keep=(*KEY, "broker_ts")), f"{out_dir}/dead_letters", "overwrite")
     counts = Q.counters(stored).first().asDict()
+    log.info("quality run: %s", counts)
     return QualityRun(verdict_path, f"{out_dir}/clean", f"{out_dir}/dead_letters", counts)
 
 
@@ -182,6 +187,33 @@ def dq_batch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stored.select(*KEY, "status", "stage", "reason", "clean_value")
 
 
+def all_raw_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw topic with the stretch from the faulty client build."""
+    return raw_events(spark, tables_dir).unionByName(read_table(spark, tables_dir, "raw_edge_events"))
+
+
+def topic_records(spark: SparkSession, run: QualityRun) -> DataFrame:
+    """What a quality run published: one record of the clean or the dead-letter topic per message."""
+    sides = [
+        spark.read.parquet(folder).select(*KEY, F.lit(topic).alias("topic"), F.col("value").cast("binary").alias("value"))
+        for folder, topic in ((run.clean, CLEAN_TOPIC), (run.dead_letters, DEAD_LETTER_TOPIC))
+    ]
+    return sides[0].unionByName(sides[1])
+
+
+def publish_verdicts(spark: SparkSession, tables_dir: str, sinks: Mapping[str, str | BrokerTopic] | None = None) -> DataFrame:
+    """Judge the raw topic and publish every verdict in the form that other consumers read.
+
+    Returns the records.  They are first written to the run's own folders; ``sinks``
+    names further folders or broker topics by ``events.clean`` and ``events.dlq``.
+    """
+    run = run_quality_job(all_raw_events(spark, tables_dir), country_lookup(spark, tables_dir), fresh_dir(spark, "verdicts"))
+    records = topic_records(spark, run)
+    for topic, sink in (sinks or {}).items():
+        publish(records.filter(F.col("topic") == topic).drop("topic"), sink)
+    return records
+
+
 def normalise_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid events after their type's rules, as JSON."""
     judged = judged_raw(spark, tables_dir)

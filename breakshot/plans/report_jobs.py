@@ -10,14 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from breakshot.functions import exact_json as X
 from breakshot.functions import json as J
 from breakshot.operators import enrich as E
 from breakshot.operators import events as V
 from breakshot.operators import players as P
 from breakshot.operators import quality as Q
 from breakshot.operators import reports as R
+from breakshot.operators.rules import UNKNOWN
 from breakshot.plans.quality_jobs import judged_raw
-from breakshot.plans.stores import DimensionStore, write_report, write_report_partitions
+from breakshot.plans.stores import DimensionStore, VersionedStore, write_report, write_report_partitions
 from breakshot.session import configure, fresh_dir, work_dir
 from breakshot.sources.topics import KEY, read_table, spread
 
@@ -259,3 +261,61 @@ def player_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
 def watermark_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long a watermark must wait for 90%, 99%, 99.9% and all events of each type."""
     return P.arrival_delays(clean_with_late_inits(spark, tables_dir))
+
+
+def arrivals(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean topic and the inits that reached it late, parsed, with their time of arrival."""
+    late = spread(read_table(spark, tables_dir, "late_inits"))
+    return V.parse_clean(clean_events(spark, tables_dir), keep=(*KEY, "broker_ts")), V.parse_clean(late, keep=(*KEY, "broker_ts", "batch_id"))
+
+
+def restated_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue that live reports booked under another country than all inits together give."""
+    return E.as_of_countries(*arrivals(spark, tables_dir)).filter("live_country != final_country")
+
+
+def user_dim_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Users whose country or platform changes as late inits arrive, per micro-batch."""
+    return E.dimension_changes(*arrivals(spark, tables_dir))
+
+
+def renamed_countries(clean: DataFrame, lookup: DataFrame) -> DataFrame:
+    """``clean`` messages with the country names that ``lookup(country_id, country_name)`` gives now, and whether each ``changed``.
+
+    Only inits whose country is a text get a name, ``UNKNOWN`` if the lookup lacks
+    their id.  Messages that need no change keep their text; in the others all
+    other values stay as they are.
+    """
+    decoded = Q.decode_messages(clean)
+    payload = F.col("payload")
+    is_init = (J.json_kind(payload) == "object") & (J.as_text(J.field(payload, "event-type")) == E.INIT)
+    country, named = J.field(payload, "country"), J.field(payload, "country_name")
+    text_of = [F.when(is_init & (J.variant_type(v) == "STRING"), F.try_variant_get(v, "$", "string")) for v in (country, named)]
+    rows = decoded.select(*clean.columns, text_of[0].alias("_id"), text_of[1].alias("_old"))
+    names = lookup.select(F.col("country_id").alias("_key"), F.col("country_name").alias("_name"))
+    # Most messages have no country id; keys that no lookup holds keep them from meeting in one task.
+    spread_key = F.coalesce("_id", F.concat(F.lit("\0"), F.xxhash64("value").cast("string")))
+    found = rows.withColumn("_key", spread_key).join(names, "_key", "left").withColumn("_new", F.when(F.col("_id").isNotNull(), F.coalesce("_name", F.lit(UNKNOWN))))
+    changed = F.col("_new").isNotNull() & ~F.col("_new").eqNullSafe(F.col("_old"))
+    marked = found.withColumn("changed", changed)
+    new = X.with_member(F.when(F.col("changed"), F.col("value")), "country_name", F.col("_new"))
+    others = [c for c in clean.columns if c != "value"]
+    return marked.select(*others, F.coalesce(new, F.col("value")).alias("value"), "changed")
+
+
+def backfill_country_names(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
+    """Bring the clean topic's history up to date with the country lookup.
+
+    The history becomes a new version of the store, and the user dimension and the
+    daily report are rebuilt from it as versions of their own.  Readers keep the
+    old versions until the new ones are complete.
+    """
+    root = store or fresh_dir(spark, "clean-history")
+    history = clean_events(spark, tables_dir).unionByName(read_table(spark, tables_dir, "late_inits").drop("batch_id"))
+    clean = VersionedStore(f"{root}/clean")
+    clean.write(renamed_countries(history, read_table(spark, tables_dir, "country_lookup")))
+    stored = clean.read(spark)
+    parsed = V.parse_clean(stored)
+    VersionedStore(f"{root}/user_dim").write(E.user_dim(parsed))
+    VersionedStore(f"{root}/daily_distinct_users").write(R.daily_distinct_users(parsed))
+    return stored.select(*KEY, "value", "changed")

@@ -37,6 +37,44 @@ def write_report_partitions(report: DataFrame, path: str, partition: str) -> str
     return path
 
 
+class VersionedStore:
+    """A table on Parquet whose every version is written whole, beside the ones before it.
+
+    A version counts once Spark has marked its folder as complete, so readers see
+    the old version until the new one is there, whatever a job or its machine does
+    in between.  Old versions stay until their owner removes them.
+    """
+
+    def __init__(self, path: str):
+        self.path = path.rstrip("/")
+
+    def versions(self, spark: SparkSession, complete: bool = True) -> list[int]:
+        """Numbers of the versions, in order; with ``complete=False`` also of those cut off."""
+        jvm = spark.sparkContext._jvm
+        root = jvm.org.apache.hadoop.fs.Path(self.path)
+        fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        found = [s.getPath().getName() for s in fs.listStatus(root)] if fs.exists(root) else []
+        numbers = sorted(int(name.removeprefix("v")) for name in found if name.startswith("v"))
+        return [n for n in numbers if not complete or path_exists(spark, f"{self.folder(n)}/_SUCCESS")]
+
+    def folder(self, version: int) -> str:
+        return f"{self.path}/v{version}"
+
+    def write(self, table: DataFrame) -> int:
+        """Write ``table`` as the next version and return its number."""
+        spark = table.sparkSession
+        version = max(self.versions(spark, complete=False), default=0) + 1
+        table.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(self.folder(version))
+        return version
+
+    def read(self, spark: SparkSession, version: int | None = None) -> DataFrame:
+        """The newest complete version, or the one asked for."""
+        known = self.versions(spark)
+        if not known or (version is not None and version not in known):
+            raise FileNotFoundError(f"no complete version {version or ''} in {self.path}")
+        return spark.read.parquet(self.folder(version or known[-1]))
+
+
 class DimensionStore:
     """The user dimension on Parquet: each batch's earliest inits, merged on read.
 

@@ -8,6 +8,8 @@ topic when the Kafka connector is on the classpath.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -33,6 +35,14 @@ TEXT_SCHEMA = T.StructType(
 KEY = ("kafka_partition", "kafka_offset")
 
 
+@dataclass(frozen=True)
+class BrokerTopic:
+    """A Kafka topic, wherever a job takes a source or sink; needs the Spark Kafka connector."""
+
+    servers: str
+    topic: str
+
+
 def table_path(tables_dir: str, name: str) -> str:
     """Location of table ``name`` in a folder of Parquet table dumps."""
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -125,3 +135,25 @@ def write_kafka(messages: DataFrame, servers: str, topic: str) -> None:
         .option("topic", topic)
         .save()
     )
+
+
+def read_messages(spark: SparkSession, source: str | BrokerTopic, offsets: tuple[str, str] = ("earliest", "latest")) -> DataFrame:
+    """A fixed snapshot of a topic: a Parquet folder, or a Kafka topic between two offsets.
+
+    ``offsets`` are those that the Kafka source takes: ``earliest``, ``latest`` or
+    JSON with an offset per partition.
+    """
+    if isinstance(source, str):
+        return spark.read.parquet(source)
+    reader = spark.read.format("kafka").option("kafka.bootstrap.servers", source.servers).option("subscribe", source.topic)
+    rows = reader.option("startingOffsets", offsets[0]).option("endingOffsets", offsets[1]).load()
+    return rows.select(
+        F.col("partition").cast("bigint").alias("kafka_partition"), F.col("offset").alias("kafka_offset"), F.col("timestamp").alias("broker_ts"), "value")
+
+
+def publish(messages: DataFrame, sink: str | BrokerTopic) -> None:
+    """Add messages to a topic: a Parquet folder, or a Kafka topic."""
+    if isinstance(sink, str):
+        write_messages(messages, sink)
+    else:
+        write_kafka(messages, sink.servers, sink.topic)

@@ -42,7 +42,7 @@ def test_scan_envelopes(spark):
     rows = D.scan_envelopes(envelopes(spark, VALUES)).orderBy("kafka_offset").collect()
     assert [r["original_kind"] for r in rows] == ["object", "string", "absent", "other", "other", None]
     assert [r["stage"] for r in rows] == ["schema", "decode", "transform", "schema", None, None]
-    assert rows[0]["original"] == '{"time":1.0,"a":[1,2.5]}'
+    assert rows[0]["original"] == '{"time":1.0,"a":[1,2.50]}'
     assert rows[1]["original"] == '{"a":'
     assert rows[4]["failed_at"] is None and rows[0]["failed_at"] == 5
     assert rows[5]["reason"] is None
