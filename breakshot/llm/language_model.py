@@ -29,7 +29,7 @@ from breakshot.llm.words import words
 
 CLASSES = 32
 SMOOTHING = 0.1
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 CHUNK_TOKENS = 1 << 17
 # Parts of the tables of words and weights: at least so many, and one for each block of a larger corpus.
 PARTS = 64
@@ -85,6 +85,7 @@ def contexts(tokens: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple
     n = len(hashes)
     keys = [np.append(hashes.view(np.uint64), np.uint64(back)) * mixer for back, mixer in enumerate(MIXERS, 1)]
     distinct, place = np.unique(np.concatenate(keys) >> np.uint64(64 - KEY_BITS) & ~np.uint64(CLASSES - 1), return_inverse=True)
+    place = place.astype(np.uint32)
     return distinct, np.stack([place[np.where(nth >= back, np.roll(tokens, back), n) + (back - 1) * (n + 1)] for back in (1, 2)])
 
 
@@ -291,7 +292,7 @@ def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFr
         distinct, places = contexts(tokens, hashes, sizes)
         actual = classes[tokens]
         table = filled(answers, len(distinct))
-        seen = np.bincount((places * CLASSES + actual).ravel(), minlength=table.size).astype(np.float32)
+        seen = np.bincount((places * np.int64(CLASSES) + actual).ravel(), minlength=table.size).astype(np.float32)
         expected = np.zeros_like(table)
         for start in range(0, len(tokens), CHUNK_TOKENS):
             some = places[:, start : start + CHUNK_TOKENS]

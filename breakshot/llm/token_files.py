@@ -40,7 +40,7 @@ FOOTER_SIZE = struct.calcsize(FOOTER)
 MARK = b"TOKSEEK\n"
 FILE_DOCS = 20_000
 # A worker remembers the tokens of so many parts of words, and gives the tokenizer so many joined ones per call.
-KNOWN_PARTS, JOINED, CALL = 300_000, 256, 32
+KNOWN_PARTS, JOINED, CALL = 600_000, 256, 32
 # Marks that end many words, and the letters after which they are tokens of their own.
 TRAILING, LETTER = string.punctuation, r"[a-z0-9\x{c0}-\x{d6}\x{d8}-\x{f6}\x{f8}-\x{24f}]$"
 GAP = "\x01"

@@ -158,16 +158,22 @@ class Machine:
 
 def separate(x: np.ndarray, toxic: np.ndarray, ridge: float = 1.0, steps: int = 30) -> np.ndarray:
     """Weights of a linear support vector machine with squared hinge loss, by Newton's method."""
-    rows, sign = np.c_[x, np.ones(len(x))], np.where(toxic, 1.0, -1.0)
+    sign = np.where(toxic, 1.0, -1.0)
     share = np.where(toxic, 1 / max(toxic.sum(), 1), 1 / max((~toxic).sum(), 1)) * len(x) / 2
-    penalty = ridge * np.eye(rows.shape[1])
+    penalty = ridge * np.eye(x.shape[1] + 1)
     penalty[-1, -1] = 1e-3
-    w = np.zeros(rows.shape[1])
+    w = np.zeros(len(penalty))
     for _ in range(steps):
-        margin = 1 - sign * (rows @ w)
-        inside = margin > 0
-        active = rows[inside] * share[inside, None]
-        step = np.linalg.solve(penalty + active.T @ rows[inside], active.T @ (sign * margin)[inside] - penalty @ w)
+        curve, pull = penalty.copy(), -penalty @ w
+        for start in range(0, len(x), GROUP):
+            some = slice(start, start + GROUP)
+            rows = np.c_[x[some].astype(float), np.ones(len(x[some]))]
+            margin = 1 - sign[some] * (rows @ w)
+            inside = margin > 0
+            active = rows[inside] * share[some][inside, None]
+            curve += active.T @ rows[inside]
+            pull += active.T @ (sign[some] * margin)[inside]
+        step = np.linalg.solve(curve, pull)
         w += step
         if np.abs(step).max() < 1e-4:
             break
@@ -201,16 +207,17 @@ def train(sample: DataFrame, landmarks: int, texts: int, per_text: int) -> Machi
             used = table.sums(found, root).astype(np.float32)
             ends = np.r_[starts[1:], len(order)]
             chosen = np.concatenate([b + np.unique(np.linspace(0, n - 1, min(n, per_text)).astype(int)) for b, n in zip(np.cumsum(of_text) - of_text, of_text, strict=True) if n])
-            rows = [used[order[starts[i] : ends[i]]].sum(0).tobytes() for i in chosen]
+            rows = [used[order[starts[i] : ends[i]]].sum(0).astype(np.float16).tobytes() for i in chosen]
             bad = np.repeat(batch.column("bad").to_numpy(zero_copy_only=False).astype(bool), of_text)[chosen]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), pa.array(bad)], names=["x", "bad"])
 
     kinds = [sample.filter(c).orderBy("key").limit(texts).select("body", "bad") for c in ("bad", "not bad")]
-    rows = kinds[0].unionByName(kinds[1]).mapInArrow(describe, "x binary, bad boolean").toPandas()
-    if rows.bad.nunique() < 2:
+    rows = kinds[0].unionByName(kinds[1]).mapInArrow(describe, "x binary, bad boolean").toArrow()
+    bad = rows.column("bad").to_numpy().astype(bool)
+    if bad.all() or not bad.any():
         return None
-    x = np.frombuffer(b"".join(rows.x), np.float32).reshape(len(rows), -1)
-    return Machine(table, root @ separate(x, rows.bad.to_numpy(bool)))
+    x = np.concatenate([np.frombuffer(b"".join(chunk.to_pylist()), np.float16) for chunk in rows.column("x").chunks]).reshape(len(bad), -1)
+    return Machine(table, root @ separate(x, bad))
 
 
 def score(
