@@ -29,7 +29,7 @@ from breakshot.llm.words import words
 
 CLASSES = 32
 SMOOTHING = 0.1
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 16 << 20
 CHUNK_TOKENS = 1 << 17
 # Parts of the tables of words and weights: at least so many, and one for each block of a larger corpus.
 PARTS = 64
@@ -94,10 +94,18 @@ def values(block: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
     return pa.concat_arrays([block.column(column)] if isinstance(block, pa.RecordBatch) else block.column(column).chunks).flatten().to_numpy(zero_copy_only=False)
 
 
-def opened(block: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Tokens, text sizes, word hashes and word classes of a block."""
+def opened(block: pa.RecordBatch | pa.Table, learning: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Tokens, text sizes, word hashes and word classes of a block; if ``learning``, of its texts that aren't held out."""
     tokens = np.frombuffer(zstandard.decompress(block.column("tokens")[0].as_py()), np.uint32)
-    return tokens, *(values(block, c).astype(np.int64) for c in ("sizes", "words", "classes"))
+    sizes, hashes, classes = (values(block, c).astype(np.int64) for c in ("sizes", "words", "classes"))
+    if learning:
+        texts = ~values(block, "held_out").astype(bool)
+        tokens, sizes = tokens[np.repeat(texts, sizes)], sizes[texts]
+        used = np.zeros(len(hashes), bool)
+        used[tokens] = True
+        tokens = (np.cumsum(used) - 1).astype(np.uint32)[tokens]
+        hashes, classes = hashes[used], classes[used]
+    return tokens, sizes, hashes, classes
 
 
 def packed(numbers: np.ndarray) -> bytes:
@@ -150,26 +158,6 @@ def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (batch.slice(i, 1) for batch in batches for i in range(batch.num_rows))
 
 
-def learning_texts(blocks: DataFrame, turn: int, turns: int) -> DataFrame:
-    """The texts to learn from in the blocks of this turn."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in rows_of(batches):
-            tokens, sizes, hashes, classes = opened(row)
-            texts = ~values(row, "held_out").astype(bool)
-            if texts.any():
-                used, tokens = np.unique(tokens[np.repeat(texts, sizes)], return_inverse=True)
-                columns = (sizes[texts], pa.int32()), (hashes[used], pa.int64()), (classes[used], pa.int8())
-                lists = [pa.array([v.astype(t.to_pandas_dtype())], pa.list_(t)) for v, t in columns]
-                packed = pa.array([zstandard.compress(tokens.astype(np.uint32).tobytes(), 1)], pa.binary())
-                yield pa.RecordBatch.from_arrays([row.column("block"), lists[0], packed, *lists[1:]], names=["block", "sizes", "tokens", "words", "classes"])
-
-    schema = "block long, sizes array<int>, tokens binary, words array<long>, classes array<tinyint>"
-    # A block's number is that of its partition, shifted, and its own there.
-    mine = blocks.filter((F.shiftright("block", 32) + F.col("block")) % turns == turn)
-    return mine.select("block", "held_out", "sizes", "tokens", "words", "classes").mapInArrow(run, schema)
-
-
 def question(block: int, keys: np.ndarray, parts: int, bits: int) -> pa.RecordBatch:
     """What a block asks each part of a table about its sorted ``keys``."""
     ends = cuts(keys, parts, bits)
@@ -228,8 +216,8 @@ def uses_of(blocks: DataFrame, counts: DataFrame, parts: int) -> DataFrame:
     return asked.groupBy("part").cogroup(counts.groupBy("part")).applyInArrow(answer, USES)
 
 
-def weights_of(blocks: DataFrame, steps: DataFrame, parts: int) -> DataFrame:
-    """The weights of all contexts in ``blocks``.
+def weights_of(blocks: DataFrame, steps: DataFrame, parts: int, learning: bool = False) -> DataFrame:
+    """The weights of all contexts in ``blocks``; if ``learning``, in their texts that aren't held out.
 
     A weight is the sum of its ``steps``.  It comes with its cell in a table of the
     block's distinct contexts, in order, by classes.
@@ -237,7 +225,7 @@ def weights_of(blocks: DataFrame, steps: DataFrame, parts: int) -> DataFrame:
 
     def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            tokens, sizes, hashes, _ = opened(row)
+            tokens, sizes, hashes, _ = opened(row, learning)
             yield question(row.column("block")[0].as_py(), contexts(tokens, hashes, sizes)[0], parts, KEY_BITS)
 
     def answer(asked: pa.Table, learnt: pa.Table) -> pa.Table:
@@ -252,7 +240,7 @@ def weights_of(blocks: DataFrame, steps: DataFrame, parts: int) -> DataFrame:
                 found.append(weights[at])
         return pa.Table.from_batches([record(ANSWERED, [asked.column("block").to_pylist()[: len(cells)], cells, found])])
 
-    asked = blocks.select("block", "sizes", "tokens", "words", "classes").mapInArrow(ask, ASKED)
+    asked = blocks.select("block", "held_out", "sizes", "tokens", "words", "classes").mapInArrow(ask, ASKED)
     return asked.groupBy("part").cogroup(steps.groupBy("part")).applyInArrow(answer, ANSWERED)
 
 
@@ -276,7 +264,7 @@ def probabilities(table: np.ndarray, places: np.ndarray, bias: np.ndarray) -> np
 
 
 def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFrame:
-    """Fit the weights of all contexts in ``turns`` distributed updates, each on its own share of the texts.
+    """Fit the weights of all contexts in ``turns`` distributed updates, each on its own share of the blocks.
 
     Returns the steps of all updates.  The gradient of the log-likelihood compares
     how often a class followed a context with how often the weights expected it to.
@@ -288,7 +276,7 @@ def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFr
     prior, least = 4.0, 0.1
 
     def compare(block: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, sizes, hashes, classes = opened(block)
+        tokens, sizes, hashes, classes = opened(block, learning=True)
         distinct, places = contexts(tokens, hashes, sizes)
         actual = classes[tokens]
         table = filled(answers, len(distinct))
@@ -316,8 +304,10 @@ def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFr
 
     steps = blocks.sparkSession.createDataFrame([], STEPS)
     for turn in range(turns):
-        texts = learning_texts(blocks, turn, turns)
-        answers = weights_of(texts, steps, parts) if turn else blocks.sparkSession.createDataFrame([], ANSWERED)
+        # A block's number is that of its partition, shifted, and its own there.
+        mine = blocks.filter((F.shiftright("block", 32) + F.col("block")) % turns == turn)
+        texts = mine.select("block", "held_out", "sizes", "tokens", "words", "classes")
+        answers = weights_of(texts, steps, parts, learning=True) if turn else blocks.sparkSession.createDataFrame([], ANSWERED)
         gradient = texts.groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(compare, GRADIENT)
         steps = steps.union(saved(gradient.groupBy("part").applyInArrow(step, STEPS)))
     return steps

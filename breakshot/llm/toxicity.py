@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from breakshot.llm.quality_classifier import fit
-from breakshot.llm.shared import saved
+from breakshot.llm.shared import by_size, saved
 from breakshot.llm.words import words
 
 # Subsequences have so many characters and span at most so many; each character skipped costs the factor.
@@ -31,6 +31,7 @@ SHAPES = [(0, *rest) for rest in combinations(range(1, SPAN), LENGTH - 1)]
 SHAPE_WEIGHTS = np.array([DECAY ** (shape[-1] + 1 - LENGTH) for shape in SHAPES])
 MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0x27D4EB2F165667C5], np.uint64)
 FILTER_BITS = 20
+PIECE_BYTES = 4 << 20
 # Words are compared in groups of this many; longer ones than UNIT characters in overlapping pieces.
 GROUP, UNIT = 4096, 32
 # A sentence ends with a word that matches, or after so many words.
@@ -137,6 +138,11 @@ def sentences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, list
     return of_text, starts, order, names
 
 
+def pieces(texts: pa.Array) -> Iterator[pa.Array]:
+    """``texts`` in slices of bounded size."""
+    return (b.column("text") for b in by_size(iter([pa.RecordBatch.from_arrays([texts], names=["text"])]), "text", PIECE_BYTES))
+
+
 @dataclass(frozen=True)
 class Machine:
     """Rates sentences: ``weights`` for the likeness to each landmark, and what a sentence without any gets."""
@@ -146,6 +152,10 @@ class Machine:
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """For each text its highest sentence rating, the sum of all positive ones and its number of sentences (two on a log scale)."""
+        return np.concatenate([self.rated(piece) for piece in pieces(texts)]) if len(texts) else np.zeros((0, 3))
+
+    def rated(self, texts: pa.Array) -> np.ndarray:
+        """The ``evidence`` of a few texts."""
         of_text, starts, order, names = sentences(texts)
         out = np.zeros((len(texts), 3))
         if len(order):
@@ -200,7 +210,7 @@ def train(sample: DataFrame, landmarks: int, texts: int, per_text: int) -> Machi
     root = vectors / np.sqrt(np.maximum(values, 1e-2)) @ vectors.T
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in by_size(batches, "body", PIECE_BYTES):
             of_text, starts, order, found = sentences(batch.column("body"))
             if not len(order):
                 continue
