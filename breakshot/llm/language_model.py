@@ -1,12 +1,12 @@
 """Scoring texts with a hashed maximum-entropy language model.
 
-The model predicts the class of the next word from the two words before it (the
-previous one, and, skipping it, the one before that), by a softmax over classes;
-within its class, a word has its smoothed relative frequency.  Classes group words
-by their endings.
+The model predicts the class of the next word from the words before it (the
+previous one, the one before that, and both), by a softmax over classes; within
+its class, a word has its smoothed relative frequency.  Classes group words by
+their endings.
 
 Every context keeps weights of its own for the classes that followed it, so what
-is learned grows with the corpus.  Weights too small to matter are left out.  Word counts and weights are tables, joined to
+is learned grows with the corpus.  Word counts and weights are tables, joined to
 the texts by shuffle, never broadcast.  To keep that cheap, texts are first packed
 into blocks that list each of their distinct words once, and weights into parts
 by ranges of their keys.
@@ -29,12 +29,12 @@ from breakshot.llm.words import words
 
 CLASSES = 32
 SMOOTHING = 0.1
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 CHUNK_TOKENS = 1 << 17
 # Parts of the tables of words and weights: at least so many, and one for each block of a larger corpus.
 PARTS = 64
-# Odd multipliers that tell the kinds of context apart: one word back, two back.
-MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+# Odd multipliers that tell the kinds of context apart: one word back, two back, both.
+MIXERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 # Context keys have so many bits, above those of a class.
 KEY_BITS = 48
 BLOCK = "block long, ids array<long>, held_out array<boolean>, sizes array<int>, tokens binary, words array<long>, classes array<tinyint>, uses array<int>"
@@ -83,10 +83,12 @@ def contexts(tokens: np.ndarray, hashes: np.ndarray, sizes: np.ndarray) -> tuple
     """
     nth = np.arange(len(tokens)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     n = len(hashes)
-    keys = [np.append(hashes.view(np.uint64), np.uint64(back)) * mixer for back, mixer in enumerate(MIXERS, 1)]
-    distinct, place = np.unique(np.concatenate(keys) >> np.uint64(64 - KEY_BITS) & ~np.uint64(CLASSES - 1), return_inverse=True)
+    single = [np.append(hashes.view(np.uint64), np.uint64(back)) * MIXERS[back - 1] for back in (1, 2)]
+    one, two = (np.where(nth >= back, np.roll(tokens, back), n) for back in (1, 2))
+    both = (single[0][one] ^ single[1][two]) * MIXERS[2]
+    distinct, place = np.unique(np.concatenate([*single, both]) >> np.uint64(64 - KEY_BITS) & ~np.uint64(CLASSES - 1), return_inverse=True)
     place = place.astype(np.uint32)
-    return distinct, np.stack([place[np.where(nth >= back, np.roll(tokens, back), n) + (back - 1) * (n + 1)] for back in (1, 2)])
+    return distinct, np.stack([place[one], place[two + n + 1], place[2 * (n + 1) :]])
 
 
 def values(block: pa.RecordBatch | pa.Table, column: str) -> np.ndarray:
@@ -270,10 +272,9 @@ def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFr
     how often a class followed a context with how often the weights expected it to.
     Each weight moves by the ratio of both, on a log scale, which needs no learning
     rate: common contexts don't overshoot and rare ones, held back by ``prior``,
-    don't run away.  A move below ``least`` isn't made: it would change a
-    probability by less than a tenth.
+    don't run away.
     """
-    prior, least = 4.0, 0.1
+    prior = 5.0
 
     def compare(block: pa.Table, answers: pa.Table) -> pa.Table:
         tokens, sizes, hashes, classes = opened(block, learning=True)
@@ -298,8 +299,7 @@ def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFr
 
     def step(key: tuple, rows: pa.Table) -> pa.Table:
         features, seen, expected = added(*(np.concatenate(arrays(rows, c, t)) for c, t in (("features", np.uint64), ("seen", np.float32), ("expected", np.float32))))
-        moved = (np.log((seen + prior) / (expected + prior)) / 1.5).astype(np.float32)
-        features, moved = features[np.abs(moved) >= least], moved[np.abs(moved) >= least]
+        moved = (np.log((seen + prior) / (expected + prior)) / 2).astype(np.float32)
         return pa.Table.from_batches([record(STEPS, [[key[0].as_py()], [features], [moved]])])
 
     steps = blocks.sparkSession.createDataFrame([], STEPS)
@@ -314,7 +314,7 @@ def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFr
 
 
 def score(
-    docs: DataFrame, held_out: str = "crc32(cast(doc_id as string)) % 10 = 0", turns: int = 4, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, held_out: str = "crc32(cast(doc_id as string)) % 10 = 0", turns: int = 6, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """Log10 probabilities of every text of ``docs``, learned from those where ``held_out`` isn't true.
 
