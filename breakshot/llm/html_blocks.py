@@ -22,7 +22,9 @@ INLINE = {
 SELF_ENDING = {"p": {"div", "article", "section", "td", "li", "body"}, "li": {"ul", "ol"}, "option": {"select"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}}
 NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
-PATH_SLOTS, WORD_SLOTS = 512, 64
+PATH_SLOTS, WORD_SLOTS = 1024, 64
+# Names also count by their pieces of so many letters, so that a compound is known by its parts.
+PIECE = 4
 WIDTH = PATH_SLOTS + WORD_SLOTS + 3
 
 
@@ -145,6 +147,8 @@ class Vectors:
                 for name in names:
                     for part in NAME_PARTS.findall(name):
                         row[slot(part.lower(), PATH_SLOTS)] = 1
+                        for start in range(len(part) - PIECE + 1):
+                            row[slot(f"~{part[start : start + PIECE].lower()}", PATH_SLOTS)] = 0.5
             self.paths[path] = row
         return self.paths[path]
 
@@ -195,9 +199,11 @@ def invented_page(rng: random.Random) -> tuple[list[Block], list[bool]]:
     def other(outer: list[str], kind: str | None = None) -> None:
         kind = kind or rng.choice([*OTHER_PARTS])
         name = rng.choice(OTHER_PARTS[kind].split())
-        tag = rng.choice([kind, kind, "div", "section" if kind != "header" else "div"])
+        tag = rng.choice([kind, kind, "div", "section" if kind != "header" else "div", "ul" if kind in ("nav", "section") else "div"])
         # Parts may have telling tags, telling names or both.
-        here = [*outer, tag if tag == kind and kind not in ("div", "section") and rng.random() < 0.4 else f"{tag} {name}"]
+        here = [*outer, tag if tag == kind and kind not in ("div", "section") and rng.random() < 0.4 else f"{tag} {name}{rng.choice(['', '', *SYLLABLES])}"]
+        if tag == "ul":
+            here.append("li")
         if kind == "nav":
             for _ in range(rng.randint(2, 9)):
                 add([*here, "ul", "li"], 1, 4, False, 1.0)
@@ -217,7 +223,7 @@ def invented_page(rng: random.Random) -> tuple[list[Block], list[bool]]:
         other(outer)
     plain = rng.random()
     tag = rng.choice(["article", "article", "main", "div", "section"])
-    here = [*outer, *rng.choice([[], [], ["main"], ["div col"]]), tag if tag in ("article", "main") and plain < 0.6 else f"{tag} {rng.choice(MAIN_NAMES)}"]
+    here = [*outer, *rng.choice([[], [], ["main"], ["div col"]]), tag if plain < (0.6 if tag in ("article", "main") else 0.3) else f"{tag} {rng.choice(MAIN_NAMES)}"]
     if rng.random() < 0.85:
         # A header inside an article element holds its title; any other belongs to the site.
         add([*here, *rng.choice([["h1"]] * 4 + [["h2"]] * 3 + [["header", "h1"]] * (tag == "article"))], 1, 14, True)

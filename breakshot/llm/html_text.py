@@ -119,7 +119,7 @@ def trained(pages: int = 4000, epochs: int = 7, hidden: int = 12, seed: int = 7)
     """A labeller fitted by Adam on ``pages`` invented pages; the same arguments give the same one."""
     rng, vectors = random.Random(seed), Vectors()
     made = [invented_page(rng) for _ in range(pages)]
-    made = [(vectors.rows(blocks), np.array(labels, np.float32)) for blocks, labels in made]
+    made = [(vectors.rows(blocks).astype(np.float16), np.array(labels, np.float32)) for blocks, labels in made]
     model = Labeller(hidden, seed)
     first = [np.zeros_like(w) for w in model.weights()]
     second = [np.zeros_like(w) for w in model.weights()]
