@@ -8,6 +8,8 @@ orders, and only the vectors nearest by that distance are compared exactly.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -19,8 +21,10 @@ from breakshot.llm.shared import saved
 class PermutationIndex:
     """Inverted files of one segment of vectors."""
 
-    def __init__(self, vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> None:
-        self.vectors, self.pivots, self.prefix = vectors, pivots, min(prefix, len(pivots))
+    def __init__(self, vectors: np.ndarray, ids: np.ndarray, pivots: np.ndarray, prefix: int) -> None:
+        self.vectors, self.ids, self.pivots, self.prefix = vectors, ids, pivots, min(prefix, len(pivots))
+        # How far a product in single precision can be from the exact one, for a query of length 1.
+        self.error = 2 * vectors.shape[1] * np.finfo(np.float32).eps * np.sqrt((vectors.astype(np.float64) ** 2).sum(1).max())
         order = self.order(vectors)
         by_pivot = np.argsort(order.ravel(), kind="stable")
         self.rows, self.ranks = np.divmod(by_pivot, self.prefix)
@@ -44,13 +48,17 @@ class PermutationIndex:
         return np.argpartition(-common, wanted - 1)[:wanted] if wanted < len(common) else np.arange(len(common))
 
     def search(self, query: np.ndarray, order: np.ndarray, k: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-        """The ``k`` rows of largest inner product among the candidates, and their products in double precision."""
+        """The ``k`` rows of largest inner product among the candidates, and their products in double precision.
+
+        Ties go to the smaller id.  Single precision only rules out rows that cannot
+        be among the ``k`` whatever its error.
+        """
         rows = self.candidates(order, share, 4 * k)
-        rough = self.vectors[rows] @ query
-        if len(rows) > 2 * k:
-            rows = rows[np.argpartition(-rough, 2 * k)[: 2 * k]]
-        exact = self.vectors[rows].astype(np.float64) @ query.astype(np.float64)
-        best = np.argsort(-exact, kind="stable")[:k]
+        if len(rows) > k:
+            rough = self.vectors[rows] @ query
+            rows = rows[rough >= np.partition(rough, -k)[-k] - 2 * self.error * np.linalg.norm(query.astype(np.float64))]
+        exact = np.array([math.fsum(products) for products in self.vectors[rows].astype(np.float64) * query.astype(np.float64)])
+        best = np.lexsort((self.ids[rows], -exact))[:k]
         return rows[best], exact[best]
 
 
@@ -65,8 +73,8 @@ def nearest(
     is_query: Column,
     k: int = 20,
     pivots: int = 128,
-    prefix: int = 16,
-    share: float = 0.7,
+    prefix: int = 32,
+    share: float = 0.4,
     segment_rows: int = 16_384,
     query_rows: int = 1_024,
     id_col: str = "vec_id",
@@ -104,7 +112,8 @@ def nearest(
         found: list[tuple[int, int, float]] = []
         if left.num_rows and right.num_rows:
             matrix = lambda table: table.column("v").combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
-            index, queries, names = PermutationIndex(matrix(left), centres, prefix), matrix(right), left.column("ids").to_pylist()
+            names = left.column("ids").to_pylist()
+            index, queries = PermutationIndex(matrix(left), np.array([ids[0] for ids in names]), centres, prefix), matrix(right)
             for query_id, query, order in zip(right.column("query_id").to_pylist(), queries, index.order(queries), strict=True):
                 hits = zip(*(x.tolist() for x in index.search(query, order, k + 1, share)), strict=True)
                 named = sorted((-score, i) for row, score in hits for i in names[row] if i != query_id)[:k]
