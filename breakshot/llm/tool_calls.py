@@ -30,6 +30,17 @@ class Parameter:
     required: bool = True
 
 
+def parsed(text: Column) -> Column:
+    """A text that is exactly one JSON value, as a VARIANT; null for any other.
+
+    The parser ignores what follows a value.  So the text is parsed as the first
+    item of a list that ends with the text's own hash, which it can't contain.
+    """
+    seal = F.sha2(text, 256)
+    items = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), seal, F.lit('"]'))), "$", "array<variant>")
+    return F.when((F.size(items) == 2) & (F.try_variant_get(F.get(items, F.lit(1)), "$", "string") == seal), F.get(items, F.lit(0)))
+
+
 Tools = Mapping[str, Mapping[str, Parameter]]
 
 
@@ -95,10 +106,10 @@ def link(calls: DataFrame, results: DataFrame, tools: Tools) -> DataFrame:
         calls.filter(named[0] & named[1]).groupBy(*KEY).agg(F.min(F.struct(*fields)).alias("call")).select(*KEY, "call.*")
     )
     answers = results.filter(named[0] & named[1]).groupBy(*KEY).agg(F.min(F.struct("turn", "content")).alias("answer"))
-    parsed = first.withColumn("arguments", F.try_parse_json("arguments"))
+    checked = first.withColumn("arguments", parsed(F.col("arguments")))
     record = F.struct("arguments", F.col("call_id").alias("id"), "name", F.col("answer.content").alias("result"))
     return (
-        parsed.join(answers, KEY, "left").join(steps(first.select(*KEY, "after")), KEY)
+        checked.join(answers, KEY, "left").join(steps(first.select(*KEY, "after")), KEY)
         .select(
             "conv_id", "step", "turn", "call_id", F.col("answer").isNotNull().alias("answered"),
             problems(F.col("name"), F.col("arguments"), tools).alias("problems"),
