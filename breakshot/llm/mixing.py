@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from breakshot.llm.shared import lookup, saved
+from breakshot.llm.shared import lookup, saved, unused
 
 BLANK = r"[\x20\x09-\x0D]+"
 
@@ -86,14 +86,16 @@ def mix(
     drawn = [F.sum(F.col("size") * copies(F.col("plan.rate"), draw("id", F.lit(k)))).alias(f"seed{k}") for k in range(seeds)]
     tried = narrow.join(plan, F.col("source").eqNullSafe(F.col("plan.source"))).groupBy("plan").agg(*drawn)
     misses = F.array(*[F.struct(F.abs(F.col(f"seed{k}") - F.col("plan.target")).alias("miss"), F.lit(k).alias("seed")) for k in range(seeds)])
-    chosen = lookup(tried.select(F.struct("plan.*", F.array_min(misses)["seed"].alias("seed")).alias("mix_plan")))
-    taken = copies(F.col("mix_plan.rate"), draw(id_col, F.col("mix_plan.seed")))
+    name = unused(docs, "mix_plan")
+    chosen = lookup(tried.select(F.struct("plan.*", F.array_min(misses)["seed"].alias("seed")).alias(name)))
+    of_source = F.col(name)
+    taken = copies(of_source["rate"], draw(id_col, of_source["seed"]))
     size = word_count(F.col(text_col))
     added = {
-        "size": size, "source_size": F.col("mix_plan.source_size"), "target": F.col("mix_plan.target"),
+        "size": size, "source_size": of_source["source_size"], "target": of_source["target"],
         "taken": size * taken, "copies": taken,
     }
-    return docs.join(chosen, docs[source_col].eqNullSafe(F.col("mix_plan.source"))).withColumns(added).drop("mix_plan")
+    return docs.join(chosen, docs[source_col].eqNullSafe(of_source["source"])).withColumns(added).drop(name)
 
 
 def mixed(docs: DataFrame, **options: object) -> DataFrame:

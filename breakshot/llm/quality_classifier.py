@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from breakshot.llm.shared import lookup
+from breakshot.llm.shared import lookup, unused
 
 BYTE_GROUPS = (b"abcdefghijklmnopqrstuvwxyz", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"0123456789", b" ", b"\n\t\r\x0b\x0c", b".,;:'\"()-!?", b"#*$%&|<>{}[]\\^~_=+@/`")
 
@@ -85,7 +85,8 @@ def train(docs: DataFrame, labels: DataFrame, max_labels: int, id_col: str, text
     def measure(texts: pa.Array) -> pa.Array:
         return pa.array([features(t.as_py()).tolist() for t in texts], pa.list_(pa.float64()))
 
-    rows = docs.join(chosen, F.col(id_col) == F.col("labelled_id")).select(measure(F.col(text_col).cast("binary")).alias("x"), "good").toPandas()
+    texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("binary").alias("text"))
+    rows = texts.join(chosen, F.col("id") == F.col("labelled_id")).select(measure("text").alias("x"), "good").toPandas()
     return fit(np.array(rows.x.tolist()), rows.good.to_numpy(float))
 
 
@@ -135,11 +136,12 @@ def classify(
     model = train(docs, labels, max_labels, id_col, text_col)
     text = F.col(text_col)
     ratings = docs.select(F.col(site_col).alias("site"), F.col(section_col).alias("section"), rated(text, model).alias("p"))
-    records = lookup(site_records(ratings, strength))
-    same = docs[site_col].eqNullSafe(F.col("record.site")) & docs[section_col].eqNullSafe(F.col("record.section"))
-    judged = docs.join(records, same).withColumn("doc_quality", rated(text, model)).withColumn("site_standing", F.col("record.standing"))
+    name = unused(docs, "record")
+    records, record = lookup(site_records(ratings, strength).withColumnRenamed("record", name)), F.col(name)
+    same = docs[site_col].eqNullSafe(record["site"]) & docs[section_col].eqNullSafe(record["section"])
+    judged = docs.join(records, same).withColumn("doc_quality", rated(text, model)).withColumn("site_standing", record["standing"])
     quality = 1 / (1 + F.exp(-(log_odds(F.col("doc_quality")) + F.col("site_standing"))))
-    return judged.withColumn("quality", quality).withColumn("kept", F.col("quality") >= threshold).drop("record")
+    return judged.withColumn("quality", quality).withColumn("kept", F.col("quality") >= threshold).drop(name)
 
 
 def good_documents(docs: DataFrame, labels: DataFrame, **options: object) -> DataFrame:

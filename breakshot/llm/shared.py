@@ -30,6 +30,14 @@ def lookup(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
     return F.broadcast(table) if table.count() <= max_rows else table
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``docs`` has a column of that name."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def numbered(docs: DataFrame) -> DataFrame:
     """``(row_key, row)``: every row of ``docs`` with a number of its own, saved so that the numbers never change."""
     return saved(docs.select(F.monotonically_increasing_id().alias("row_key"), F.struct(*docs.columns).alias("row")))

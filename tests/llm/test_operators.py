@@ -181,6 +181,15 @@ def test_nearest_vectors_reach_the_promised_recall(spark):
     assert len(found) == 300 and hits / 300 >= 0.9
 
 
+def test_equal_scores_go_to_smaller_ids(spark):
+    """Made-up vectors that all have the same product with the query but differ from each other."""
+    rng = np.random.default_rng(4)
+    rows = [(0, [1.0] + [0.0] * 8)] + [(i, [0.5, *rng.normal(size=8).tolist()]) for i in range(1, 400)]
+    frame = spark.createDataFrame(random.Random(2).sample(rows, len(rows)), "vec_id long, embedding array<float>")
+    found = neighbours.nearest(frame, F.col("vec_id") == 0, share=1.0, segment_rows=150).orderBy("rank").collect()
+    assert [(r.vec_id, r.score) for r in found] == [(i, 0.5) for i in range(1, 21)]
+
+
 def test_main_text_leaves_out_the_rest_of_the_page(spark):
     page = (
         "<header><h1>My site</h1></header><nav class=menu><a href=/>Home</a></nav><article><h1>A &amp; B</h1><p>First \n part of the text.<p>Second <b>part</b> of it."
@@ -191,6 +200,22 @@ def test_main_text_leaves_out_the_rest_of_the_page(spark):
     assert texts[1] == "A & B\nFirst part of the text.\nSecond part of it." and texts[2] == texts[3] == ""
 
 
+ARTICLE = "<h1>Flood</h1><p>The river had risen in the night and nobody was on the road.</p><p>By noon the town waited for news from the hills.</p><p>It came late.</p>"
+
+
+@pytest.mark.parametrize("page", [
+    f"<article>{ARTICLE}</article><ol class=commentlist><li><p>Great piece, thank you.</p></li><li><p>I was there too.</p></li></ol>",
+    f"<div class=cookie>We use cookies to improve this site.</div><div>{ARTICLE}</div>",
+    f"<div>{ARTICLE}</div><div class=cookiebar>We use cookies to improve this site.</div><div id=usercomments><p>I was there too.</p></div>",
+    f"<ul class=topmenu><li><a href=/>Home</a></li></ul><div>{ARTICLE}</div><div class=footerlinks>About us</div>",
+])
+def test_comments_and_notices_are_left_out_of_plain_pages(page):
+    """Made-up pages whose article has no telling name, beside parts with compound names."""
+    blocks = html_blocks.Blocks(f"<html><body>{page}</body></html>").found
+    (scores,) = html_text.label(html_text.trained(), [blocks], html_blocks.Vectors())
+    assert [b.text for b, s in zip(blocks, scores, strict=True) if s > 0.5] == [b.text for b in html_blocks.Blocks(ARTICLE).found]
+
+
 @pytest.mark.parametrize("start", ["<body>", "", "<div>"])
 def test_a_head_without_end_tag_hides_no_text(start):
     page = f"<html><head><title>T</title><noscript><p>no</p></noscript><style>p {{}}</style>\n{start}<article><p>First part.</p></article>"
@@ -212,6 +237,42 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found[2, "y"].problems == ["a is not of type integer", "z is unknown"] and found[2, "q"].problems == ["arguments are not a JSON object"]
 
 
+def test_arguments_must_be_one_json_text(spark):
+    """Made-up arguments, most of them with something after the first value."""
+    texts = ['{"a": 1} junk', '{"a": 1} {"a": 2}', '{"a": 1}],[2', '{"a": 1}, 2', '{"a": 1', "", None, ' {"a": 1}\n']
+    calls = spark.createDataFrame([(1, i, str(i), "add", t, None) for i, t in enumerate(texts)], "conv_id long, turn long, call_id string, name string, arguments string, after string")
+    results = spark.createDataFrame([], "conv_id long, turn long, call_id string, content string")
+    found = {r.turn: r.problems for r in tool_calls.link(calls, results, {"add": {"a": tool_calls.Parameter("integer")}}).collect()}
+    assert found == {i: [] if i == 7 else ["arguments are not a JSON object"] for i in range(8)}
+
+
+@pytest.mark.parametrize("name", ["mix_plan", "plan", "record", "good", "labelled_id", "id", "RECORD", "quality"])
+def test_extra_columns_may_have_any_name(docs, spark, name):
+    named = docs.select("doc_id", "text", "lang", "source", F.lit("mine").alias(name))
+    labels = spark.createDataFrame([(i, i % 2) for i in range(40)], "doc_id long, quality int")
+    assert mixing.mix(named).filter(F.col(name) == "mine").count() == docs.count()
+    assert quality_classifier.classify(named, labels).filter("doc_quality is not null").count() == docs.count()
+
+
+def test_target_words_equal_a_plain_share_out(docs):
+    """Targets recomputed by handing the excess of full sources to the others until none is left."""
+    rows = mixing.mix(docs).collect()
+    sizes = {}
+    for r in rows:
+        sizes[r.source] = sizes.get(r.source, 0) + len(WORD.findall(r.text or ""))
+    weights = dict(zip(sorted(sizes, key=lambda s: (s is None, s or "")), [3, 1, 2] * len(sizes)))
+    full, want = set(), {}
+    while True:
+        rest = 1.5 * sum(sizes.values()) - sum(2 * sizes[s] for s in full)
+        free = sum(w for s, w in weights.items() if s not in full)
+        want = {s: 2 * sizes[s] if s in full else rest * weights[s] / free for s in sizes}
+        over = {s for s in sizes if want[s] > 2 * sizes[s]}
+        if not over:
+            break
+        full |= over
+    assert all(r.target == pytest.approx(want[r.source]) and r.source_size == sizes[r.source] for r in rows)
+
+
 def test_empty_tables_give_empty_results(spark, scratch):
     docs = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([], "doc_id long, quality int")
