@@ -193,8 +193,8 @@ def dead_letter_envelopes(judged: DataFrame, failed_at: Column | None = None, ke
     )
 
 
-def envelope_json(dead: DataFrame, keep: Sequence[str] = ("kafka_partition", "kafka_offset")) -> DataFrame:
-    """Dead letters as topic messages: ``{"reason", "original", "failed_at"}``.
+def envelope_text() -> Column:
+    """The topic message of a dead letter: ``{"reason", "original", "failed_at"}``, from its columns.
 
     A schema or transform failure carries its original as a JSON object; a
     decode failure carries the text as a JSON string.  The text is kept as
@@ -203,7 +203,7 @@ def envelope_json(dead: DataFrame, keep: Sequence[str] = ("kafka_partition", "ka
     original = F.when(
         F.col("stage") == "decode", F.to_json(F.col("original").cast("variant"))
     ).otherwise(F.col("original"))
-    value = F.concat(
+    return F.concat(
         F.lit('{"reason":'),
         F.to_json(F.col("reason").cast("variant")),
         F.lit(',"original":'),
@@ -212,7 +212,11 @@ def envelope_json(dead: DataFrame, keep: Sequence[str] = ("kafka_partition", "ka
         F.col("failed_at").cast("string"),
         F.lit("}"),
     )
-    return dead.select(*keep, value.alias("value"))
+
+
+def envelope_json(dead: DataFrame, keep: Sequence[str] = ("kafka_partition", "kafka_offset")) -> DataFrame:
+    """Dead letters as topic messages."""
+    return dead.select(*keep, envelope_text().alias("value"))
 
 
 def counters(judged: DataFrame) -> DataFrame:

@@ -80,12 +80,9 @@ class ReportStream:
         self.matches = f"{self.out_dir}/minute_matches_by_country"
         self.checkpoint = f"{self.out_dir}/_checkpoint"
 
-    def _store_facts(self, facts: DataFrame, path: str, batch_id: int) -> list:
+    def _store_facts(self, facts: DataFrame, path: str, batch_id: int) -> None:
         rows = facts.withColumns({"time_slot": self.slot(F.col("ts")), "batch_id": F.lit(batch_id).cast("bigint")})
-        if rows.isEmpty():
-            return []
         write_report_partitions_multi(rows, path, ["time_slot", "batch_id"])
-        return [r[0] for r in rows.select("time_slot").distinct().collect() if r[0] is not None]
 
     def slot(self, ts) -> F.Column:
         """The time slot of a timestamp: whole ``slot_seconds`` since the epoch."""
@@ -99,17 +96,29 @@ class ReportStream:
             dim = self.dims.read(spark)
             purchases = E.enrich_purchases(parsed, dim).select("ts", "purchase_value", "user_id", "country_name")
             players = E.attach_country(E.match_player_slots(parsed), dim, "uid").select("ts", "slot", "uid", "country_name")
-            touched = set(self._store_facts(purchases, self.purchases, batch_id))
-            touched |= set(self._store_facts(players, self.players, batch_id))
-            if touched:
-                self.refresh(spark, sorted(touched))
+            self._store_facts(purchases, self.purchases, batch_id)
+            self._store_facts(players, self.players, batch_id)
+            facts = E.purchases(parsed).select("ts").union(E.matches(parsed).select("ts"))
+            self.refresh(spark, facts.select(self.slot(F.col("ts")).alias("time_slot")).distinct())
         finally:
             parsed.unpersist()
 
-    def refresh(self, spark: SparkSession, time_slots: list) -> None:
-        """Recompute the reports of the given time slots from the stored facts."""
-        stored = read_store_or_empty(spark, self.purchases, PURCHASE_FACTS).filter(F.col("time_slot").isin(time_slots))
-        players = read_store_or_empty(spark, self.players, PLAYER_FACTS).filter(F.col("time_slot").isin(time_slots))
+    def refresh(self, spark: SparkSession, time_slots: DataFrame) -> None:
+        """Recompute the reports of the given ``time_slot`` rows from the stored facts.
+
+        The range of slots prunes the stores' partitions at once, the join to the
+        slots those in between.
+        """
+        first, last = time_slots.agg(F.min("time_slot"), F.max("time_slot")).first()
+        if first is None:
+            return
+        within = F.col("time_slot").between(first, last)
+
+        def of_slots(path: str, schema: T.StructType) -> DataFrame:
+            facts = read_store_or_empty(spark, path, schema).filter(within)
+            return facts.join(time_slots.filter(within), "time_slot", "left_semi")
+
+        stored, players = of_slots(self.purchases, PURCHASE_FACTS), of_slots(self.players, PLAYER_FACTS)
 
         def slotted(report: DataFrame) -> DataFrame:
             return report.withColumn("time_slot", self.slot(F.col("window_start")))

@@ -16,8 +16,7 @@ from breakshot.streaming.stateful import dedupe_within_watermark, to_files, to_t
 from breakshot.operators.dead_letters import scan_envelopes
 from tests.test_decode_and_validate import INIT, with_change
 
-M0 = 1719100000000 - 1719100000000 % 60000  # the start of a minute
-M10 = M0 + 10 * 60000
+EVENING = dt.datetime(2026, 3, 2, 18)
 
 
 def land(spark, folder, rows, schema, name):
@@ -31,57 +30,63 @@ def land(spark, folder, rows, schema, name):
 
 
 def message(offset, event):
-    return (0, offset, dt.datetime(2024, 6, 23, 0, 0, offset), json.dumps(event))
+    return (0, offset, EVENING + dt.timedelta(days=1, seconds=offset), json.dumps(event))
 
 
-def buy(uid, time_ms):
-    return {"event-type": "in-app-purchase", "time": time_ms, "purchase_value": 1.0, "user-id": uid, "product-id": "p"}
+def millis(minute):
+    """Epoch milliseconds, ``minute`` minutes after the evening began."""
+    return int((EVENING.replace(tzinfo=dt.UTC) + dt.timedelta(minutes=minute)).timestamp() * 1000)
 
 
-def init(uid, country):
-    return {"event-type": "init", "time": M0, "user-id": uid, "country_name": country, "platform": "IOS"}
+def buy(uid, minute, value):
+    return {"event-type": "in-app-purchase", "time": millis(minute), "purchase_value": value, "user-id": uid, "product-id": "cue"}
+
+
+def init(uid, minute, country):
+    return {"event-type": "init", "time": millis(minute), "user-id": uid, "country_name": country, "platform": "WEB"}
+
+
+def match(a, b, minute):
+    return {"event-type": "match", "time": millis(minute), "user-a": a, "user-b": b}
 
 
 def run(spark, job, folder):
     drain(job.start(read_topic_stream(spark, folder, TEXT_SCHEMA, max_files_per_trigger=1)))
 
 
-def test_report_stream_scenario(spark, scratch):
+def test_late_inits_change_the_country_of_later_facts_only(spark, scratch):
+    """Made-up events: an init that arrives late, but is earlier than the one known, moves its user."""
     topic, job = f"{scratch}/clean", ReportStream(f"{scratch}/reports")
     batches = [
-        [buy("u1", M0 + 1)],
-        [buy("u2", M0 + 2), init("u1", "Kelmora"), init("u2", "Ostvik")],
-        [buy("u2", M0 + 3), buy("u3", M0 + 4)],
-        [buy("u1", M10 + 1)],
+        [init("ana", 50, "Ostvik"), buy("ana", 60, 3.0), match("ana", "bo", 61)],
+        [init("ana", 10, "Kelmora"), match("bo", "ana", 61)],
+        [buy("ana", 60, 2.5), buy("bo", 60, 0.25), init("ana", 70, "Ostvik")],
     ]
-    offset = 0
     for k, events in enumerate(batches):
-        land(spark, topic, [message(offset + i, e) for i, e in enumerate(events)], TEXT_SCHEMA, f"b{k}")
-        offset += len(events)
+        land(spark, topic, [message(10 * k + i, e) for i, e in enumerate(events)], TEXT_SCHEMA, f"b{k}")
     run(spark, job, topic)
 
-    def metrics():
-        return {r["window_start"]: (r["purchase_count"], r["distinct_users"]) for r in job.report(spark, job.metrics).collect()}
+    def found(path, *columns):
+        rows = job.report(spark, path).collect()
+        return {((r.window_start - EVENING).total_seconds() / 60, *(r[c] for c in columns[:-1])): r[columns[-1]] for r in rows}
 
-    def revenue():
-        return {(r["window_start"], r["country_name"]): r["revenue"] for r in job.report(spark, job.revenue).collect()}
+    def reports():
+        return found(job.metrics, "purchase_count"), found(job.metrics, "distinct_users"), found(job.revenue, "country_name", "revenue"), found(job.matches, "country_name", "matches")
 
-    m0, m10 = dt.datetime.utcfromtimestamp(M0 / 1000), dt.datetime.utcfromtimestamp(M10 / 1000)
-    assert metrics() == {m0: (4, 3), m10: (1, 1)}
-    assert revenue() == {(m0, "UNKNOWN"): 2.0, (m0, "Ostvik"): 2.0, (m10, "Kelmora"): 1.0}
-    # A restart resumes after the last batch; a late purchase updates its own minute.
-    land(spark, topic, [message(offset, buy("u1", M0 + 5))], TEXT_SCHEMA, "b4")
+    slots = {(61, "Ostvik"): 1, (61, "Kelmora"): 1, (61, "UNKNOWN"): 2}
+    assert reports() == ({(60,): 3}, {(60,): 2}, {(60, "Ostvik"): 3.0, (60, "Kelmora"): 2.5, (60, "UNKNOWN"): 0.25}, slots)
+    # After a restart, purchases of many hours ago get minutes of their own and change no other.
+    old = {-60 * hours: 1.0 for hours in range(1, 400, 19)}
+    land(spark, topic, [message(40 + i, buy("bo", minute, 1.0)) for i, minute in enumerate(old)], TEXT_SCHEMA, "b3")
     run(spark, job, topic)
-    after = (metrics(), revenue())
-    assert after[0][m0] == (5, 3)
-    assert after[1][(m0, "Kelmora")] == 1.0
+    after = reports()
+    assert after[0] == {(60,): 3} | {(m,): 1 for m in old} and after[3] == slots
+    assert after[2] == {(60, "Ostvik"): 3.0, (60, "Kelmora"): 2.5, (60, "UNKNOWN"): 0.25} | {(m, "UNKNOWN"): v for m, v in old.items()}
     # Retrying the last batch leaves every store as it was.
-    batch = spark.read.schema(TEXT_SCHEMA).parquet(f"{topic}/b4.parquet")
-    last = max(r["batch_id"] for r in spark.read.parquet(job.purchases).select("batch_id").distinct().collect())
-    job.process(batch, last)
-    assert (metrics(), revenue()) == after
-    assert spark.read.parquet(job.purchases).count() == 6
-    assert {r["uid"]: r["country_name"] for r in job.dims.read(spark).collect()} == {"u1": "Kelmora", "u2": "Ostvik"}
+    last = spark.read.parquet(job.purchases).agg({"batch_id": "max"}).first()[0]
+    job.process(spark.read.schema(TEXT_SCHEMA).parquet(f"{topic}/b3.parquet"), last)
+    assert reports() == after and spark.read.parquet(job.purchases).count() == 3 + len(old)
+    assert [(r.uid, r.country_name) for r in job.dims.read(spark).collect()] == [("ana", "Kelmora")]
 
 
 def test_quality_stream_restart_and_retry(spark, scratch, sf0001):
