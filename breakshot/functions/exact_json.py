@@ -71,6 +71,7 @@ def with_member(text: Column, key: str, value: Column) -> Column:
 
 def written_number(text: Column, key: str) -> Column:
     """The number that a flat JSON object holds under ``key``, as written; null if the key is absent or spelt with escapes."""
-    pattern = rf'(?s).*"\Q{key}\E"\s*+:\s*+(-?[0-9][0-9.eE+\-]*+)'
+    # Anchored: a text without the key is searched once, not again from each of its characters.
+    pattern = rf'(?s)\A.*"\Q{key}\E"\s*+:\s*+(-?[0-9][0-9.eE+\-]*+)'
     found = F.regexp_extract(text, pattern, 1)
     return F.when(found != "", found)

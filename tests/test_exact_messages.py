@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import time
 from datetime import datetime
 
 import pytest
@@ -152,3 +153,10 @@ def test_a_cut_off_version_is_never_read(spark, scratch):
         store.write(cut_off)
     assert store.read(spark).count() == 3
     assert store.write(spark.range(5)) > 1 and store.read(spark).count() == 5 and store.read(spark, 1).count() == 3
+
+
+def test_a_long_text_is_searched_once_for_a_number(spark):
+    text = F.concat(F.lit('{"note":"'), F.repeat(F.lit("x"), 400_000), F.lit('"}'))
+    begun = time.monotonic()
+    assert spark.range(4).select(X.written_number(text, "price").alias("n")).filter("n is not null").count() == 0
+    assert time.monotonic() - begun < 20
