@@ -7,13 +7,17 @@ a ``struct<field, rule, message>``: ``field`` is the dotted path of the key,
 ``maximum``, ``minLength``, ``maxLength``, ``additionalProperties``, or
 ``dispatch`` for an unknown event type, ``object`` for a non-object payload).
 
-Each key is read from the payload once, in its own projection, so the dozens
-of checks of a match event share one extraction per key.
+Most events are valid and have the usual form: each key in its contract's first
+type.  The type name of the whole payload tells that at once, and only bounds are
+left to check.  All other payloads get every check of their contract: each key is
+read once, in its own projection, so the dozens of checks of a match event share
+one extraction per key.
 """
 
 from __future__ import annotations
 
 import json
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -196,6 +200,52 @@ def dispatch(payload: Column, contracts: tuple[Contract, ...] = GAME_CONTRACTS,
     return F.when(text.isin(*[c.event_type for c in contracts]), text)
 
 
+def _usual_form(specs: tuple[FieldSpec, ...], closed: bool) -> tuple[str, str] | None:
+    """The usual form of an object: a pattern of its type name, and the SQL type that holds it.
+
+    Null when the keys have no such form; then every object gets all checks.
+    """
+    integers = "|".join(J.INTEGRAL_TYPES)
+    forms = {"string": ("STRING", "string"), "integer": (f"(?:{integers})", "bigint"), "number": (rf"(?:{integers}|DOUBLE|DECIMAL\(\d+,\d+\))", "double")}
+    names, types = [], []
+    # Keys stand in order of their UTF-16 text in a type name; only plain ones are written as they are.
+    for spec in sorted(specs, key=lambda s: s.name):
+        if spec.properties is not None and spec.types == ("object",):
+            form = _usual_form(spec.properties, spec.closed)
+        elif spec.enum is not None:
+            form = forms["string"] if not spec.types and all(isinstance(x, str) for x in spec.enum) else None
+        else:
+            form = forms.get(spec.types[0]) if spec.types and spec.properties is None else None
+        if form is None or not closed or not re.fullmatch(r"[A-Za-z][A-Za-z0-9_-]*", spec.name):
+            return None
+        quoted = spec.name if re.fullmatch(r"\w+", spec.name) else f"`{spec.name}`"
+        names.append(f"(?:{quoted}: {form[0]}(?:, |(?=>))){'' if spec.required else '?'}")
+        types.append(f"`{spec.name}`:{form[1]}")
+    return f"OBJECT<{''.join(names)}>", f"struct<{','.join(types)}>"
+
+
+def _within_bounds(record: Column, specs: tuple[FieldSpec, ...]) -> Column:
+    """Whether the values of an object in its usual form keep their bounds; absent keys do."""
+    ok = F.lit(True)
+    for spec in specs:
+        value = record[spec.name]
+        if spec.properties is not None:
+            ok = ok & (value.isNull() | _within_bounds(value, spec.properties))
+        elif spec.enum is not None:
+            ok = ok & value.isin(*spec.enum)
+        elif spec.types[0] == "string":
+            bounds = (spec.min_length, spec.max_length)
+            value = F.length(value)
+        else:
+            bounds = (spec.minimum, spec.maximum)
+            value = value.cast("double")
+        if spec.properties is None and spec.enum is None:
+            low, high = bounds
+            ok = ok if low is None else ok & F.coalesce(value >= F.lit(low), F.lit(True))
+            ok = ok if high is None else ok & F.coalesce(value <= F.lit(high), F.lit(True))
+    return ok
+
+
 def with_violations(
     df: DataFrame,
     payload: str = "payload",
@@ -210,19 +260,26 @@ def with_violations(
     of the picked contract (possibly none).
     """
     plan = _plan(df.sparkSession, payload, tuple(contracts), type_key)
-    staged = df.withColumn("_record", plan.record)
+    staged = df.withColumn("_shape", J.variant_type(F.col(payload)))
+    staged = staged.select("*", *plan.usual_records)
+    staged = staged.withColumn("_usual", plan.usual)
+    staged = staged.withColumn("_rest", F.when(F.col("_usual").isNull(), F.col(payload)))
+    staged = staged.withColumns({"_record": plan.record, "_contract": plan.contract})
     staged = staged.select("*", *plan.values).drop("_record")
     staged = staged.select("*", *plan.types)
     hot = staged.select("*", *plan.hot)
     out = hot.withColumn("violations", plan.violations).drop(*plan.scratch)
-    return J.pin(out, ["violations"])
+    return J.pin(out, ["kind", "contract", "violations"])
 
 
 @dataclass(frozen=True)
 class _Plan:
     """The column expressions of ``with_violations``, built once per contract set."""
 
+    usual_records: list
+    usual: Column
     record: Column
+    contract: Column
     values: list
     types: list
     hot: list
@@ -247,7 +304,16 @@ def _plan(spark, payload: str, contracts: tuple[Contract, ...], type_key: str) -
 
 
 def _build_plan(payload: str, contracts: tuple[Contract, ...], type_key: str) -> _Plan:
-    p = F.col(payload)
+    usual_records, usual = [], F.when(F.lit(False), F.lit(""))
+    for i, c in enumerate(contracts):
+        form = _usual_form(c.fields, c.closed)
+        if form is None or type_key not in c.names():
+            continue
+        usual_records.append(F.when(F.col("_shape").rlike(f"^{form[0]}$"), F.try_variant_get(F.col(payload), "$", form[1])).alias(f"_u{i}"))
+        held = F.col(f"_u{i}")
+        usual = usual.when(held.isNotNull() & (held[type_key] == c.event_type) & _within_bounds(held, c.fields), F.lit(c.event_type))
+    # What follows reads only payloads that aren't known to be valid by now.
+    p = F.col("_rest")
     top: list[str] = [type_key]
     for contract in contracts:
         top.extend(f.name for f in contract.fields if f.name not in top)
@@ -262,8 +328,8 @@ def _build_plan(payload: str, contracts: tuple[Contract, ...], type_key: str) ->
         (J.type_name if path in refs.objects else J.variant_type)(F.col(f"_v{i}")).alias(f"_t{i}")
         for path, i in refs.paths.items()
     ]
-    kind = J.json_kind(p)
-    contract = dispatch(p, contracts, type_key)
+    kind = F.when(F.col("_usual").isNotNull(), F.lit("object")).otherwise(J.json_kind(p))
+    contract = F.col("_contract")
     # Hot part, compiled to code: each check yields its number when it fails,
     # so the compiled stage only handles small integers.
     violation_by_code: list[Column] = []
@@ -314,12 +380,15 @@ def _build_plan(payload: str, contracts: tuple[Contract, ...], type_key: str) ->
     singles = F.when(F.size("_codes") > 0, F.transform("_codes", describe)).otherwise(_none())
     found = F.concat(singles, *[_extra_violations(F.col(f"_x{i}"), parent) for i, parent in enumerate(parents)])
     violations = (
-        F.when(p.isNull(), F.lit(None).cast(VIOLATION_TYPE))
+        F.when(F.col("_usual").isNotNull(), _none())
+        .when(p.isNull(), F.lit(None).cast(VIOLATION_TYPE))
         .when(F.col("kind") != "object", not_object)
         .when(F.col("contract").isNull(), unknown)
         .otherwise(found)
     )
-    return _Plan(record, list(refs.exprs), types, hot, violations, ["_codes", *extra_cols, *refs.columns()])
+    scratch = ["_codes", "_shape", "_usual", "_rest", "_contract", *[f"_u{i}" for i in range(len(contracts))], *extra_cols, *refs.columns()]
+    picked = F.coalesce(F.col("_usual"), dispatch(p, contracts, type_key))
+    return _Plan(usual_records, usual, record, picked, list(refs.exprs), types, hot, violations, scratch)
 
 
 def sorted_messages(violations: Column) -> Column:
