@@ -42,3 +42,9 @@ def test_a_table_of_one_row_group(spark, scratch, sf0001, cut_finely, read):
     for name in ("raw_events", "raw_edge_events"):
         topic(spark, scratch, sf0001, name)
     assert busy(read(spark, scratch)) >= spark.sparkContext.defaultParallelism
+
+
+def test_a_stream_judged_in_micro_batches(spark, scratch, sf0001):
+    job = QualityStream(f"{scratch}/quality")
+    drain(job.start(read_topic_stream(spark, topic(spark, scratch, sf0001, "raw_events"), RAW_SCHEMA), {}))
+    assert len(glob.glob(f"{job.verdicts}/*/*.parquet")) >= spark.sparkContext.defaultParallelism
