@@ -31,7 +31,7 @@ from breakshot.operators import enrich as E
 from breakshot.operators import reports as R
 from breakshot.operators.events import parse_clean
 from breakshot.plans.stores import DimensionStore, write_report_partitions
-from breakshot.sources.topics import read_store_or_empty
+from breakshot.sources.topics import read_store_or_empty, spread
 from breakshot.streaming.common import start_batches
 
 PURCHASE_FACTS = T.StructType(
@@ -90,7 +90,7 @@ class ReportStream:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        parsed = parse_clean(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        parsed = parse_clean(spread(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.dims.merge(E.user_dim_with_time(parsed), batch_id)
             dim = self.dims.read(spark)
