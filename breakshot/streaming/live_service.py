@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from breakshot.operators import quality as Q
 from breakshot.operators.rules import Lookup
-from breakshot.sources.topics import KEY, TEXT_SCHEMA
+from breakshot.sources.topics import KEY, TEXT_SCHEMA, spread
 from breakshot.streaming.report_stream import ReportStream
 
 CLEAN_TOPIC, DEAD_LETTER_TOPIC = "events.clean", "events.dlq"
@@ -38,7 +38,7 @@ class LiveService:
 
         ``available_now`` handles what is there and stops; otherwise the stream runs on.
         """
-        judged = Q.judge(raw_stream, lookup).withColumns({"original": F.col("text"), "failed_at": F.unix_millis(F.current_timestamp())})
+        judged = Q.judge(spread(raw_stream), lookup).withColumns({"original": F.col("text"), "failed_at": F.unix_millis(F.current_timestamp())})
         clean = F.col("status") == Q.OK
         records = judged.select(
             *KEY, "broker_ts",

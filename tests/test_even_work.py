@@ -48,3 +48,9 @@ def test_a_stream_judged_in_micro_batches(spark, scratch, sf0001):
     job = QualityStream(f"{scratch}/quality")
     drain(job.start(read_topic_stream(spark, topic(spark, scratch, sf0001, "raw_events"), RAW_SCHEMA), {}))
     assert len(glob.glob(f"{job.verdicts}/*/*.parquet")) >= spark.sparkContext.defaultParallelism
+
+
+def test_the_live_service(spark, scratch, sf0001):
+    service = LiveService(f"{scratch}/service")
+    drain(service.start_judging(read_topic_stream(spark, topic(spark, scratch, sf0001, "raw_events"), RAW_SCHEMA), {}))
+    assert len(glob.glob(f"{service.topics}/topic=events.clean/*.parquet")) >= spark.sparkContext.defaultParallelism
