@@ -15,6 +15,7 @@ from breakshot.operators import enrich as E
 from breakshot.operators import reports as R
 from breakshot.operators.events import canonical_json
 from breakshot.operators.quality import decode_messages
+from breakshot.sources.topics import spread
 
 
 def watermarked_purchase_metrics(parsed_stream: DataFrame, delay: str = "10 minutes", length: str = R.MINUTE) -> DataFrame:
@@ -45,7 +46,7 @@ def dedupe_within_watermark(clean_stream: DataFrame, delay: str = "10 minutes")
     on ``broker_ts``: a late event is never dropped for being late, and state
     for a key is kept until the watermark passes its first copy plus ``delay``.
     """
-    decoded = decode_messages(clean_stream)
+    decoded = decode_messages(spread(clean_stream))
     p = F.col("payload")
     event_ts = F.col("broker_ts")
     canonical = F.coalesce(canonical_json(p), F.concat(F.lit("\u0000undecoded:"), F.col("text")))
