@@ -15,6 +15,7 @@ by ranges of their keys.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -265,6 +266,19 @@ def probabilities(table: np.ndarray, places: np.ndarray, bias: np.ndarray) -> np
     return total
 
 
+def alike(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens with the same contexts taken together: their ``places`` (kinds x groups), and how many tokens each group has."""
+    places = places[:, np.argsort(places[0].astype(np.uint64) << np.uint64(32) | places[1])]
+    first = np.flatnonzero(np.append(True, (places[:, 1:] != places[:, :-1]).any(0)))
+    return places[:, first], np.diff(np.append(first, places.shape[1]))
+
+
+def share(blocks: DataFrame, nth: int, shares: int) -> DataFrame:
+    """The ``nth`` of so many equal shares of the blocks."""
+    # A block's number is that of its partition, shifted, and its own there.
+    return blocks.filter((F.shiftright("block", 32) + F.col("block")) % shares == nth)
+
+
 def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFrame:
     """Fit the weights of all contexts in ``turns`` distributed updates, each on its own share of the blocks.
 
@@ -283,13 +297,15 @@ def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFr
         table = filled(answers, len(distinct))
         seen = np.bincount((places * np.int64(CLASSES) + actual).ravel(), minlength=table.size).astype(np.float32)
         expected = np.zeros_like(table)
-        for start in range(0, len(tokens), CHUNK_TOKENS):
-            some = places[:, start : start + CHUNK_TOKENS]
-            p = probabilities(table, some, bias)
+        groups, uses = alike(places) if len(tokens) else (places, np.zeros(0))
+        for start in range(0, len(uses), CHUNK_TOKENS):
+            some = groups[:, start : start + CHUNK_TOKENS]
+            p = probabilities(table, some, bias) * uses[start : start + CHUNK_TOKENS, None].astype(np.float32)
             for column in some:
                 order = np.argsort(column)
-                present, first = np.unique(column[order], return_index=True)
-                expected[present] += np.add.reduceat(p[order], first, axis=0)
+                present = column[order]
+                first = np.flatnonzero(np.append(True, present[1:] != present[:-1]))
+                expected[present[first]] += p[order] if len(first) == len(order) else np.add.reduceat(p[order], first, axis=0)
         cells = np.flatnonzero((seen > 0) | (table.ravel() != 0))
         features = distinct[cells // CLASSES] | (cells % CLASSES).astype(np.uint64)
         ends = cuts(features, parts)
@@ -304,9 +320,7 @@ def train(blocks: DataFrame, bias: np.ndarray, parts: int, turns: int) -> DataFr
 
     steps = blocks.sparkSession.createDataFrame([], STEPS)
     for turn in range(turns):
-        # A block's number is that of its partition, shifted, and its own there.
-        mine = blocks.filter((F.shiftright("block", 32) + F.col("block")) % turns == turn)
-        texts = mine.select("block", "held_out", "sizes", "tokens", "words", "classes")
+        texts = share(blocks, turn, turns).select("block", "held_out", "sizes", "tokens", "words", "classes")
         answers = weights_of(texts, steps, parts, learning=True) if turn else blocks.sparkSession.createDataFrame([], ANSWERED)
         gradient = texts.groupBy("block").cogroup(answers.groupBy("of_block")).applyInArrow(compare, GRADIENT)
         steps = steps.union(saved(gradient.groupBy("part").applyInArrow(step, STEPS)))
@@ -357,7 +371,11 @@ def score(
                          pa.array(np.full(len(sizes), int(n))), pa.array(sums[1]), pa.array(sums[2])], names=[id_col, *(x.split()[0] for x in result.split(", "))])
 
     result = "held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    texts = blocks.select("block", "ids", "held_out", "sizes", "tokens", "words", "classes")
-    answers = weights_of(blocks, steps, parts)
-    known = uses_of(blocks, counts, parts).unionByName(answers, allowMissingColumns=True)
-    return texts.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(rate, f"`{id_col}` long, {result}")
+
+    def scored(mine: DataFrame) -> DataFrame:
+        texts = mine.select("block", "ids", "held_out", "sizes", "tokens", "words", "classes")
+        known = uses_of(mine, counts, parts).unionByName(weights_of(mine, steps, parts), allowMissingColumns=True)
+        return saved(texts.groupBy("block").cogroup(known.groupBy("of_block")).applyInArrow(rate, f"`{id_col}` long, {result}"))
+
+    # Share by share: what the blocks ask and are told takes far more room than their scores.
+    return reduce(DataFrame.union, [scored(share(blocks, nth, turns)) for nth in range(turns)])
