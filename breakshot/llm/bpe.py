@@ -24,7 +24,7 @@ from breakshot.llm.words import gather
 # How byte-level BPE with 50,257 tokens cuts text before merging.
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 NO_RANK = np.iinfo(np.int64).max
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 2 << 20
 # Distinct parts of texts whose tokens a worker remembers.
 KNOWN_PARTS = 500_000
 
