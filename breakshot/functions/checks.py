@@ -9,15 +9,16 @@ a ``struct<field, rule, message>``: ``field`` is the dotted path of the key,
 
 Most events are valid and have the usual form: each key in its contract's first
 type.  The type name of the whole payload tells that at once, and only bounds are
-left to check.  All other payloads get every check of their contract: each key is
-read once, in its own projection, so the dozens of checks of a match event share
-one extraction per key.
+left to check.  Only the other payloads get every check of their contract, in one
+expression that usual events skip: it reads each key once, so the dozens of checks
+of a match event share one extraction per key.
 """
 
 from __future__ import annotations
 
 import json
 import re
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -41,7 +42,9 @@ def _none() -> Column:
     return F.array().cast(VIOLATION_TYPE)
 
 
-
+def _let(value: Column, fn: Callable[[Column], Column]) -> Column:
+    """``fn`` of a value that is computed once, however often ``fn`` names it."""
+    return F.transform(F.array(value), fn)[0]
 
 
 def _repr(value: Column, kind: Column) -> Column:
@@ -58,44 +61,53 @@ def _number_text(x: float) -> str:
 
 
 class _Refs:
-    """Per key path: the extracted value and its type name, each computed once."""
+    """Per key path: the extracted value, its type name and its JSON type, each computed once."""
 
-    def __init__(self) -> None:
+    def __init__(self, record: Column, specs: tuple[FieldSpec, ...]) -> None:
         self.objects: set[str] = set()
         self.paths: dict[str, int] = {}
         self.exprs: list[Column] = []
-
-    def add(self, path: str, value: Column, is_object: bool = False) -> None:
-        if is_object:
-            self.objects.add(path)
-        if path in self.paths:
-            return
-        i = len(self.paths)
-        self.paths[path] = i
-        self.exprs.append(value.alias(f"_v{i}"))
+        self._collect(record, (), specs)
+
+    def _collect(self, record: Column, parents: tuple[str, ...], specs: tuple[FieldSpec, ...]) -> None:
+        """Register every declared key path, read from ``record`` (a struct of variants)."""
+        for spec in specs:
+            path = ".".join((*parents, spec.name))
+            if "object" in spec.types:
+                self.objects.add(path)
+            value = J.field_path(record[parents[0]], (*parents[1:], spec.name)) if parents else record[spec.name]
+            self.exprs.append(value.alias(f"_{len(self.paths)}"))
+            self.paths[path] = len(self.paths)
+            if spec.properties is not None:
+                self._collect(record, (*parents, spec.name), spec.properties)
 
     def value(self, path: str) -> Column:
-        return F.col(f"_v{self.paths[path]}")
+        return self.values[f"_{self.paths[path]}"]
 
     def kind(self, path: str) -> Column:
-        return J.kind_of_type(F.col(f"_t{self.paths[path]}"))
+        return self.kinds[f"_{self.paths[path]}"]
 
     def integral(self, path: str) -> Column:
-        return F.coalesce(F.col(f"_t{self.paths[path]}").isin(*J.INTEGRAL_TYPES), F.lit(False))
+        return F.coalesce(self.types[f"_{self.paths[path]}"].isin(*J.INTEGRAL_TYPES), F.lit(False))
 
-    def columns(self) -> list[str]:
-        return [f"_{p}{i}" for i in self.paths.values() for p in "vt"]
+    def held(self, fn: Callable[[], Column]) -> Column:
+        """``fn`` evaluated where all values and their types are at hand."""
 
+        def with_values(values: Column) -> Column:
+            self.values = values
+            # Objects are told apart with a cheap cast; other keys by their type name.
+            types = [(J.type_name if path in self.objects else J.variant_type)(self.value(path)).alias(f"_{i}") for path, i in self.paths.items()]
+            return _let(F.struct(*types), with_types)
 
-def _collect_paths(refs: _Refs, record: Column, keys: tuple[str, ...], specs: tuple[FieldSpec, ...]) -> None:
-    """Register every declared key path, read from ``record`` (a struct of variants)."""
-    for spec in specs:
-        here = (*keys, spec.name)
-        path = ".".join(here)
-        refs.add(path, record[spec.name], "object" in spec.types)
-        if spec.properties is not None:
-            block = J.as_record(record[spec.name], [c.name for c in spec.properties])
-            _collect_paths(refs, block, here, spec.properties)
+        def with_types(types: Column) -> Column:
+            self.types = types
+            return _let(F.struct(*[J.kind_of_type(types[f"_{i}"]).alias(f"_{i}") for i in self.paths.values()]), with_kinds)
+
+        def with_kinds(kinds: Column) -> Column:
+            self.kinds = kinds
+            return fn()
+
+        return _let(F.struct(*self.exprs), with_values)
 
 
 def _type_ok(kind: Column, integral: Column, types: tuple[str, ...]) -> Column:
@@ -110,8 +122,8 @@ def _type_ok(kind: Column, integral: Column, types: tuple[str, ...]) -> Column:
 def _field_checks(refs: _Refs, spec: FieldSpec, parent_path: str, guard: Column | None = None) -> list[tuple[Column, Column]]:
     """(condition, violation) pairs for one key and, if it is an object, its children.
 
-    The condition is cheap and compiled into the hot stage; the violation
-    (with its message) is only built for rows where the condition holds.
+    The condition is cheap; the violation (with its message) is only built for
+    rows where the condition holds.
     """
     path = f"{parent_path}{spec.name}"
     v, kind, integral = refs.value(path), refs.kind(path), refs.integral(path)
@@ -158,7 +170,7 @@ def _extra_keys(obj: Column, names: tuple[str, ...]) -> Column:
 
 
 def _extra_violations(keys: Column, parent_path: str) -> Column:
-    """One ``additionalProperties`` violation per extra key (a lambda: kept out of hot nodes)."""
+    """One ``additionalProperties`` violation per extra key."""
     listed = F.transform(
         keys,
         lambda k: F.struct(
@@ -263,13 +275,9 @@ def with_violations(
     staged = df.withColumn("_shape", J.variant_type(F.col(payload)))
     staged = staged.select("*", *plan.usual_records)
     staged = staged.withColumn("_usual", plan.usual)
-    staged = staged.withColumn("_rest", F.when(F.col("_usual").isNull(), F.col(payload)))
-    staged = staged.withColumns({"_record": plan.record, "_contract": plan.contract})
-    staged = staged.select("*", *plan.values).drop("_record")
-    staged = staged.select("*", *plan.types)
-    hot = staged.select("*", *plan.hot)
-    out = hot.withColumn("violations", plan.violations).drop(*plan.scratch)
-    return J.pin(out, ["kind", "contract", "violations"])
+    staged = staged.select(*df.columns, plan.checked.alias("_checked"))
+    # As in ``pin``, a generator keeps filters on these columns from copying the checks.
+    return staged.select(*df.columns, F.inline(F.array("_checked")))
 
 
 @dataclass(frozen=True)
@@ -278,13 +286,7 @@ class _Plan:
 
     usual_records: list
     usual: Column
-    record: Column
-    contract: Column
-    values: list
-    types: list
-    hot: list
-    violations: Column
-    scratch: list
+    checked: Column
 
 
 _PLANS: dict = {}
@@ -312,83 +314,52 @@ def _build_plan(payload: str, contracts: tuple[Contract, ...], type_key: str) ->
         usual_records.append(F.when(F.col("_shape").rlike(f"^{form[0]}$"), F.try_variant_get(F.col(payload), "$", form[1])).alias(f"_u{i}"))
         held = F.col(f"_u{i}")
         usual = usual.when(held.isNotNull() & (held[type_key] == c.event_type) & _within_bounds(held, c.fields), F.lit(c.event_type))
-    # What follows reads only payloads that aren't known to be valid by now.
-    p = F.col("_rest")
-    top: list[str] = [type_key]
-    for contract in contracts:
-        top.extend(f.name for f in contract.fields if f.name not in top)
-    # One pass over each object reads all its declared keys at once.
-    record = J.as_record(p, top)
-    refs = _Refs()
-    for contract in contracts:
-        _collect_paths(refs, F.col("_record"), (), contract.fields)
-    refs.add(type_key, F.col("_record")[type_key])
-    # Objects are told apart with a cheap cast; other keys by their type name.
-    types = [
-        (J.type_name if path in refs.objects else J.variant_type)(F.col(f"_v{i}")).alias(f"_t{i}")
-        for path, i in refs.paths.items()
-    ]
-    kind = F.when(F.col("_usual").isNotNull(), F.lit("object")).otherwise(J.json_kind(p))
-    contract = F.col("_contract")
-    # Hot part, compiled to code: each check yields its number when it fails,
-    # so the compiled stage only handles small integers.
-    violation_by_code: list[Column] = []
-    codes = F.when(F.lit(False), F.array().cast("array<int>"))
-    parents: list[str] = []
-    extras_by_contract: dict[str, dict[str, Column]] = {}
-    for c in contracts:
-        flags = []
-        for cond, violation in _contract_checks(refs, c):
-            flags.append(F.when(cond, F.lit(len(violation_by_code))).otherwise(F.lit(-1)))
-            violation_by_code.append(violation)
-        codes = codes.when(contract == c.event_type, F.array_remove(F.array(*flags), -1))
-        extras_by_contract[c.event_type] = dict(_contract_extras(refs, p, c))
-        parents.extend(x for x in extras_by_contract[c.event_type] if x not in parents)
-    extra_cols = {}
-    for i, parent in enumerate(parents):
-        keys = F.when(F.lit(False), F.array().cast("array<string>"))
-        for c in contracts:
-            if parent in extras_by_contract[c.event_type]:
-                keys = keys.when(contract == c.event_type, extras_by_contract[c.event_type][parent])
-        extra_cols[f"_x{i}"] = F.coalesce(keys, F.array().cast("array<string>"))
-    hot = [
-        kind.alias("kind"), contract.alias("contract"),
-        F.coalesce(codes, F.array().cast("array<int>")).alias("_codes"),
-        *[col.alias(name) for name, col in extra_cols.items()],
-    ]
-
-    def describe(code: Column) -> Column:
-        chosen = F.when(F.lit(False), F.lit(None).cast(VIOLATION_TYPE[6:-1]))
-        for k, violation in enumerate(violation_by_code):
-            chosen = chosen.when(code == k, violation)
-        return chosen
-
-    # Small part, interpreted: turn extra keys into violations and pick the list.
+    known = F.struct(F.lit("object").alias("kind"), F.col("_usual").alias("contract"), _none().alias("violations"))
+    checked = F.when(F.col("_usual").isNotNull(), known).otherwise(_all_checks(F.col(payload), contracts, type_key))
+    return _Plan(usual_records, usual, checked)
+
+
+def _all_checks(p: Column, contracts: tuple[Contract, ...], type_key: str) -> Column:
+    """``kind``, ``contract`` and ``violations`` of any payload, as a struct."""
+    picked = dispatch(p, contracts, type_key)
+    kind = J.json_kind(p)
     et = J.field(p, type_key)
-    et_kind = J.json_kind(et)
     unknown = F.array(
         _violation(
             type_key,
             "dispatch",
             F.concat(
                 F.lit("unknown event-type: "),
-                F.when(et.isNull(), F.lit("None")).otherwise(_repr(et, et_kind)),
+                F.when(et.isNull(), F.lit("None")).otherwise(_repr(et, J.json_kind(et))),
             ),
         )
     )
-    not_object = F.array(_violation("", "object", F.concat(_repr(p, F.col("kind")), F.lit(" is not of type 'object'"))))
-    singles = F.when(F.size("_codes") > 0, F.transform("_codes", describe)).otherwise(_none())
-    found = F.concat(singles, *[_extra_violations(F.col(f"_x{i}"), parent) for i, parent in enumerate(parents)])
+    not_object = F.array(_violation("", "object", F.concat(_repr(p, kind), F.lit(" is not of type 'object'"))))
     violations = (
-        F.when(F.col("_usual").isNotNull(), _none())
-        .when(p.isNull(), F.lit(None).cast(VIOLATION_TYPE))
-        .when(F.col("kind") != "object", not_object)
-        .when(F.col("contract").isNull(), unknown)
-        .otherwise(found)
+        F.when(p.isNull(), F.lit(None).cast(VIOLATION_TYPE))
+        .when(kind != "object", not_object)
+        .when(picked.isNull(), unknown)
     )
-    scratch = ["_codes", "_shape", "_usual", "_rest", "_contract", *[f"_u{i}" for i in range(len(contracts))], *extra_cols, *refs.columns()]
-    picked = F.coalesce(F.col("_usual"), dispatch(p, contracts, type_key))
-    return _Plan(usual_records, usual, record, picked, list(refs.exprs), types, hot, violations, scratch)
+    for contract in contracts:
+        violations = violations.when(picked == contract.event_type, _breaches(p, contract))
+    return F.struct(kind.alias("kind"), picked.alias("contract"), violations.alias("violations"))
+
+
+def _breaches(payload: Column, contract: Contract) -> Column:
+    """All violations of one contract: broken checks in its order, then undeclared keys."""
+
+    def of_record(record: Column) -> Column:
+        refs = _Refs(record, contract.fields)
+
+        def found() -> Column:
+            checks = F.array(*[F.when(cond, violation) for cond, violation in _contract_checks(refs, contract)])
+            extras = [_extra_violations(keys, parent) for parent, keys in _contract_extras(refs, payload, contract)]
+            return F.concat(_none(), F.array_compact(checks), *extras)
+
+        return refs.held(found)
+
+    # One pass over the object reads all its declared keys at once.
+    return _let(J.as_record(payload, contract.names()), of_record)
 
 
 def sorted_messages(violations: Column) -> Column:
