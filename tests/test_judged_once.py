@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pytest
+
 from breakshot.functions.checks import with_violations
 from breakshot.operators import quality as Q
 from breakshot.plans import quality_jobs as QJ
@@ -29,3 +31,10 @@ def test_stored_verdicts_are_not_sorted_into_partitions(spark, sf0001, scratch):
     run = QJ.run_quality_job(QJ.raw_events(spark, sf0001), {}, scratch)
     assert not list(Path(run.verdicts).glob("status=*"))
     assert spark.read.parquet(run.verdicts).filter("status = 'ok'").count() == run.counts["clean"] > 0
+
+
+@pytest.mark.parametrize("report", [QJ.dq_progress_log])
+def test_reports_that_read_judged_messages_twice_read_saved_ones(spark, sf0001, report):
+    text = plan(report(spark, sf0001)).toString()
+    assert "parse_json" not in text.lower() and "parsejson" not in text.lower()
+    assert "ExistingRDD" not in text
