@@ -9,6 +9,7 @@ import pytest
 from breakshot.functions.checks import with_violations
 from breakshot.operators import quality as Q
 from breakshot.plans import quality_jobs as QJ
+from breakshot.plans import report_jobs as RJ
 from breakshot.sources.topics import read_table
 
 # The JVM interprets larger methods instead of compiling them.
@@ -33,7 +34,7 @@ def test_stored_verdicts_are_not_sorted_into_partitions(spark, sf0001, scratch):
     assert spark.read.parquet(run.verdicts).filter("status = 'ok'").count() == run.counts["clean"] > 0
 
 
-@pytest.mark.parametrize("report", [QJ.dq_progress_log])
+@pytest.mark.parametrize("report", [QJ.dq_progress_log, RJ.minute_reports_from_raw])
 def test_reports_that_read_judged_messages_twice_read_saved_ones(spark, sf0001, report):
     text = plan(report(spark, sf0001)).toString()
     assert "parse_json" not in text.lower() and "parsejson" not in text.lower()
