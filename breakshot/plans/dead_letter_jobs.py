@@ -105,7 +105,7 @@ def replay_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lookup = country_lookup(spark, tables_dir)
     run = run_quality_job(all_raw_events(spark, tables_dir), lookup, fresh_dir(spark, "round-trip"))
-    letters = D.scan_envelopes(spark.read.parquet(run.dead_letters))
+    letters = D.scan_envelopes(spread(spark.read.parquet(run.dead_letters)))
     replayed = F.col("original_kind") == D.OBJECT
     again = letters.select(
         *KEY, F.col("stage").alias("first_stage"), F.col("reason").alias("first_reason"), replayed.alias("replayed"),

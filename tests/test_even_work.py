@@ -7,8 +7,9 @@ import glob
 import pytest
 from pyspark.sql import functions as F
 
+from breakshot.plans import dead_letter_jobs as DJ
 from breakshot.plans import quality_jobs as QJ
-from breakshot.sources.topics import RAW_SCHEMA, TEXT_SCHEMA, read_topic_stream
+from breakshot.sources.topics import RAW_SCHEMA, TEXT_SCHEMA, read_topic_stream, spread
 from breakshot.streaming.common import drain
 from breakshot.streaming.live_service import LiveService
 from breakshot.streaming.quality_stream import QualityStream
@@ -54,3 +55,24 @@ def test_the_live_service(spark, scratch, sf0001):
     service = LiveService(f"{scratch}/service")
     drain(service.start_judging(read_topic_stream(spark, topic(spark, scratch, sf0001, "raw_events"), RAW_SCHEMA), {}))
     assert len(glob.glob(f"{service.topics}/topic=events.clean/*.parquet")) >= spark.sparkContext.defaultParallelism
+
+
+def test_replayed_dead_letters(spark, scratch, sf0001):
+    """They are judged again by many tasks, even if one task could read all of their files."""
+    for name in ("raw_events", "raw_edge_events"):
+        topic(spark, scratch, sf0001, name)
+    spark.read.parquet(f"{sf0001}/country_lookup.parquet").write.parquet(f"{scratch}/country_lookup.parquet")
+    spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    try:
+        judged = DJ.replay_round_trip(spark, scratch)
+    finally:
+        spark.conf.unset("spark.sql.files.minPartitionNum")
+    assert judged.select(F.input_file_name()).distinct().count() > spark.sparkContext.defaultParallelism
+
+
+def test_a_slow_task_does_not_double_the_time(spark, scratch, sf0001):
+    """A table read by one task more than there are cores is dealt out to several tasks for each core."""
+    topic(spark, scratch, sf0001, "raw_events")
+    cores = spark.sparkContext.defaultParallelism
+    raw = spark.read.parquet(f"{scratch}/raw_events.parquet").repartition(cores + 1)
+    assert busy(spread(raw)) > 2 * cores
