@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from breakshot.llm.shared import in_small_batches
 from breakshot.llm.words import gather
 
 # How byte-level BPE with 50,257 tokens cuts text before merging.
@@ -227,7 +228,7 @@ def text_of(ids: Column, tokenizer: str) -> Column:
 
 def round_trip(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id_col, ids, decoded)`` for every row of ``docs``; only these two columns are read."""
-    encoded = docs.select(id_col, token_ids(F.col(text_col), tokenizer).alias("ids"))
+    encoded = in_small_batches(docs).select(id_col, token_ids(F.col(text_col), tokenizer).alias("ids"))
     return encoded.select(id_col, "ids", text_of(F.col("ids"), tokenizer).alias("decoded"))
 
 
