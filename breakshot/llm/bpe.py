@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +42,11 @@ def byte_alphabet() -> dict[str, int]:
     return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
 
 
+def starts_piece(part: str) -> bool:
+    """Whether ``part`` is cut into the same pieces after any other text: it begins with a single space and goes on."""
+    return part[:1] == " " and len(part) > 1 and not part[1].isspace()
+
+
 class Bpe:
     """A vocabulary and its merges, as arrays."""
 
@@ -110,19 +116,24 @@ class Bpe:
     def encode_parts(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """As ``merge``, for texts that may hold several pieces and special tokens."""
         pieces, counts, special = [], [], {}
-        for part in parts:
-            if part[1:].isalpha() and (part[0] == " " or part[0].isalpha()):
-                pieces.append(part)
-                counts.append(1)
+        for joined, run in groupby(parts, starts_piece):
+            some = list(run)
+            text = "".join(some) if joined else ""
+            if joined and not any(s in text for s in self.special):
+                found = PIECES.findall(text)
+                ends, part_ends = (np.cumsum(np.fromiter(map(len, x), np.int64, len(x))) for x in (found, some))
+                pieces += found
+                counts += np.diff(np.searchsorted(ends, part_ends, "right"), prepend=0).tolist()
                 continue
-            before = len(pieces)
-            for i, run in enumerate(self.splitter.split(part) if any(s in part for s in self.special) else (part,)):
-                if i % 2:
-                    special[len(pieces)] = self.special[run]
-                    pieces.append("")
-                elif run:
-                    pieces += PIECES.findall(run)
-            counts.append(len(pieces) - before)
+            for part in some:
+                before = len(pieces)
+                for i, stretch in enumerate(self.splitter.split(part) if any(s in part for s in self.special) else (part,)):
+                    if i % 2:
+                        special[len(pieces)] = self.special[stretch]
+                        pieces.append("")
+                    elif stretch:
+                        pieces += PIECES.findall(stretch)
+                counts.append(len(pieces) - before)
         index = {p: i for i, p in enumerate(dict.fromkeys(pieces))}
         sizes, tokens = self.merge([p.encode() for p in index])
         order = np.fromiter(map(index.__getitem__, pieces), np.int64, len(pieces))
@@ -157,7 +168,7 @@ class Bpe:
         coded = lists.flatten().dictionary_encode()
         heads = np.zeros(len(coded), bool)
         heads[(np.cumsum(sizes[plain]) - sizes[plain])] = True
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         index = coded.indices.to_numpy().astype(np.int64)
         # The first segment of a text has no space before it; all others do.
         firsts = index[heads]
